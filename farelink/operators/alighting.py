@@ -99,7 +99,10 @@ def next_tap_pairs(rides: DataFrame, taps: DataFrame, metro: DataFrame) -> DataF
     ).select("tap_id", "next_tap_id", "next_kind", "next_sec", "target_x", "target_y")
 
 
-def alight_next_tap(rides: DataFrame, pairs: DataFrame, served: DataFrame, cfg: RideConfig = DEFAULT, kind: str | None = None) -> DataFrame:
+def alight_next_tap(
+    rides: DataFrame, pairs: DataFrame, served: DataFrame, cfg: RideConfig = DEFAULT, kind: str | None = None,
+    trace: dict | None = None,
+) -> DataFrame:
     """Alighting before the next metro tap (method 1) or the next located bus ride (method 2).
 
     A candidate must be within ``alight_radius`` of the target and reachable in time: a served stop
@@ -117,6 +120,8 @@ def alight_next_tap(rides: DataFrame, pairs: DataFrame, served: DataFrame, cfg:
     ok_unknown = F.when(metro, t2 > F.col("stop_sec") - cfg.metro_lead).otherwise(t2 > F.col("stop_sec") - cfg.bus_lead)
     timely = F.when(F.col("served") == "served", ok_served).when(F.col("served") == "unknown", ok_unknown).otherwise(F.lit(False))
     c = c.where(F.coalesce(timely, F.lit(False)))
+    if trace is not None:
+        trace["next_tap_candidates"] = c
     kinds = c.select("tap_id", "next_kind").distinct()
     chosen = choose_alighting(c, cfg).join(kinds, "tap_id")
     return chosen.select(
@@ -231,6 +236,51 @@ def alight_from_history(rides: DataFrame, history: DataFrame, downstream: DataFr
     return best.select("tap_id", F.col("s.stop_id").alias("w_stop"), F.lit(5).alias("w_method"), F.col("s.votes").alias("votes"))
 
 
+def alight_by_chaining(
+    rides: DataFrame,
+    taps: DataFrame,
+    metro: DataFrame,
+    served: DataFrame,
+    stop_times: DataFrame,
+    stops_by_day: DataFrame,
+    cfg: RideConfig = DEFAULT,
+    stage=None,
+    trace: dict | None = None,
+) -> DataFrame:
+    """Shuttle, next metro tap, next bus tap, return home (and next day when enabled), then the two
+    rejects. ``rides`` are flattened boarded rides (board_stop, board_position, board_x, board_y, ...)."""
+    keep = stage or (lambda df: df)
+    t = trace if trace is not None else {}
+    r = rides.withColumn("alight_stop", F.lit(None).cast("int")).withColumn("alight_method", F.lit(None).cast("int"))
+    t["shuttle"] = alight_shuttle(r, stop_times, cfg)
+    r = apply_alight(r, t["shuttle"])
+    t["after_shuttle"] = r
+    t["pairs"] = next_tap_pairs(r, taps, metro)
+    t["next_tap"] = alight_next_tap(r, t["pairs"], served, cfg, trace=t)
+    r = apply_alight(r, t["next_tap"])
+    r = keep(r)
+    t["last_first"] = last_first_pairs(r)
+    t["return_home"] = alight_toward(r, t["last_first"], served, 3, cfg)
+    r = apply_alight(r, t["return_home"])
+    if cfg.next_day_alighting:
+        t["next_day"] = alight_toward(r, next_day_pairs(r), served, 4, cfg)
+        r = apply_alight(r, t["next_day"])
+    t["before_reject"] = r
+    return keep(reject_short_ride(reject_same_stop(r), stops_by_day, cfg))
+
+
+def alight_by_habit(
+    rides: DataFrame, voters: DataFrame, downstream: DataFrame, stops_by_day: DataFrame, cfg: RideConfig = DEFAULT,
+    trace: dict | None = None,
+) -> DataFrame:
+    """Habit alighting for rides still unresolved, then the two rejects again."""
+    habit = alight_from_history(rides, voters, downstream, cfg)
+    if trace is not None:
+        trace["habit"] = habit
+    r = apply_alight(rides, habit.drop("votes"))
+    return reject_short_ride(reject_same_stop(r), stops_by_day, cfg)
+
+
 def infer_alightings(
     rides: DataFrame,
     taps: DataFrame,
@@ -241,26 +291,16 @@ def infer_alightings(
     history: DataFrame | None = None,
     cfg: RideConfig = DEFAULT,
     stage=None,
+    trace: dict | None = None,
 ) -> DataFrame:
     """Apply the alighting rules in order: shuttle, next metro tap, next bus tap, return home,
     (next day, when enabled), reject same stop, reject short ride, habit, and the two rejects again.
 
-    ``rides`` are flattened boarded rides (board_stop, board_position, board_x, board_y, ...).
-    ``history`` holds earlier published rides; when None, the rides themselves are the history, so
-    each day's habit votes come from the results of the previous days in the same run.
+    ``history`` holds earlier published rides; the run's own rides of earlier days vote as well, so
+    all days run in the same jobs (habit results themselves do not vote; see ``alight_day_by_day``
+    for the variant where they do).
     """
     keep = stage or (lambda df: df)
-    r = rides.withColumn("alight_stop", F.lit(None).cast("int")).withColumn("alight_method", F.lit(None).cast("int"))
-    r = apply_alight(r, alight_shuttle(r, stop_times, cfg))
-    pairs = next_tap_pairs(r, taps, metro)
-    r = apply_alight(r, alight_next_tap(r, pairs, served, cfg))
-    r = keep(r)
-    r = apply_alight(r, alight_toward(r, last_first_pairs(r), served, 3, cfg))
-    if cfg.next_day_alighting:
-        r = apply_alight(r, alight_toward(r, next_day_pairs(r), served, 4, cfg))
-    r = reject_short_ride(reject_same_stop(r), stops_by_day, cfg)
-    r = keep(r)
-    votes_from = r if history is None else r.unionByName(history.select(*r.columns), allowMissingColumns=True)
-    r = apply_alight(r, alight_from_history(r, votes_from, served, cfg))
-    r = reject_short_ride(reject_same_stop(r), stops_by_day, cfg)
-    return keep(r)
+    r = alight_by_chaining(rides, taps, metro, served, stop_times, stops_by_day, cfg, stage, trace)
+    voters = r if history is None else r.unionByName(history, allowMissingColumns=True)
+    return keep(alight_by_habit(r, voters, served, stops_by_day, cfg, trace))

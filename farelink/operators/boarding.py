@@ -255,20 +255,28 @@ def infer_boardings(
     handoffs: DataFrame | None = None,
     cfg: RideConfig = DEFAULT,
     stage=None,
+    trace: dict | None = None,
 ) -> DataFrame:
     """Apply the boarding rules in order. ``history`` (rides of earlier days with card_id, service_date,
     service_sec, route, direction, board_stop, board_method) supplies habit votes; when None, the
     method-2 boardings of ``rides`` themselves are the history, which is exact because observed
     boardings never depend on history. ``stage`` (optional) materialises intermediate results."""
     keep = stage or (lambda df: df)
+    t = trace if trace is not None else {}
     r = rides.withColumn("board", empty_board())
-    r = apply_board(r, board_shuttle(r, stop_times, cfg))
-    r = apply_board(r, board_observed_clock(r, events, cfg), override=True)
-    r = apply_board(r, board_observed_service(r, events, cfg))
+    t["shuttle"] = board_shuttle(r, stop_times, cfg)
+    r = apply_board(r, t["shuttle"])
+    t["observed_clock"] = board_observed_clock(r, events, cfg)
+    r = apply_board(r, t["observed_clock"], override=True)
+    t["observed_service"] = board_observed_service(r, events, cfg)
+    r = apply_board(r, t["observed_service"])
     r = keep(r)
-    r = apply_board(r, board_nearest_scheduled(r, stop_times, cfg))
-    r = apply_board(r, board_before_departure(r, stop_times, cfg))
-    r = apply_board(r, board_block_schedule(r, stop_times, cfg))
+    t["nearest_scheduled"] = board_nearest_scheduled(r, stop_times, cfg)
+    r = apply_board(r, t["nearest_scheduled"])
+    t["before_departure"] = board_before_departure(r, stop_times, cfg)
+    r = apply_board(r, t["before_departure"])
+    t["block_schedule"] = board_block_schedule(r, stop_times, cfg)
+    r = apply_board(r, t["block_schedule"])
     r = apply_board(r, board_block_schedule(r, stop_times, cfg))
     r = keep(r)
     own = r.select(
@@ -278,11 +286,13 @@ def infer_boardings(
     votes_from = own if history is None else own.unionByName(
         history.select("card_id", "service_date", "service_sec", "route", "direction", "board_stop", "board_method")
     )
-    low = _low_method(r, cfg.include_unlocated).select("tap_id")
-    habit = board_from_history(r, votes_from, stop_times, cfg).join(low, "tap_id", "left_semi")
-    r = apply_board(r, habit.select("tap_id", "w"), override=True)
-    r = apply_board(r, board_chain_observed(r, cfg), override=True)
-    r = apply_board(r, board_chain_scheduled(r))
+    t["history"] = board_from_history(r, votes_from, stop_times, cfg)
+    r = apply_board(r, t["history"].select("tap_id", "w"), override=True)
+    t["chain_observed"] = board_chain_observed(r, cfg)
+    r = apply_board(r, t["chain_observed"], override=True)
+    t["chain_scheduled"] = board_chain_scheduled(r)
+    r = apply_board(r, t["chain_scheduled"])
+    t["before_correction"] = r
     if cfg.terminal_correction and handoffs is not None:
         r = board_terminal_correction(r, handoffs)
     return keep(r)

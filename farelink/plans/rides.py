@@ -71,6 +71,9 @@ class RideRun:
         self.products = products
         self.categories = categories
         self._keep = stage if materialize else (lambda df: df)
+        self.match_trace: dict = {}
+        self.board_trace: dict = {}
+        self.alight_trace: dict = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, root: str, cfg: RideConfig = DEFAULT, **kw) -> "RideRun":
@@ -208,7 +211,7 @@ class RideRun:
     # ---- inference ------------------------------------------------------------------------------
     @cached_property
     def matched(self) -> DataFrame:
-        m = matching.match_trips(self.rides, self.trips, self.cfg)
+        m = matching.match_trips(self.rides, self.trips, self.cfg, stages=self.match_trace)
         return self._keep(matching.flatten_trip(m))
 
     @cached_property
@@ -221,7 +224,8 @@ class RideRun:
             "card_id", "service_date", "service_sec", "route", "direction", "board_stop", "board_method"
         )
         b = boarding.infer_boardings(
-            r, self.stop_times, self.observed_events, history, self.handoffs, self.cfg, stage=self._keep
+            r, self.stop_times, self.observed_events, history, self.handoffs, self.cfg, stage=self._keep,
+            trace=self.board_trace,
         )
         return boarding.flatten_board(b).drop("wall_sec")
 
@@ -239,7 +243,7 @@ class RideRun:
             return alight_day_by_day(self, history)
         return alighting.infer_alightings(
             self.boarded, self.taps, self.metro, self.served, self.stop_times, self.stops_by_day, history, self.cfg,
-            stage=self._keep,
+            stage=self._keep, trace=self.alight_trace,
         )
 
     @cached_property
