@@ -1 +1,313 @@
-ORACLE_SQL = {}
+"""Plain SQL statements of what some jobs return, for checking the Spark jobs against an independent engine.
+
+Each statement runs in DuckDB over the raw feeds registered as views under their own names
+(``card_taps``, ``cash_amounts``, ...). They are written in a different shape from the Spark code:
+row-by-row recursion instead of a fold, analytic ranks instead of min-aggregates, integer cents instead
+of decimal division. The statements share a few building blocks, defined first.
+"""
+
+from __future__ import annotations
+
+# Service day (starts 04:00) and second on the 28-hour clock of a timestamp column.
+SERVICE_DATE = "CAST({ts} - INTERVAL 4 HOUR AS DATE)"
+SERVICE_SEC = "CAST(hour({ts}) * 3600 + minute({ts}) * 60 + second({ts}) + CASE WHEN hour({ts}) < 4 THEN 86400 ELSE 0 END AS INTEGER)"
+
+
+def _sd(ts: str) -> str:
+    return SERVICE_DATE.format(ts=ts)
+
+
+def _ss(ts: str) -> str:
+    return SERVICE_SEC.format(ts=ts)
+
+
+def _clock(col: str) -> str:
+    """Seconds of an HH:MM:SS text whose hours may pass 23."""
+    t = f"trim({col})"
+    return (
+        f"CASE WHEN len(string_split({t}, ':')) = 3 THEN "
+        f"TRY_CAST(split_part({t}, ':', 1) AS INTEGER) * 3600 + TRY_CAST(split_part({t}, ':', 2) AS INTEGER) * 60 "
+        f"+ TRY_CAST(split_part({t}, ':', 3) AS INTEGER) END"
+    )
+
+
+def _digits(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[0-9]+') THEN TRY_CAST({expr} AS INTEGER) END"
+
+
+def _ymd(col: str) -> str:
+    return f"CAST(TRY_STRPTIME(trim({col}), '%Y%m%d') AS DATE)"
+
+
+CLEAN_CARD_TAPS_SQL = f"""
+SELECT reseauoperation AS network,
+       trim(num_serie_support) AS card_id,
+       trim(code_produit_titre) AS product_code,
+       CAST(dthr_operation AS DATE) AS calendar_date,
+       {_sd('dthr_operation')} AS service_date,
+       {_ss('dthr_operation')} AS service_sec,
+       NULLIF(trim(num_service), '') AS declared_block,
+       {_digits("regexp_replace(trim(code_ligne), '[^0-9]$', '')")} AS declared_route,
+       {_digits("right(trim(nobus), 4)")} AS device,
+       CASE WHEN upper(trim(code_produit_titre)) = 'GR15' THEN 6 ELSE 1 END AS riders
+FROM card_taps
+WHERE trim(ind_support_test) = '0' AND dthr_operation IS NOT NULL
+"""
+
+TAP_KEY = (
+    "concat_ws('_', coalesce(card_id, ''), coalesce(strftime(service_date, '%Y-%m-%d'), ''), "
+    "coalesce(CAST(service_sec AS VARCHAR), ''))"
+)
+
+SERVICE_DAY_CLOCK_SQL = f"""
+SELECT dthr_operation,
+       CAST(dthr_operation AS DATE) AS calendar_date,
+       {_sd('dthr_operation')} AS service_date,
+       {_ss('dthr_operation')} AS service_sec,
+       CAST(hour(dthr_operation) AS INTEGER) AS hour24
+FROM card_taps WHERE dthr_operation IS NOT NULL
+"""
+
+TAP_KEYS_SQL = f"""
+WITH c AS ({CLEAN_CARD_TAPS_SQL})
+SELECT {TAP_KEY} AS tap_id, card_id, service_date, service_sec FROM c
+"""
+
+CASH_RIDERSHIP_SQL = """
+WITH a AS (SELECT *, CAST(round(amt * 100) AS BIGINT) AS cents FROM cash_amounts)
+SELECT loc_n, id, tr_seq, amt,
+       CAST(cents // 350 + CASE WHEN cents % 350 >= 165 THEN 1 ELSE 0 END AS INTEGER) AS riders
+FROM a WHERE cents >= 165
+"""
+
+CASH_TAPS_SQL = f"""
+WITH j AS (
+  SELECT t.loc_n, t.id, t.tr_seq, t.ts, right(trim(t.bus), 4) AS bus4, trim(t.route) AS route, trim(t.run) AS run,
+         CAST(round(a.amt * 100) AS BIGINT) AS cents
+  FROM cash_transactions t JOIN cash_amounts a USING (loc_n, id, tr_seq)
+),
+k AS (
+  SELECT *, {_sd('ts')} AS service_date, {_ss('ts')} AS service_sec, CAST(bus4 AS INTEGER) AS device,
+         ROW_NUMBER() OVER (PARTITION BY {_sd('ts')}, CAST(bus4 AS INTEGER), {_ss('ts')}
+                            ORDER BY loc_n, id, tr_seq) AS rn
+  FROM j WHERE cents >= 165 AND regexp_full_match(bus4, '[0-9]{{4}}')
+)
+SELECT 'COMPT-' || strftime(service_date, '%Y-%m-%d') || '-' || CAST(service_sec AS VARCHAR) || '-' || bus4 AS card_id,
+       33 AS network, 'COMPT' AS product_code, service_date, service_sec, device,
+       CASE WHEN regexp_full_match(route, '[0-9]+') THEN CAST(least(TRY_CAST(route AS BIGINT), 9999) AS INTEGER) END
+         AS declared_route,
+       run AS declared_block,
+       CAST(cents // 350 + CASE WHEN cents % 350 >= 165 THEN 1 ELSE 0 END AS INTEGER) AS riders
+FROM k WHERE rn = 1
+"""
+
+UNION_TAPS_SQL = f"""
+WITH c AS ({CLEAN_CARD_TAPS_SQL}), h AS ({CASH_TAPS_SQL})
+SELECT {TAP_KEY} AS tap_id, card_id, network, product_code, service_date, service_sec, declared_route,
+       declared_block, device, riders FROM c
+UNION ALL
+SELECT {TAP_KEY} AS tap_id, card_id, network, product_code, service_date, service_sec, declared_route,
+       declared_block, device, riders FROM h
+"""
+
+DEDUPE_TAPS_SQL = f"""
+WITH u AS ({UNION_TAPS_SQL}),
+r AS (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY tap_id
+    ORDER BY network NULLS LAST, declared_route NULLS LAST, device NULLS LAST, declared_block NULLS LAST,
+             product_code NULLS LAST, riders) AS rn
+  FROM u WHERE card_id IS NOT NULL
+)
+SELECT tap_id, card_id, network, product_code, service_date, service_sec, declared_route, declared_block, device,
+       riders FROM r WHERE rn = 1
+"""
+
+TAP_SEQUENCE_SQL = f"""
+WITH d AS ({DEDUPE_TAPS_SQL})
+SELECT a.tap_id, a.card_id, a.service_date, a.service_sec,
+       CAST((SELECT count(*) FROM d b WHERE b.card_id = a.card_id AND b.service_date = a.service_date
+             AND b.service_sec <= a.service_sec) AS INTEGER) AS tap_seq
+FROM d a
+"""
+
+BUS_SEQUENCE_SQL = f"""
+WITH d AS ({DEDUPE_TAPS_SQL})
+SELECT tap_id, network, service_sec,
+       CAST(CASE WHEN network = 33 THEN ROW_NUMBER() OVER (
+              PARTITION BY card_id, service_date, network = 33 ORDER BY service_sec) ELSE 0 END AS INTEGER) AS bus_seq
+FROM d
+"""
+
+
+def _linked(taps_sql: str) -> str:
+    """Journey numbers and tap types by walking each card-day's home-network taps one at a time."""
+    return f"""
+WITH RECURSIVE t AS (
+  SELECT tap_id, card_id, service_date, service_sec, declared_route,
+         ROW_NUMBER() OVER (PARTITION BY card_id, service_date ORDER BY service_sec) AS n
+  FROM ({taps_sql}) x WHERE network = 33
+),
+walk AS (
+  SELECT card_id, service_date, n, tap_id, 1 AS journey_no, 'Bj1' AS tap_type, service_sec AS a_sec,
+         declared_route AS a_route, CAST([] AS INTEGER[]) AS used
+  FROM t WHERE n = 1
+  UNION ALL
+  SELECT card_id, service_date, n, tap_id,
+         CASE WHEN hop THEN journey_no ELSE journey_no + 1 END,
+         CASE WHEN hop THEN 'Bjc' ELSE 'Bj1' END,
+         CASE WHEN hop THEN a_sec ELSE service_sec END,
+         CASE WHEN hop THEN a_route ELSE declared_route END,
+         CASE WHEN hop THEN list_append(used, declared_route) ELSE CAST([] AS INTEGER[]) END
+  FROM (
+    SELECT t.card_id, t.service_date, t.n, t.tap_id, t.service_sec, t.declared_route, w.journey_no, w.a_sec,
+           w.a_route, w.used,
+           coalesce(t.service_sec - w.a_sec <= 5400 AND t.declared_route <> w.a_route
+                    AND NOT list_contains(w.used, t.declared_route), false) AS hop
+    FROM walk w JOIN t ON t.card_id = w.card_id AND t.service_date = w.service_date AND t.n = w.n + 1
+  ) s
+)
+SELECT t.tap_id, t.card_id, t.service_date, t.service_sec, t.declared_route,
+       CAST(w.journey_no AS INTEGER) AS journey_no, w.tap_type
+FROM t JOIN walk w USING (tap_id)
+"""
+
+
+LINK_JOURNEYS_SQL = _linked(DEDUPE_TAPS_SQL)
+
+_CARD_ONLY_DEDUPED = f"""
+SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY tap_id
+    ORDER BY network NULLS LAST, declared_route NULLS LAST, device NULLS LAST, declared_block NULLS LAST,
+             product_code NULLS LAST, riders) AS rn
+  FROM (SELECT {TAP_KEY} AS tap_id, * FROM ({CLEAN_CARD_TAPS_SQL}) c0) c1
+  WHERE card_id IS NOT NULL
+) c2 WHERE rn = 1
+"""
+
+JOURNEYS_PER_ROUTE_DAY_SQL = f"""
+WITH l AS ({_linked(_CARD_ONLY_DEDUPED)})
+SELECT service_date, declared_route AS route, count(*) AS taps,
+       count(*) FILTER (WHERE tap_type = 'Bj1') AS journeys,
+       count(*) FILTER (WHERE tap_type = 'Bjc') AS transfers
+FROM l GROUP BY service_date, declared_route
+"""
+
+VEHICLE_TAP_GAPS_SQL = f"""
+WITH d AS ({DEDUPE_TAPS_SQL}),
+r AS (
+  SELECT tap_id, service_date, device, service_sec,
+         CAST(ROW_NUMBER() OVER w AS INTEGER) AS vehicle_rank,
+         CAST(LAG(service_sec) OVER w AS INTEGER) AS prev_sec
+  FROM d WHERE network = 33 AND device IS NOT NULL
+  WINDOW w AS (PARTITION BY service_date, device ORDER BY service_sec, tap_id)
+)
+SELECT *, CAST(service_sec - prev_sec AS INTEGER) AS gap FROM r
+"""
+
+BOARDING_CHAINS_SQL = f"""
+WITH g AS ({VEHICLE_TAP_GAPS_SQL})
+SELECT tap_id, service_date, device, service_sec,
+       CAST(SUM(CASE WHEN prev_sec IS NULL OR gap > 12 THEN 1 ELSE 0 END) OVER (
+         PARTITION BY service_date, device ORDER BY vehicle_rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+       ) AS INTEGER) AS chain_no
+FROM g
+"""
+
+LATE_TAP_ARRIVALS_SQL = f"""
+WITH c AS (
+  SELECT {_sd('dthr_operation')} AS service_date, dthr_reception FROM card_taps WHERE dthr_operation IS NOT NULL
+)
+SELECT service_date, count(*) AS taps,
+       count(*) FILTER (WHERE dthr_reception > CAST(service_date + 1 AS TIMESTAMP) + INTERVAL 4 HOUR) AS late,
+       count(*) FILTER (WHERE dthr_reception > CAST(service_date + 16 AS TIMESTAMP) + INTERVAL 4 HOUR) AS settled_late,
+       max(dthr_reception) AS last_received
+FROM c GROUP BY service_date
+"""
+
+TAP_VALIDATION_SQL = """
+SELECT trim(num_serie_support) AS card_id, dthr_operation, reseauoperation,
+       CASE
+         WHEN trim(ind_support_test) IS DISTINCT FROM '0' THEN 'test_card'
+         WHEN num_serie_support IS NULL OR trim(num_serie_support) = '' THEN 'no_card'
+         WHEN dthr_operation IS NULL THEN 'no_time'
+         WHEN reseauoperation = 33
+              AND NOT coalesce(regexp_full_match(regexp_replace(trim(code_ligne), '[^0-9]$', ''), '[0-9]+'), false)
+           THEN 'bad_route'
+         WHEN reseauoperation = 33 AND NOT coalesce(regexp_full_match(right(trim(nobus), 4), '[0-9]{4}'), false)
+           THEN 'bad_bus'
+       END AS reason
+FROM card_taps
+"""
+
+DISPATCH_INTERVALS_SQL = f"""
+SELECT {_ymd('sar_date')} AS service_date, trim(voiture) AS block, {_digits("right(trim(no_bus), 4)")} AS bus,
+       {_clock('hre_dep')} AS start_sec, {_clock('hre_fin')} AS end_sec,
+       trim(assignation) AS schedule_id, trim(type_service) AS service_type
+FROM bus_dispatch
+"""
+
+DISPATCH_OCCURRENCES_SQL = f"""
+SELECT service_date, block, bus, start_sec, end_sec,
+       CAST(ROW_NUMBER() OVER (PARTITION BY service_date, block ORDER BY start_sec, end_sec, bus NULLS LAST)
+            AS INTEGER) AS occurrence
+FROM ({DISPATCH_INTERVALS_SQL}) d
+"""
+
+OBSERVED_TRIP_TIMES_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT sdap_date, no_bus, trim(voiture) AS block, hre_pre_dep, hre_reel_arr FROM observed_trips
+  WHERE ligne <> 0
+),
+s AS (
+  SELECT {_ymd('sdap_date')} AS service_date, trim(voiture) AS block, {_clock('hre_pre_dep')} AS dep_sec,
+         min({_clock('hre_reel_arr')}) AS obs_start
+  FROM observed_stop_events GROUP BY ALL
+)
+SELECT {_ymd('t.sdap_date')} AS service_date, TRY_CAST(t.no_bus AS INTEGER) AS bus, t.block,
+       {_clock('t.hre_pre_dep')} AS dep_sec, s.obs_start, {_clock('t.hre_reel_arr')} AS obs_end
+FROM t LEFT JOIN s ON s.service_date = {_ymd('t.sdap_date')} AND s.block = t.block
+                   AND s.dep_sec = {_clock('t.hre_pre_dep')}
+"""
+
+OBSERVED_STOP_TIMES_SQL = f"""
+SELECT DISTINCT {_ymd('e.sdap_date')} AS service_date, trim(e.assignation) AS schedule_id, trim(e.voiture) AS block,
+       e.ligne AS route, {_clock('e.hre_pre_dep')} AS dep_key, e.no_arret AS stop_id, e.position,
+       {_clock('e.hre_reel_arr')} AS arr_sec, {_clock('e.hre_reel_dep')} AS dep_sec, s.coord_x AS x, s.coord_y AS y
+FROM observed_stop_events e
+LEFT JOIN (SELECT DISTINCT trim(assignation) AS a, no_arret, coord_x, coord_y FROM bus_stops) s
+  ON s.a = trim(e.assignation) AND s.no_arret = e.no_arret
+WHERE e.duree > 0
+"""
+
+CALENDAR_SPINE_SQL = f"""
+WITH r AS (SELECT min({_sd('dthr_operation')}) AS a, max({_sd('dthr_operation')}) AS b FROM card_taps)
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day, CAST(dayofweek(d) + 1 AS INTEGER) AS weekday,
+       strftime(d, '%Y%m%d') AS date_num
+FROM r, generate_series(CAST(r.a AS TIMESTAMP), CAST(r.b AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+"""
+
+ORACLE_SQL = {
+    "service_day_clock": SERVICE_DAY_CLOCK_SQL,
+    "clean_card_taps": CLEAN_CARD_TAPS_SQL,
+    "tap_keys": TAP_KEYS_SQL,
+    "cash_ridership": CASH_RIDERSHIP_SQL,
+    "cash_taps": CASH_TAPS_SQL,
+    "union_taps": UNION_TAPS_SQL,
+    "dedupe_taps": DEDUPE_TAPS_SQL,
+    "tap_sequence": TAP_SEQUENCE_SQL,
+    "bus_sequence": BUS_SEQUENCE_SQL,
+    "link_journeys": LINK_JOURNEYS_SQL,
+    "journeys_per_route_day": JOURNEYS_PER_ROUTE_DAY_SQL,
+    "vehicle_tap_gaps": VEHICLE_TAP_GAPS_SQL,
+    "boarding_chains": BOARDING_CHAINS_SQL,
+    "late_tap_arrivals": LATE_TAP_ARRIVALS_SQL,
+    "tap_validation": TAP_VALIDATION_SQL,
+    "dispatch_intervals": DISPATCH_INTERVALS_SQL,
+    "dispatch_occurrences": DISPATCH_OCCURRENCES_SQL,
+    "observed_trip_times": OBSERVED_TRIP_TIMES_SQL,
+    "observed_stop_times": OBSERVED_STOP_TIMES_SQL,
+    "calendar_spine": CALENDAR_SPINE_SQL,
+}
