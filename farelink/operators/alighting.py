@@ -193,17 +193,22 @@ def reject_short_ride(rides: DataFrame, stops_by_day: DataFrame, cfg: RideConfig
     )
 
 
-def alight_from_history(rides: DataFrame, history: DataFrame, downstream: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
+def alight_from_history(
+    rides: DataFrame, history: DataFrame, downstream: DataFrame, cfg: RideConfig = DEFAULT, habit_votes: bool = False
+) -> DataFrame:
     """The card's habit: the stop it alighted at most often from the same boarding stop and direction,
     within ``history_tol`` seconds, over the previous ``history_days`` days, with agreeing routes.
-    Rejected (0) and habit (5) results do not vote. The voted stop must be downstream of today's
-    boarding (``alight_check='boarding'`` instead requires the boarding stop on today's trip).
-    Most votes, then least stop. Method 5; winners carry ``votes``."""
+    Rejected (0) results never vote; habit (5) results vote only with ``habit_votes``. The voted stop
+    must be downstream of today's boarding (``alight_check='boarding'`` instead requires the boarding
+    stop on today's trip). Most votes, then least stop. Method 5; winners carry ``votes``."""
     r = rides.where(F.col("alight_method").isNull() & F.col("board_stop").isNotNull()).select(
         "tap_id", "card_id", "service_date", "service_sec", "board_stop", "board_position", "direction", "route",
         "declared_route", "block", "dep_sec",
     )
-    h = history.where(F.col("alight_method").isNotNull() & ~F.col("alight_method").isin(0, 5) & F.col("alight_stop").isNotNull()).select(
+    excluded = [0] if habit_votes else [0, 5]
+    h = history.where(
+        F.col("alight_method").isNotNull() & ~F.col("alight_method").isin(*excluded) & F.col("alight_stop").isNotNull()
+    ).select(
         "card_id", "board_stop", "direction", F.col("service_date").alias("h_date"), F.col("service_sec").alias("h_sec"),
         F.col("route").alias("h_route"), F.col("declared_route").alias("h_declared"), F.col("alight_stop").alias("stop_id"),
     )
@@ -271,10 +276,10 @@ def alight_by_chaining(
 
 def alight_by_habit(
     rides: DataFrame, voters: DataFrame, downstream: DataFrame, stops_by_day: DataFrame, cfg: RideConfig = DEFAULT,
-    trace: dict | None = None,
+    trace: dict | None = None, habit_votes: bool = False,
 ) -> DataFrame:
     """Habit alighting for rides still unresolved, then the two rejects again."""
-    habit = alight_from_history(rides, voters, downstream, cfg)
+    habit = alight_from_history(rides, voters, downstream, cfg, habit_votes)
     if trace is not None:
         trace["habit"] = habit
     r = apply_alight(rides, habit.drop("votes"))

@@ -1,15 +1,18 @@
-"""Habit alighting processed day by day, so that each day's habit results vote on later days.
+"""Habit alighting where each day's habit results vote on later days.
 
-Only the habit step is sequential: trip chaining and the rejects run for all days at once. The loop
-then walks the days in order; each step reads just that day's unresolved rides and the voters of the
-previous ``history_days`` days, and the new habit results of a day are staged before the next day
-reads them. A card's votes never leave its own (card, stop, direction) join key.
+Processing the days strictly one after another would take one pass per day. Instead every pass runs
+all days at once: pass k gives each unresolved ride the habit vote of the base voters (rides resolved
+by trip chaining, and earlier published rides) plus the habit results of pass k - 1 on earlier days.
+Votes only come from earlier days, so after pass k the first k days are final, and a pass that changes
+nothing is a fixed point. A fixed point satisfies the same day-after-day recursion as sequential
+processing, which has exactly one solution, so the result equals the sequential one. In practice the
+chains of habit-on-habit votes are short and two or three passes settle it. Each pass is materialised,
+so the plan does not grow with the number of passes. A card's votes never leave its own
+(card, boarding stop, direction) join key.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,38 +25,44 @@ VOTER_COLUMNS = [
 ]
 
 
-def habit_day_by_day(
+def _changed(a: DataFrame, b: DataFrame) -> int:
+    """Number of rides whose alighting stop or method differs between two passes."""
+    x = a.select("tap_id", F.col("alight_stop").alias("s1"), F.col("alight_method").alias("m1"))
+    y = b.select("tap_id", F.col("alight_stop").alias("s2"), F.col("alight_method").alias("m2"))
+    same = F.col("s1").eqNullSafe(F.col("s2")) & F.col("m1").eqNullSafe(F.col("m2"))
+    return x.join(y, "tap_id", "full").where(~same).count()
+
+
+def habit_until_stable(
     chained: DataFrame,
     downstream: DataFrame,
     stops_by_day: DataFrame,
-    first: dt.date,
-    last: dt.date,
     history: DataFrame | None,
     cfg,
+    max_passes: int | None = None,
 ) -> DataFrame:
-    """Rides after chaining and rejects (all days) -> rides after recursive habit alighting."""
+    """Rides after chaining and rejects (all days) -> rides after recursive habit alighting.
+
+    ``max_passes`` defaults to the number of service days plus one, the most a fixed point can need.
+    """
     base = stage(chained)
     voters = base.select(*VOTER_COLUMNS).where(F.col("alight_method").isNotNull() & ~F.col("alight_method").isin(0, 5))
     if history is not None:
-        voters = voters.unionByName(
-            history.select(*VOTER_COLUMNS).where(F.col("alight_method").isNotNull() & (F.col("alight_method") != 0))
-        )
+        voters = voters.unionByName(history.select(*VOTER_COLUMNS).where(F.col("alight_method").isNotNull()))
     voters = stage(voters)
-    results: list[DataFrame] = []
-    day = first
-    while day <= last:
-        todays = base.where(F.col("service_date") == F.lit(day))
-        lo = day - dt.timedelta(days=cfg.history_days)
-        window = voters.where(F.col("service_date").between(F.lit(lo), F.lit(day - dt.timedelta(days=1))))
-        done = stage(alighting.alight_by_habit(todays, window, downstream, stops_by_day, cfg))
-        results.append(done)
-        new_votes = done.where(F.col("alight_method") == 5).select(*VOTER_COLUMNS)
-        voters = stage(voters.unionByName(new_votes))
-        day += dt.timedelta(days=1)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    if max_passes is None:
+        days = base.select("service_date").distinct().count()
+        max_passes = days + 1
+    current = stage(alighting.alight_by_habit(base, voters, downstream, stops_by_day, cfg, habit_votes=True))
+    for _ in range(max_passes):
+        own = current.where(F.col("alight_method") == 5).select(*VOTER_COLUMNS)
+        nxt = stage(
+            alighting.alight_by_habit(base, voters.unionByName(own), downstream, stops_by_day, cfg, habit_votes=True)
+        )
+        if _changed(current, nxt) == 0:
+            return nxt
+        current = nxt
+    return current
 
 
 def alight_day_by_day(run, history: DataFrame | None) -> DataFrame:
@@ -61,4 +70,4 @@ def alight_day_by_day(run, history: DataFrame | None) -> DataFrame:
     chained = alighting.alight_by_chaining(
         run.boarded, run.taps, run.metro, run.served, run.stop_times, run.stops_by_day, run.cfg, stage=run._keep
     )
-    return habit_day_by_day(chained, run.served, run.stops_by_day, run.first, run.last, history, run.cfg)
+    return habit_until_stable(chained, run.served, run.stops_by_day, history, run.cfg)

@@ -75,10 +75,15 @@ def tap_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tap_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw card tap with its rejection reason (NULL when usable)."""
-    return tapsrc.tap_validation(read_table(spark, root, "card_taps")).select(
-        "card_id", "dthr_operation", "reseauoperation", "reason"
-    )
+    """Every raw card tap with its rejection reason (NULL when usable).
+
+    The rejected rows are also written, with their reason, to a fresh quarantine table under the
+    session's working folder, partitioned by service day.
+    """
+    validated = tapsrc.tap_validation(read_table(spark, root, "card_taps"))
+    quarantine = fresh_dir(spark, "quarantine")
+    tapsrc.write_quarantine(validated, quarantine)
+    return validated.select("card_id", "dthr_operation", "reseauoperation", "reason")
 
 
 def cash_ridership(spark: SparkSession, root: str) -> DataFrame:
@@ -428,7 +433,7 @@ def alight_next_day(spark: SparkSession, root: str) -> DataFrame:
     run = _alighting_run(spark, root)
     if "next_day" in run.alight_trace:
         return _alight_out(run.alight_trace["next_day"])
-    return run.alighted.select("tap_id", "alight_stop", "alight_method").limit(0)
+    return spark.createDataFrame([], "tap_id string, alight_stop int, alight_method int")
 
 
 # ---- finished rides and reports -----------------------------------------------------------------
