@@ -306,6 +306,26 @@ def infer_alightings(
     for the variant where they do).
     """
     keep = stage or (lambda df: df)
-    r = alight_by_chaining(rides, taps, metro, served, stop_times, stops_by_day, cfg, stage, trace)
+    r = alight_by_chaining(narrow_rides(rides), taps, metro, served, stop_times, stops_by_day, cfg, stage, trace)
     voters = r if history is None else r.unionByName(history, allowMissingColumns=True)
-    return keep(alight_by_habit(r, voters, served, stops_by_day, cfg, trace))
+    out = keep(alight_by_habit(r, voters, served, stops_by_day, cfg, trace))
+    return join_alightings(rides, out)
+
+
+# Ride columns the alighting rules read; they run on these plus (alight_stop, alight_method).
+ALIGHT_INPUT = [
+    "tap_id", "card_id", "service_date", "service_sec", "tap_seq", "route", "declared_route", "block", "dep_sec",
+    "direction", "board_stop", "board_position", "board_x", "board_y", "board_method",
+]
+
+
+def narrow_rides(rides: DataFrame) -> DataFrame:
+    """The columns of boarded rides that the alighting rules need, so their joins move narrow rows."""
+    return rides.select(*[c for c in ALIGHT_INPUT if c in rides.columns])
+
+
+def join_alightings(rides: DataFrame, alighted: DataFrame) -> DataFrame:
+    """Wide rides with the alighting stop and method of the narrow result (one join on tap_id)."""
+    return rides.drop("alight_stop", "alight_method").join(
+        alighted.select("tap_id", "alight_stop", "alight_method"), "tap_id", "left"
+    )

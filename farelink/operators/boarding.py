@@ -247,6 +247,13 @@ def board_terminal_correction(rides: DataFrame, handoffs: DataFrame) -> DataFram
     )
 
 
+# Ride columns the boarding rules read; the rules run on these plus ``board``.
+BOARD_INPUT = [
+    "tap_id", "card_id", "service_date", "calendar_date", "service_sec", "wall_sec", "route", "block",
+    "declared_block", "declared_route", "dep_sec", "direction", "device", "chain_no",
+]
+
+
 def infer_boardings(
     rides: DataFrame,
     stop_times: DataFrame,
@@ -260,25 +267,28 @@ def infer_boardings(
     """Apply the boarding rules in order. ``history`` (rides of earlier days with card_id, service_date,
     service_sec, route, direction, board_stop, board_method) supplies habit votes; when None, the
     method-2 boardings of ``rides`` themselves are the history, which is exact because observed
-    boardings never depend on history. ``stage`` (optional) materialises intermediate results."""
+    boardings never depend on history. ``stage`` (optional) materialises intermediate results.
+
+    The rules run on a narrow copy of the rides (``BOARD_INPUT`` and the ``board`` struct), which is
+    materialised after every rule or pair of cheap rules, so no plan repeats more than one earlier
+    rule; the wide rides are joined once at the end. The block-schedule rule is applied once: a second pass over the same stop times
+    finds no candidate for a ride the first pass left unset.
+    """
     keep = stage or (lambda df: df)
     t = trace if trace is not None else {}
-    r = rides.withColumn("board", empty_board())
+    r = rides.select(*[c for c in BOARD_INPUT if c in rides.columns]).withColumn("board", empty_board())
     t["shuttle"] = board_shuttle(r, stop_times, cfg)
     r = apply_board(r, t["shuttle"])
     t["observed_clock"] = board_observed_clock(r, events, cfg)
-    r = apply_board(r, t["observed_clock"], override=True)
+    r = keep(apply_board(r, t["observed_clock"], override=True))
     t["observed_service"] = board_observed_service(r, events, cfg)
-    r = apply_board(r, t["observed_service"])
-    r = keep(r)
+    r = keep(apply_board(r, t["observed_service"]))
     t["nearest_scheduled"] = board_nearest_scheduled(r, stop_times, cfg)
     r = apply_board(r, t["nearest_scheduled"])
     t["before_departure"] = board_before_departure(r, stop_times, cfg)
-    r = apply_board(r, t["before_departure"])
+    r = keep(apply_board(r, t["before_departure"]))
     t["block_schedule"] = board_block_schedule(r, stop_times, cfg)
-    r = apply_board(r, t["block_schedule"])
-    r = apply_board(r, board_block_schedule(r, stop_times, cfg))
-    r = keep(r)
+    r = keep(apply_board(r, t["block_schedule"]))
     own = r.select(
         "card_id", "service_date", "service_sec", "route", "direction",
         F.col("board.stop").alias("board_stop"), F.col("board.method").alias("board_method"),
@@ -289,13 +299,17 @@ def infer_boardings(
     t["history"] = board_from_history(r, votes_from, stop_times, cfg)
     r = apply_board(r, t["history"].select("tap_id", "w"), override=True)
     t["chain_observed"] = board_chain_observed(r, cfg)
-    r = apply_board(r, t["chain_observed"], override=True)
+    r = keep(apply_board(r, t["chain_observed"], override=True))
     t["chain_scheduled"] = board_chain_scheduled(r)
     r = apply_board(r, t["chain_scheduled"])
     t["before_correction"] = r
+    back = ["tap_id", "board"]
     if cfg.terminal_correction and handoffs is not None:
         r = board_terminal_correction(r, handoffs)
-    return keep(r)
+        back.append("dep_sec")
+        rides = rides.drop("dep_sec")
+    r = keep(r)
+    return rides.join(r.select(*back), "tap_id", "left")
 
 
 def flatten_board(rides: DataFrame) -> DataFrame:

@@ -169,10 +169,6 @@ def route_only_candidates(rides: DataFrame, trips: DataFrame, cfg: RideConfig =
     return _ranked(pairs, rank, F.col("device"))
 
 
-def _attach(rides: DataFrame, winners: DataFrame) -> DataFrame:
-    return rides.join(winners, "tap_id", "left")
-
-
 def school_extras(unmatched: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
     """Unmatched Thursday-midday rides on school routes: unscheduled school extras (code EXT)."""
     lo_r, hi_r = cfg.extra_routes
@@ -209,36 +205,40 @@ def chain_override(rides: DataFrame) -> DataFrame:
     ).drop("d_trip")
 
 
-def match_trips(rides: DataFrame, trips: DataFrame, cfg: RideConfig = DEFAULT, stages: dict | None = None) -> DataFrame:
+def match_trips(
+    rides: DataFrame, trips: DataFrame, cfg: RideConfig = DEFAULT, stages: dict | None = None, keep=None
+) -> DataFrame:
     """All rides with ``match_code`` and a ``trip`` struct (block, route, dep_sec, arr_sec, direction,
     pattern, trip_position, period, bus); unmatched rides keep NULLs.
 
     ``rides`` needs tap_id, service_date, service_sec, declared_route, declared_block, device, chain_no.
     ``trips`` is operated trips with observed times. ``stages``, when given, receives the winners of
-    each family for inspection.
+    each family for inspection. ``keep`` (optional) materialises intermediate results.
+
+    The cascade runs on a narrow table of ride keys: each family's winners are materialised, the
+    leftovers of a step are an anti-join on tap_id, and the wide rides are joined once at the end.
     """
-    first = _best(
-        observed_bus_candidates(rides, trips, cfg)
-        .unionByName(dispatched_bus_candidates(rides, trips, cfg))
-        .unionByName(route_block_candidates(rides, trips, cfg))
-    )
-    step1 = _attach(rides, first)
-    matched = step1.where(F.col("trip").isNotNull())
-    leftover = step1.where(F.col("trip").isNull()).drop("match_code", "trip")
-    donor = _best(donor_candidates(leftover, matched, cfg))
-    step2 = _attach(leftover, donor)
-    left2 = step2.where(F.col("trip").isNull()).drop("match_code", "trip")
-    route_only = _best(route_only_candidates(left2, trips, cfg))
-    step3 = _attach(left2, route_only)
-    left3 = step3.where(F.col("trip").isNull()).drop("match_code", "trip")
+    keep = keep or (lambda df: df)
+    keys = keep(rides.select(*RIDE_KEYS, "chain_no"))
+    first = keep(
+        _best(
+            observed_bus_candidates(keys, trips, cfg)
+            .unionByName(dispatched_bus_candidates(keys, trips, cfg))
+            .unionByName(route_block_candidates(keys, trips, cfg))
+        )
+    )
+    left1 = keys.join(first, "tap_id", "left_anti")
+    held = keys.join(first, "tap_id", "inner")
+    donor = keep(_best(donor_candidates(left1, held, cfg)))
+    left2 = left1.join(donor, "tap_id", "left_anti")
+    route_only = keep(_best(route_only_candidates(left2, trips, cfg)))
+    left3 = left2.join(route_only, "tap_id", "left_anti")
     extras = school_extras(left3, cfg)
-    step4 = _attach(left3, extras)
     if stages is not None:
         stages.update(first=first, donor=donor, route_only=route_only, extras=extras)
-    combined = matched.unionByName(step2.where(F.col("trip").isNotNull())).unionByName(
-        step3.where(F.col("trip").isNotNull())
-    ).unionByName(step4)
-    return chain_override(combined)
+    winners = first.unionByName(donor).unionByName(route_only).unionByName(extras)
+    narrow = keep(chain_override(keys.join(winners, "tap_id", "left")))
+    return rides.join(narrow.select("tap_id", "match_code", "trip"), "tap_id", "left")
 
 
 def flatten_trip(rides: DataFrame) -> DataFrame:

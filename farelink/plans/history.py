@@ -68,6 +68,8 @@ def habit_until_stable(
 def alight_day_by_day(run, history: DataFrame | None) -> DataFrame:
     """``RideRun`` alighting with recursive habit votes (``recursive_history=True``)."""
     chained = alighting.alight_by_chaining(
-        run.boarded, run.taps, run.metro, run.served, run.stop_times, run.stops_by_day, run.cfg, stage=run._keep
+        alighting.narrow_rides(run.boarded), run.taps, run.metro, run.served, run.stop_times, run.stops_by_day,
+        run.cfg, stage=run._keep,
     )
-    return habit_until_stable(chained, run.served, run.stops_by_day, history, run.cfg)
+    out = habit_until_stable(chained, run.served, run.stops_by_day, history, run.cfg)
+    return alighting.join_alightings(run.boarded, out)

@@ -176,8 +176,11 @@ class RideRun:
 
     @cached_property
     def observed_events(self) -> DataFrame:
+        """All observed stop events of the range's days and the day after (boarding reads them twice)."""
         e = self.feeds.observed_stop_events
-        return network.observed_stop_times(e, self.feeds.bus_stops, dwell_only=False)
+        days = F.date_format(F.lit(self.first), "yyyyMMdd"), F.date_format(F.date_add(F.lit(self.last), 1), "yyyyMMdd")
+        e = e.where(F.trim("sdap_date").between(*days))
+        return self._keep(network.observed_stop_times(e, self.feeds.bus_stops, dwell_only=False))
 
     @cached_property
     def dwell_events(self) -> DataFrame:
@@ -211,7 +214,7 @@ class RideRun:
     # ---- inference ------------------------------------------------------------------------------
     @cached_property
     def matched(self) -> DataFrame:
-        m = matching.match_trips(self.rides, self.trips, self.cfg, stages=self.match_trace)
+        m = matching.match_trips(self.rides, self.trips, self.cfg, stages=self.match_trace, keep=self._keep)
         return self._keep(matching.flatten_trip(m))
 
     @cached_property
