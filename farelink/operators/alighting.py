@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT, RideConfig
+from farelink.plans.physical import band_join
 
 
 def _d2(ax, ay, bx, by):
@@ -217,11 +218,10 @@ def alight_from_history(
         | (F.col("h_declared") == F.col("route"))
     )
     votes = (
-        r.join(h, ["card_id", "board_stop", "direction"], "inner")
+        band_join(r, h, ["card_id", "board_stop", "direction"], "service_sec", "h_sec", cfg.history_tol)
         .where(
             (F.col("h_date") >= F.date_sub("service_date", cfg.history_days))
             & (F.col("h_date") <= F.date_sub("service_date", 1))
-            & (F.abs(F.col("h_sec") - F.col("service_sec")) <= cfg.history_tol)
             & F.coalesce(agree, F.lit(False))
         )
         .groupBy("tap_id", "stop_id")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT, RideConfig
-from farelink.plans.physical import interval_join
+from farelink.plans.physical import band_join, interval_join
 
 BOARD_FIELDS = ["stop", "position", "x", "y", "method"]
 
@@ -174,12 +174,13 @@ def board_from_history(rides: DataFrame, history: DataFrame, stop_times: DataFra
         F.col("board_stop").alias("stop_id"),
     )
     votes = (
-        r.select("tap_id", "card_id", "route", "direction", "service_date", "service_sec")
-        .join(voters, ["card_id", "route", "direction"], "inner")
+        band_join(
+            r.select("tap_id", "card_id", "route", "direction", "service_date", "service_sec"), voters,
+            ["card_id", "route", "direction"], "service_sec", "h_sec", cfg.history_tol,
+        )
         .where(
             (F.col("h_date") >= F.date_sub("service_date", cfg.history_days))
             & (F.col("h_date") <= F.date_sub("service_date", 1))
-            & (F.abs(F.col("h_sec") - F.col("service_sec")) <= cfg.history_tol)
         )
         .groupBy("tap_id", "stop_id")
         .agg(F.count(F.lit(1)).alias("votes"))

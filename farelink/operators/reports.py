@@ -30,6 +30,25 @@ def journeys_per_route_day(linked: DataFrame, home_network: int = 33) -> DataFra
     )
 
 
+def transfer_flows(linked: DataFrame, home_network: int = 33) -> DataFrame:
+    """Transfers per service day from the route that opened the journey to the route transferred to.
+
+    A transfer tap ('Bjc') is paired with its journey's opening tap ('Bj1') by one aggregate per
+    (card, day, journey), so no window spans a card's whole day.
+    """
+    home = linked.where((F.col("network") == home_network) & F.col("journey_no").isNotNull())
+    keys = ["card_id", "service_date", "journey_no"]
+    anchors = home.where(F.col("tap_type") == "Bj1").groupBy(*keys).agg(
+        F.min(F.struct("service_sec", "declared_route")).alias("a")
+    )
+    return (
+        home.where(F.col("tap_type") == "Bjc")
+        .join(anchors, keys, "inner")
+        .groupBy("service_date", F.col("a.declared_route").alias("from_route"), F.col("declared_route").alias("to_route"))
+        .agg(F.count(F.lit(1)).alias("transfers"), F.sum("riders").cast("bigint").alias("riders"))
+    )
+
+
 def stop_boardings_by_period(rides: DataFrame) -> DataFrame:
     """Rides and riders boarding per service day, matched route, boarding stop and time period."""
     return (

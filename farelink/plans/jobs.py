@@ -131,6 +131,12 @@ def journeys_per_route_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.journeys_per_route_day(linked).select("service_date", "route", "taps", "journeys", "transfers")
 
 
+def transfer_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers per service day between the journey's opening route and the route transferred to."""
+    linked = sequence.link_journeys(_deduped(spark, root))
+    return reports.transfer_flows(linked).select("service_date", "from_route", "to_route", "transfers", "riders")
+
+
 def vehicle_tap_gaps(spark: SparkSession, root: str) -> DataFrame:
     return sequence.vehicle_tap_gaps(_deduped(spark, root)).select(
         "tap_id", "service_date", "device", "service_sec", "vehicle_rank", "prev_sec", "gap"

@@ -194,6 +194,18 @@ SELECT service_date, declared_route AS route, count(*) AS taps,
 FROM l GROUP BY service_date, declared_route
 """
 
+TRANSFER_FLOWS_SQL = f"""
+WITH l AS ({LINK_JOURNEYS_SQL}),
+d AS ({DEDUPE_TAPS_SQL}),
+j AS (SELECT l.*, d.riders FROM l JOIN d USING (tap_id))
+SELECT t.service_date, a.declared_route AS from_route, t.declared_route AS to_route, count(*) AS transfers,
+       sum(t.riders) AS riders
+FROM j t JOIN j a ON a.card_id = t.card_id AND a.service_date = t.service_date AND a.journey_no = t.journey_no
+                 AND a.tap_type = 'Bj1'
+WHERE t.tap_type = 'Bjc'
+GROUP BY ALL
+"""
+
 VEHICLE_TAP_GAPS_SQL = f"""
 WITH d AS ({DEDUPE_TAPS_SQL}),
 r AS (
@@ -301,6 +313,7 @@ ORACLE_SQL = {
     "bus_sequence": BUS_SEQUENCE_SQL,
     "link_journeys": LINK_JOURNEYS_SQL,
     "journeys_per_route_day": JOURNEYS_PER_ROUTE_DAY_SQL,
+    "transfer_flows": TRANSFER_FLOWS_SQL,
     "vehicle_tap_gaps": VEHICLE_TAP_GAPS_SQL,
     "boarding_chains": BOARDING_CHAINS_SQL,
     "late_tap_arrivals": LATE_TAP_ARRIVALS_SQL,

@@ -7,6 +7,8 @@
 * ``interval_join`` joins points to intervals on equality keys plus a time bucket: each interval is
   exploded over the buckets it overlaps, so a busy key (a route, a bus) is split into many join keys
   and no theta join degenerates into a Cartesian product.
+* ``band_join`` pairs rows whose times are within a tolerance on equality keys plus a bucket of that
+  width, so the rows of one busy key (a card's past rides) meet only those near in time.
 """
 
 from __future__ import annotations
@@ -77,6 +79,26 @@ def interval_join(
     return p.join(i, cond, how).drop("_pb", "_ib")
 
 
+def band_join(
+    points: DataFrame, others: DataFrame, keys: list[str], point: str, other: str, width: int
+) -> DataFrame:
+    """Inner join of ``points`` and ``others`` on ``keys`` and ``|point - other| <= width``.
+
+    ``others`` fall in one bucket of ``width`` seconds each; every point is sent to the (at most three)
+    buckets its band overlaps, so each qualifying pair meets exactly once.
+    """
+    w = F.lit(width)
+    p = points.withColumn(
+        "_bk", F.explode(F.sequence(F.floor((F.col(point) - w) / w), F.floor((F.col(point) + w) / w)))
+    )
+    o = others.withColumn("_bk", F.floor(F.col(other) / w))
+    return (
+        p.join(o, keys + ["_bk"], "inner")
+        .where(F.abs(F.col(point) - F.col(other)) <= w)
+        .drop("_bk")
+    )
+
+
 def top1(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the first row per ``keys`` by ``order`` (a total order makes the choice deterministic)."""
     from pyspark.sql import Window

@@ -70,3 +70,17 @@ def test_plain_habit_ignores_habit_votes(spark):
     out = alighting.alight_by_habit(r, r, ds, st, cfg)
     got = sorted((x.service_date, x.alight_method) for x in out.collect())
     assert got == [(D0, 2), (D0 + dt.timedelta(days=1), 5), (D0 + dt.timedelta(days=2), None)]
+
+
+def test_band_join_pairs_each_match_once(spark):
+    from farelink.plans.physical import band_join
+
+    pts = spark.createDataFrame([("a", 1000), ("a", 1599), ("a", 2400), ("b", 0)], "k string, t int")
+    oth = spark.createDataFrame([("a", 400), ("a", 1000), ("a", 1600), ("a", 3001), ("b", 600), ("b", 601)], "k string, h int")
+    got = sorted(tuple(r) for r in band_join(pts, oth, ["k"], "t", "h", 600).select("k", "t", "h").collect())
+    expect = sorted(
+        (k, t, h) for k, t in [("a", 1000), ("a", 1599), ("a", 2400), ("b", 0)]
+        for k2, h in [("a", 400), ("a", 1000), ("a", 1600), ("a", 3001), ("b", 600), ("b", 601)]
+        if k == k2 and abs(t - h) <= 600
+    )
+    assert got == expect
