@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT, RideConfig
 from farelink.plans.physical import band_join
+from farelink.plans.physical import stage as materialize
 
 
 def _d2(ax, ay, bx, by):
@@ -254,7 +255,7 @@ def alight_by_chaining(
 ) -> DataFrame:
     """Shuttle, next metro tap, next bus tap, return home (and next day when enabled), then the two
     rejects. ``rides`` are flattened boarded rides (board_stop, board_position, board_x, board_y, ...)."""
-    keep = stage or (lambda df: df)
+    keep = stage or materialize
     t = trace if trace is not None else {}
     r = rides.withColumn("alight_stop", F.lit(None).cast("int")).withColumn("alight_method", F.lit(None).cast("int"))
     t["shuttle"] = alight_shuttle(r, stop_times, cfg)
@@ -305,7 +306,7 @@ def infer_alightings(
     all days run in the same jobs (habit results themselves do not vote; see ``alight_day_by_day``
     for the variant where they do).
     """
-    keep = stage or (lambda df: df)
+    keep = stage or materialize
     r = alight_by_chaining(narrow_rides(rides), taps, metro, served, stop_times, stops_by_day, cfg, stage, trace)
     voters = r if history is None else r.unionByName(history, allowMissingColumns=True)
     out = keep(alight_by_habit(r, voters, served, stops_by_day, cfg, trace))

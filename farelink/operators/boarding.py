@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT, RideConfig
 from farelink.plans.physical import band_join, interval_join
+from farelink.plans.physical import stage as materialize
 
 BOARD_FIELDS = ["stop", "position", "x", "y", "method"]
 
@@ -275,7 +276,7 @@ def infer_boardings(
     rule; the wide rides are joined once at the end. The block-schedule rule is applied once: a second pass over the same stop times
     finds no candidate for a ride the first pass left unset.
     """
-    keep = stage or (lambda df: df)
+    keep = stage or materialize
     t = trace if trace is not None else {}
     r = rides.select(*[c for c in BOARD_INPUT if c in rides.columns]).withColumn("board", empty_board())
     t["shuttle"] = board_shuttle(r, stop_times, cfg)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT, RideConfig
 from farelink.plans.physical import interval_join
+from farelink.plans.physical import stage as materialize
 
 # Match codes in the order the rules are tried; the position is the rule's rank.
 RULE_ORDER = (
@@ -218,7 +219,7 @@ def match_trips(
     The cascade runs on a narrow table of ride keys: each family's winners are materialised, the
     leftovers of a step are an anti-join on tap_id, and the wide rides are joined once at the end.
     """
-    keep = keep or (lambda df: df)
+    keep = keep or materialize
     keys = keep(rides.select(*RIDE_KEYS, "chain_no"))
     first = keep(
         _best(

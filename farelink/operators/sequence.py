@@ -64,6 +64,9 @@ def link_journeys(taps: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
     next journey and becomes the anchor ('Bj1'). A NULL route opens a journey. Taps of other
     networks pass through with NULL journey columns. The anchor depends on earlier decisions, so
     this is a fold (Spark's ``aggregate`` higher-order function), not a window.
+
+    The fold holds one card-day's home-network taps. On deduplicated taps (one per card and second)
+    that is at most 86,400 entries, however busy the card, so no group grows with the data.
     """
     cols = taps.columns
     home = F.col("network") == cfg.home_network

@@ -47,7 +47,8 @@ class RideRun:
 
     ``history``: published rides of earlier days (ride columns) used for habit votes in addition to
     the run's own earlier days. ``products``: (product_code, product_name). ``categories``:
-    (code_key, category), default the built-in fare categories.
+    (code_key, category), default the built-in fare categories. ``materialize=False`` caches stages
+    in executor memory instead of checkpointing them (lineage is then kept, and lost on executor loss).
     """
 
     def __init__(
@@ -70,7 +71,7 @@ class RideRun:
         self.history = history
         self.products = products
         self.categories = categories
-        self._keep = stage if materialize else (lambda df: df)
+        self._keep = stage if materialize else (lambda df: df.persist())
         self.match_trace: dict = {}
         self.board_trace: dict = {}
         self.alight_trace: dict = {}

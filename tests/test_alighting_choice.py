@@ -30,3 +30,10 @@ def test_far_apart_take_nearer_to_target(spark):
 def test_ties_break_on_position_then_stop(spark):
     rows = [("d", 7, 6, "N", 0, 0, 100), ("d", 5, 6, "N", 0, 0, 100), ("d", 9, 2, "N", 0, 0, 100)]
     assert _choose(spark, rows) == {"d": 9}
+
+
+def test_twin_radius_edge(spark):
+    # Target at the origin; the outbound best at (150, 0) is reached first, the inbound one later.
+    twins = [("e", 1, 3, "O", 150, 0, 22500), ("e", 2, 8, "I", 50, 0, 2500)]
+    apart = [("f", 1, 3, "O", 150, 0, 22500), ("f", 2, 8, "I", 49, 0, 2401)]
+    assert _choose(spark, twins + apart) == {"e": 1, "f": 2}
