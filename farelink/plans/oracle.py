@@ -301,6 +301,172 @@ SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d)
 FROM r, generate_series(CAST(r.a AS TIMESTAMP), CAST(r.b AS TIMESTAMP), INTERVAL 1 DAY) g(d)
 """
 
+
+def _branch(code: str, rank: int, keys: str, window: str, bus: str, src: str = "tr") -> str:
+    """One matching rule: rides joined to trips on ``keys`` with the tap second inside ``window``."""
+    return f"""
+  SELECT r.tap_id, {rank} AS rk, '{code}' AS code, t.block, t.route, t.dep_sec, t.arr_sec, t.direction, t.pattern,
+         t.trip_position, t.period, {bus} AS out_bus
+  FROM rides r JOIN {src} t ON t.service_date = r.service_date AND {keys} AND r.service_sec {window}"""
+
+
+def _winner(name: str) -> str:
+    return f"""
+{name} AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT c.*, ROW_NUMBER() OVER (
+      PARTITION BY c.tap_id ORDER BY rk, abs(r.service_sec - c.dep_sec), c.block, c.dep_sec, c.out_bus NULLS LAST) AS rn
+    FROM {name}_c c JOIN rides r USING (tap_id)
+  ) x WHERE rn = 1
+)"""
+
+
+_OBS = "BETWEEN t.obs_start AND t.obs_end"
+_OBS_LEAD = "BETWEEN t.obs_start - 300 AND t.obs_end"
+_SCH = "BETWEEN t.dep_sec AND t.arr_sec"
+_SCH_LEAD = "BETWEEN t.dep_sec - 300 AND t.arr_sec"
+_RB = "t.route = r.declared_route AND t.block = r.declared_block"
+_R = "t.route = r.declared_route"
+
+MATCH_TRIPS_SQL = f"""
+WITH rng AS (
+  SELECT min({_sd('dthr_operation')}) AS a, max({_sd('dthr_operation')}) AS b FROM card_taps
+  WHERE dthr_operation IS NOT NULL
+),
+days AS (SELECT CAST(g AS DATE) AS d FROM rng, generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY) x(g)),
+cal AS (
+  SELECT d AS service_date,
+         (SELECT max(trim(v.assignation)) FROM schedule_versions v
+          WHERE trim(v.assignation) <= strftime(d, '%Y%m%d') AND strftime(d, '%Y%m%d') <= trim(v.date_fin)) AS schedule_id,
+         coalesce((SELECT min(trim(h.type_service)) FROM service_holidays h
+                   WHERE trim(h.date_ferie) = strftime(d, '%Y%m%d') AND trim(h.type_service) LIKE 'F%'),
+                  CASE dayofweek(d) WHEN 6 THEN 'SA' WHEN 0 THEN 'DI' ELSE 'SE' END) AS day_type
+  FROM days
+),
+trips AS (
+  SELECT DISTINCT c.service_date, c.schedule_id, c.day_type, s.ligne AS route, trim(s.voiture) AS block,
+         s.periode AS period, {_clock('s.hre_pre_dep')} AS dep_sec, {_clock('s.hre_pre_arr')} AS arr_sec,
+         s.no_seq_course AS trip_seq, s.no_voyage AS loop_no, s.direction, s.trace AS pattern, s.pos_arr AS last_pos
+  FROM scheduled_trips s JOIN cal c ON trim(s.assignation) = c.schedule_id AND trim(s.type_service) = c.day_type
+  WHERE s.ligne <> 0
+),
+disp AS (
+  SELECT DISTINCT d.service_date, d.block, d.bus, d.start_sec, d.end_sec FROM ({DISPATCH_INTERVALS_SQL}) d, rng
+  WHERE d.service_date BETWEEN rng.a AND rng.b
+),
+spans AS (
+  SELECT t.service_date, t.block, d.bus, min(t.trip_seq) AS first_seq, max(t.trip_seq) AS last_seq
+  FROM trips t JOIN disp d ON d.service_date = t.service_date AND d.block = t.block
+   AND d.start_sec <= t.dep_sec AND t.arr_sec <= d.end_sec
+  GROUP BY t.service_date, t.block, d.bus
+),
+op AS (
+  SELECT t.*, s.bus,
+         CASE WHEN t.trip_seq = s.first_seq THEN 1 WHEN t.trip_seq = s.last_seq THEN 2 ELSE 0 END AS trip_position
+  FROM trips t JOIN spans s ON s.service_date = t.service_date AND s.block = t.block
+   AND t.trip_seq BETWEEN s.first_seq AND s.last_seq
+),
+obs AS (
+  SELECT service_date, block, dep_sec, bus AS obs_bus, obs_start, obs_end FROM (
+    SELECT o.*, ROW_NUMBER() OVER (PARTITION BY service_date, block, dep_sec
+                                   ORDER BY bus NULLS LAST, obs_start NULLS LAST, obs_end NULLS LAST) AS rn
+    FROM ({OBSERVED_TRIP_TIMES_SQL}) o
+  ) x WHERE rn = 1
+),
+tr AS (SELECT op.*, obs.obs_bus, obs.obs_start, obs.obs_end FROM op LEFT JOIN obs USING (service_date, block, dep_sec)),
+rides AS (
+  SELECT d.tap_id, d.service_date, d.service_sec, d.declared_route, d.declared_block, d.device, ch.chain_no
+  FROM ({DEDUPE_TAPS_SQL}) d LEFT JOIN ({BOARDING_CHAINS_SQL}) ch USING (tap_id), rng
+  WHERE d.network = 33 AND d.service_date BETWEEN rng.a AND rng.b
+),
+first_c AS (
+  {_branch('A10', 1, f't.obs_bus = r.device AND {_RB}', _OBS, 't.bus')}
+  UNION ALL {_branch('A20', 2, f't.obs_bus = r.device AND {_R}', _OBS, 't.bus')}
+  UNION ALL {_branch('A30', 3, 't.obs_bus = r.device', _OBS, 't.bus')}
+  UNION ALL {_branch('A11', 4, f't.obs_bus = r.device AND {_RB}', _OBS_LEAD, 't.bus')}
+  UNION ALL {_branch('A21', 5, f't.obs_bus = r.device AND {_R}', _OBS_LEAD, 't.bus')}
+  UNION ALL {_branch('A31', 6, 't.obs_bus = r.device', _OBS_LEAD, 't.bus')}
+  UNION ALL {_branch('B10', 7, f't.bus = r.device AND {_RB}', _SCH, 't.bus')}
+  UNION ALL {_branch('B20', 8, f't.bus = r.device AND {_R}', _SCH, 't.bus')}
+  UNION ALL {_branch('B30', 9, 't.bus = r.device', _SCH, 't.bus')}
+  UNION ALL {_branch('B11', 10, f't.bus = r.device AND {_RB}', _SCH_LEAD, 't.bus')}
+  UNION ALL {_branch('B21', 11, f't.bus = r.device AND {_R}', _SCH_LEAD, 't.bus')}
+  UNION ALL {_branch('B31', 12, 't.bus = r.device', _SCH_LEAD, 't.bus')}
+  UNION ALL {_branch('A40', 13, _RB, _OBS, 'r.device')}
+  UNION ALL {_branch('A41', 14, _RB, _OBS_LEAD, 'r.device')}
+  UNION ALL {_branch('B40', 15, _RB, _SCH, 'r.device')}
+  UNION ALL {_branch('B41', 16, _RB, _SCH_LEAD, 'r.device')}
+),
+{_winner('first')},
+donors AS (
+  SELECT DISTINCT r.service_date, r.declared_route, r.device, r.declared_block, f.block, f.route, f.dep_sec, f.arr_sec,
+         f.direction, f.pattern, f.trip_position, f.period, f.out_bus AS bus
+  FROM rides r JOIN first f USING (tap_id)
+),
+left1 AS (SELECT * FROM rides WHERE tap_id NOT IN (SELECT tap_id FROM first)),
+donor_c AS (
+  SELECT r.tap_id, 17 AS rk, 'C11' AS code, t.block, t.route, t.dep_sec, t.arr_sec, t.direction, t.pattern,
+         t.trip_position, t.period, t.bus AS out_bus
+  FROM left1 r JOIN donors t ON t.service_date = r.service_date AND t.declared_route = r.declared_route
+   AND t.device = r.device AND t.declared_block = r.declared_block
+  WHERE t.trip_position = 1 AND r.service_sec > t.dep_sec - 1200 AND r.service_sec <= t.dep_sec
+  UNION ALL
+  SELECT r.tap_id, 18, 'C21', t.block, t.route, t.dep_sec, t.arr_sec, t.direction, t.pattern, t.trip_position,
+         t.period, t.bus
+  FROM left1 r JOIN donors t ON t.service_date = r.service_date AND t.declared_route = r.declared_route
+   AND t.device = r.device AND t.declared_block = r.declared_block
+  WHERE r.service_sec BETWEEN t.dep_sec - 900 AND t.dep_sec
+  UNION ALL
+  SELECT r.tap_id, 19, 'C31', t.block, t.route, t.dep_sec, t.arr_sec, t.direction, t.pattern, t.trip_position,
+         t.period, t.bus
+  FROM left1 r JOIN donors t ON t.service_date = r.service_date AND t.declared_route = r.declared_route
+   AND t.device = r.device AND t.declared_block = r.declared_block
+  WHERE t.trip_position = 2 AND r.service_sec BETWEEN t.dep_sec AND t.arr_sec + 900
+),
+{_winner('donor')},
+left2 AS (SELECT * FROM left1 WHERE tap_id NOT IN (SELECT tap_id FROM donor)),
+route_c AS (
+  {_branch('D10', 20, 't.bus IS NULL AND t.route = r.declared_route', _SCH, 'r.device').replace('FROM rides r', 'FROM left2 r')}
+  UNION ALL {_branch('D11', 21, 't.bus IS NULL AND t.route = r.declared_route', _SCH_LEAD, 'r.device').replace('FROM rides r', 'FROM left2 r')}
+  UNION ALL {_branch('E10', 22, _R, _SCH, 'r.device').replace('FROM rides r', 'FROM left2 r')}
+  UNION ALL {_branch('E11', 23, _R, 'BETWEEN t.dep_sec - 600 AND t.arr_sec', 'r.device').replace('FROM rides r', 'FROM left2 r')}
+),
+{_winner('route')},
+left3 AS (SELECT * FROM left2 WHERE tap_id NOT IN (SELECT tap_id FROM route)),
+extra AS (
+  SELECT tap_id, 24 AS rk, 'EXT' AS code, 'EXT' AS block, declared_route AS route, CAST(NULL AS INTEGER) AS dep_sec,
+         CAST(NULL AS INTEGER) AS arr_sec, 'R' AS direction, CAST(NULL AS INTEGER) AS pattern,
+         CAST(NULL AS INTEGER) AS trip_position, 'HP' AS period, device AS out_bus
+  FROM left3 WHERE declared_route BETWEEN 500 AND 699 AND dayofweek(service_date) = 4
+   AND service_sec BETWEEN 43200 AND 50400
+),
+won AS (
+  SELECT * FROM first UNION ALL SELECT * FROM donor UNION ALL SELECT * FROM route UNION ALL SELECT * FROM extra
+),
+m AS (SELECT r.tap_id, r.service_date, r.service_sec, r.device, r.chain_no, w.* EXCLUDE (tap_id)
+      FROM rides r LEFT JOIN won w USING (tap_id)),
+chain_top AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT service_date, device, chain_no, code, block, route, dep_sec, arr_sec, direction, pattern, trip_position,
+           period, out_bus,
+           ROW_NUMBER() OVER (PARTITION BY service_date, device, chain_no ORDER BY dep_sec DESC, service_sec, tap_id) AS rn
+    FROM m WHERE dep_sec IS NOT NULL AND chain_no IS NOT NULL AND device IS NOT NULL
+  ) x WHERE rn = 1
+)
+SELECT m.tap_id,
+       CASE WHEN l.dep_sec > m.dep_sec THEN 'CHA' ELSE m.code END AS match_code,
+       CASE WHEN l.dep_sec > m.dep_sec THEN l.out_bus ELSE m.out_bus END AS bus,
+       CASE WHEN l.dep_sec > m.dep_sec THEN l.block ELSE m.block END AS block,
+       CASE WHEN l.dep_sec > m.dep_sec THEN l.route ELSE m.route END AS route,
+       CASE WHEN l.dep_sec > m.dep_sec THEN l.dep_sec ELSE m.dep_sec END AS dep_sec,
+       CASE WHEN l.dep_sec > m.dep_sec THEN l.arr_sec ELSE m.arr_sec END AS arr_sec,
+       CASE WHEN l.dep_sec > m.dep_sec THEN l.direction ELSE m.direction END AS direction,
+       CASE WHEN l.dep_sec > m.dep_sec THEN l.pattern ELSE m.pattern END AS pattern,
+       CASE WHEN l.dep_sec > m.dep_sec THEN l.trip_position ELSE m.trip_position END AS trip_position,
+       CASE WHEN l.dep_sec > m.dep_sec THEN l.period ELSE m.period END AS period
+FROM m LEFT JOIN chain_top l ON l.service_date = m.service_date AND l.device = m.device AND l.chain_no = m.chain_no
+"""
+
 ORACLE_SQL = {
     "service_day_clock": SERVICE_DAY_CLOCK_SQL,
     "clean_card_taps": CLEAN_CARD_TAPS_SQL,
@@ -323,4 +489,5 @@ ORACLE_SQL = {
     "observed_trip_times": OBSERVED_TRIP_TIMES_SQL,
     "observed_stop_times": OBSERVED_STOP_TIMES_SQL,
     "calendar_spine": CALENDAR_SPINE_SQL,
+    "match_trips": MATCH_TRIPS_SQL,
 }
