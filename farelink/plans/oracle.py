@@ -328,8 +328,8 @@ _SCH_LEAD = "BETWEEN t.dep_sec - 300 AND t.arr_sec"
 _RB = "t.route = r.declared_route AND t.block = r.declared_block"
 _R = "t.route = r.declared_route"
 
-MATCH_TRIPS_SQL = f"""
-WITH rng AS (
+NETWORK_CTES = f"""
+rng AS (
   SELECT min({_sd('dthr_operation')}) AS a, max({_sd('dthr_operation')}) AS b FROM card_taps
   WHERE dthr_operation IS NOT NULL
 ),
@@ -340,7 +340,9 @@ cal AS (
           WHERE trim(v.assignation) <= strftime(d, '%Y%m%d') AND strftime(d, '%Y%m%d') <= trim(v.date_fin)) AS schedule_id,
          coalesce((SELECT min(trim(h.type_service)) FROM service_holidays h
                    WHERE trim(h.date_ferie) = strftime(d, '%Y%m%d') AND trim(h.type_service) LIKE 'F%'),
-                  CASE dayofweek(d) WHEN 6 THEN 'SA' WHEN 0 THEN 'DI' ELSE 'SE' END) AS day_type
+                  CASE dayofweek(d) WHEN 6 THEN 'SA' WHEN 0 THEN 'DI' ELSE 'SE' END) AS day_type,
+         (SELECT min(trim(h.type_service)) FROM service_holidays h
+          WHERE trim(h.date_ferie) = strftime(d, '%Y%m%d') AND trim(h.type_service) LIKE 'F%') AS holiday
   FROM days
 ),
 trips AS (
@@ -355,7 +357,8 @@ disp AS (
   WHERE d.service_date BETWEEN rng.a AND rng.b
 ),
 spans AS (
-  SELECT t.service_date, t.block, d.bus, min(t.trip_seq) AS first_seq, max(t.trip_seq) AS last_seq
+  SELECT t.service_date, t.block, d.bus, min(t.trip_seq) AS first_seq, max(t.trip_seq) AS last_seq,
+         min(t.dep_sec) AS span_start, max(t.arr_sec) AS span_end
   FROM trips t JOIN disp d ON d.service_date = t.service_date AND d.block = t.block
    AND d.start_sec <= t.dep_sec AND t.arr_sec <= d.end_sec
   GROUP BY t.service_date, t.block, d.bus
@@ -378,7 +381,11 @@ rides AS (
   SELECT d.tap_id, d.service_date, d.service_sec, d.declared_route, d.declared_block, d.device, ch.chain_no
   FROM ({DEDUPE_TAPS_SQL}) d LEFT JOIN ({BOARDING_CHAINS_SQL}) ch USING (tap_id), rng
   WHERE d.network = 33 AND d.service_date BETWEEN rng.a AND rng.b
-),
+)
+"""
+
+MATCH_TRIPS_SQL = f"""
+WITH {NETWORK_CTES},
 first_c AS (
   {_branch('A10', 1, f't.obs_bus = r.device AND {_RB}', _OBS, 't.bus')}
   UNION ALL {_branch('A20', 2, f't.obs_bus = r.device AND {_R}', _OBS, 't.bus')}
@@ -467,6 +474,84 @@ SELECT m.tap_id,
 FROM m LEFT JOIN chain_top l ON l.service_date = m.service_date AND l.device = m.device AND l.chain_no = m.chain_no
 """
 
+
+SERVICE_CALENDAR_SQL = f"""
+WITH {NETWORK_CTES}
+SELECT service_date AS date, schedule_id, CASE WHEN holiday IS NOT NULL THEN 'FE' ELSE day_type END AS service_type,
+       day_type AS detailed_type,
+       coalesce(month(TRY_STRPTIME(schedule_id, '%Y%m%d')) IN (6, 7), false) AS school_break
+FROM cal
+"""
+
+DATED_SCHEDULED_TRIPS_SQL = f"""
+WITH {NETWORK_CTES}
+SELECT service_date, schedule_id, day_type AS service_type, route, block, period, dep_sec, arr_sec, trip_seq, loop_no,
+       direction, pattern, last_pos
+FROM trips
+"""
+
+BLOCK_SPANS_SQL = f"""
+WITH {NETWORK_CTES}
+SELECT service_date, block, bus, first_seq, last_seq, span_start, span_end FROM spans
+"""
+
+OPERATED_TRIPS_SQL = f"""
+WITH {NETWORK_CTES}
+SELECT service_date, block, dep_sec, arr_sec, route, trip_seq, direction, pattern, period, bus, trip_position FROM op
+"""
+
+ATTACH_OBSERVED_TIMES_SQL = f"""
+WITH {NETWORK_CTES}
+SELECT service_date, block, dep_sec, bus, obs_bus, obs_start, obs_end FROM tr
+"""
+
+ASSIGN_BUSES_SQL = f"""
+WITH {NETWORK_CTES}
+SELECT DISTINCT t.service_date, t.block, t.dep_sec, d.bus, d.block IS NOT NULL AS contained
+FROM trips t LEFT JOIN disp d ON d.service_date = t.service_date AND d.block = t.block
+ AND d.start_sec <= t.dep_sec AND t.arr_sec <= d.end_sec
+"""
+
+ACTIVE_STOPS_SQL = f"""
+WITH {NETWORK_CTES}
+SELECT DISTINCT c.service_date, c.schedule_id, s.no_arret AS stop_id, s.coord_x AS x, s.coord_y AS y
+FROM cal c JOIN bus_stops s ON trim(s.assignation) = c.schedule_id
+"""
+
+LOOP_TRIPS_SQL = f"""
+WITH {NETWORK_CTES}
+SELECT t.service_date, t.block, t.dep_sec, t.route, t.loop_no, n.dep_sec AS next_dep_sec, n.direction AS next_direction,
+       n.pattern AS next_pattern, t.last_pos AS first_last_pos
+FROM trips t JOIN trips n ON n.service_date = t.service_date AND n.schedule_id = t.schedule_id
+ AND n.day_type = t.day_type AND n.block = t.block AND n.trip_seq = t.trip_seq + 1 AND n.route = t.route
+ AND n.loop_no = t.loop_no
+"""
+
+BUS_RIDES_SQL = f"""
+WITH {NETWORK_CTES}
+SELECT r.tap_id, d.card_id, r.service_date, r.service_sec, d.product_code, CAST(NULL AS VARCHAR) AS product_name,
+       c.schedule_id, c.day_type AS detailed_type
+FROM rides r JOIN ({DEDUPE_TAPS_SQL}) d USING (tap_id) LEFT JOIN cal c ON c.service_date = r.service_date
+"""
+
+TIME_PERIOD_BANDS_SQL = f"""
+WITH {NETWORK_CTES}
+SELECT tap_id, service_sec,
+       CASE WHEN service_sec BETWEEN 14400 AND 21599 THEN 'MA' WHEN service_sec BETWEEN 21600 AND 32399 THEN 'AM'
+            WHEN service_sec BETWEEN 32400 AND 55799 THEN 'HP' WHEN service_sec BETWEEN 55800 AND 66599 THEN 'PM'
+            WHEN service_sec > 66599 THEN 'SO' ELSE '' END AS period
+FROM rides
+"""
+
+METRO_TAPS_SQL = f"""
+WITH {NETWORK_CTES},
+seq AS (SELECT q.*, d.network, d.device FROM ({TAP_SEQUENCE_SQL}) q JOIN ({DEDUPE_TAPS_SQL}) d USING (tap_id))
+SELECT q.tap_id, q.card_id, q.service_date, q.service_sec, q.tap_seq, m.no_station AS station, m.coord_x AS x,
+       m.coord_y AS y
+FROM seq q JOIN metro_stations m ON m.no_station = q.device, rng
+WHERE q.network <> 33 AND q.tap_seq > 1 AND q.service_date BETWEEN rng.a AND rng.b
+"""
+
 ORACLE_SQL = {
     "service_day_clock": SERVICE_DAY_CLOCK_SQL,
     "clean_card_taps": CLEAN_CARD_TAPS_SQL,
@@ -490,4 +575,15 @@ ORACLE_SQL = {
     "observed_stop_times": OBSERVED_STOP_TIMES_SQL,
     "calendar_spine": CALENDAR_SPINE_SQL,
     "match_trips": MATCH_TRIPS_SQL,
+    "service_calendar": SERVICE_CALENDAR_SQL,
+    "dated_scheduled_trips": DATED_SCHEDULED_TRIPS_SQL,
+    "block_spans": BLOCK_SPANS_SQL,
+    "operated_trips": OPERATED_TRIPS_SQL,
+    "attach_observed_times": ATTACH_OBSERVED_TIMES_SQL,
+    "assign_buses": ASSIGN_BUSES_SQL,
+    "active_stops": ACTIVE_STOPS_SQL,
+    "loop_trips": LOOP_TRIPS_SQL,
+    "bus_rides": BUS_RIDES_SQL,
+    "time_period_bands": TIME_PERIOD_BANDS_SQL,
+    "metro_taps": METRO_TAPS_SQL,
 }
