@@ -384,8 +384,7 @@ rides AS (
 )
 """
 
-MATCH_TRIPS_SQL = f"""
-WITH {NETWORK_CTES},
+MATCH_CTES = f"""
 first_c AS (
   {_branch('A10', 1, f't.obs_bus = r.device AND {_RB}', _OBS, 't.bus')}
   UNION ALL {_branch('A20', 2, f't.obs_bus = r.device AND {_R}', _OBS, 't.bus')}
@@ -460,6 +459,9 @@ chain_top AS (
     FROM m WHERE dep_sec IS NOT NULL AND chain_no IS NOT NULL AND device IS NOT NULL
   ) x WHERE rn = 1
 )
+"""
+
+MATCH_SELECT = """
 SELECT m.tap_id,
        CASE WHEN l.dep_sec > m.dep_sec THEN 'CHA' ELSE m.code END AS match_code,
        CASE WHEN l.dep_sec > m.dep_sec THEN l.out_bus ELSE m.out_bus END AS bus,
@@ -474,6 +476,12 @@ SELECT m.tap_id,
 FROM m LEFT JOIN chain_top l ON l.service_date = m.service_date AND l.device = m.device AND l.chain_no = m.chain_no
 """
 
+MATCH_TRIPS_SQL = f"""
+WITH {NETWORK_CTES},
+{MATCH_CTES}
+{MATCH_SELECT}
+"""
+
 
 SERVICE_CALENDAR_SQL = f"""
 WITH {NETWORK_CTES}
@@ -552,6 +560,157 @@ FROM seq q JOIN metro_stations m ON m.no_station = q.device, rng
 WHERE q.network <> 33 AND q.tap_seq > 1 AND q.service_date BETWEEN rng.a AND rng.b
 """
 
+
+def _pick(name: str, cands: str, order: str) -> str:
+    """Per ride, the first candidate row by ``order`` (ties broken by the stop's coordinates)."""
+    return f"""
+{name} AS (
+  SELECT tap_id, stop_id, position, x, y, method FROM (
+    SELECT c.*, ROW_NUMBER() OVER (PARTITION BY c.tap_id ORDER BY {order}, c.x NULLS FIRST, c.y NULLS FIRST) AS rn
+    FROM ({cands}) c
+  ) z WHERE rn = 1
+)"""
+
+
+def _state(name: str, prev: str, winners: str, override: bool) -> str:
+    """Rides' boarding after a rule: the winner replaces the previous stop (always, or only when unset)."""
+    take = "w.tap_id IS NOT NULL" if override else "w.tap_id IS NOT NULL AND p.stop IS NULL"
+    return f"""
+{name} AS (
+  SELECT p.tap_id,
+         CASE WHEN {take} THEN w.stop_id ELSE p.stop END AS stop,
+         CASE WHEN {take} THEN w.position ELSE p.position END AS position,
+         CASE WHEN {take} THEN w.x ELSE p.x END AS x,
+         CASE WHEN {take} THEN w.y ELSE p.y END AS y,
+         CASE WHEN {take} THEN w.method ELSE p.method END AS method
+  FROM {prev} p LEFT JOIN {winners} w USING (tap_id)
+)"""
+
+
+def _unset(state: str) -> str:
+    return f"(SELECT r.* FROM mr r JOIN {state} b USING (tap_id) WHERE b.stop IS NULL)"
+
+
+def _low(state: str) -> str:
+    return f"(SELECT r.*, b.method AS bm FROM mr r JOIN {state} b USING (tap_id) WHERE b.method < 2 OR b.method IS NULL)"
+
+
+_EITHER = "(SELECT DISTINCT q.*, cb FROM {src} q, unnest([q.block, q.declared_block]) u(cb) WHERE cb IS NOT NULL)"
+
+INFER_BOARDINGS_SQL = f"""
+WITH {NETWORK_CTES},
+{MATCH_CTES},
+matched AS ({MATCH_SELECT}),
+mr AS (
+  SELECT r.tap_id, d.card_id, r.service_date,
+         CAST(r.service_date + CASE WHEN r.service_sec >= 86400 THEN 1 ELSE 0 END AS DATE) AS calendar_date,
+         r.service_sec, CASE WHEN r.service_sec >= 86400 THEN r.service_sec - 86400 ELSE r.service_sec END AS wall_sec,
+         m.route, m.block, r.declared_block, r.declared_route, m.dep_sec, m.direction, r.device, r.chain_no
+  FROM rides r JOIN matched m USING (tap_id) JOIN ({DEDUPE_TAPS_SQL}) d USING (tap_id)
+),
+stops_day AS (
+  SELECT DISTINCT c.service_date, s.no_arret AS stop_id, s.coord_x AS x, s.coord_y AS y
+  FROM cal c JOIN bus_stops s ON trim(s.assignation) = c.schedule_id
+),
+dst AS (
+  SELECT DISTINCT c.service_date, t.route, trim(s.voiture) AS block, {_clock('s.hre_pre_dep')} AS dep_sec,
+         s.no_arret AS stop_id, s.position, {_clock('s.hre_pre_arret')} AS stop_sec, s.tmps_par_pre AS run_sec,
+         a.x, a.y
+  FROM scheduled_stop_times s
+  JOIN cal c ON trim(s.assignation) = c.schedule_id AND trim(s.type_service) = c.day_type
+  JOIN (SELECT DISTINCT service_date, schedule_id, day_type, block, dep_sec, route FROM trips) t
+    ON t.service_date = c.service_date AND t.schedule_id = c.schedule_id AND t.day_type = c.day_type
+   AND t.block = trim(s.voiture) AND t.dep_sec = {_clock('s.hre_pre_dep')}
+  JOIN stops_day a ON a.service_date = c.service_date AND a.stop_id = s.no_arret
+),
+ev AS (
+  SELECT DISTINCT {_ymd('e.sdap_date')} AS ev_date, trim(e.voiture) AS block, e.ligne AS route, e.no_arret AS stop_id,
+         e.position, {_clock('e.hre_reel_arr')} AS arr_sec, {_clock('e.hre_reel_dep')} AS dep_sec,
+         coalesce(s.coord_x, e.coord_x_reel) AS x, coalesce(s.coord_y, e.coord_y_reel) AS y
+  FROM observed_stop_events e
+  LEFT JOIN (SELECT DISTINCT trim(assignation) AS a, no_arret, coord_x, coord_y FROM bus_stops) s
+    ON s.a = trim(e.assignation) AND s.no_arret = e.no_arret, rng
+  WHERE trim(e.sdap_date) BETWEEN strftime(rng.a, '%Y%m%d') AND strftime(rng.b + 1, '%Y%m%d')
+),
+s0 AS (
+  SELECT tap_id, CAST(NULL AS INTEGER) AS stop, CAST(NULL AS INTEGER) AS position, CAST(NULL AS BIGINT) AS x,
+         CAST(NULL AS BIGINT) AS y, CAST(NULL AS INTEGER) AS method FROM mr
+),
+{_pick('w1', "SELECT r.tap_id, t.stop_id, t.position, t.x, t.y, 6 AS method FROM mr r JOIN dst t ON t.service_date = r.service_date AND t.block = r.block AND t.dep_sec = r.dep_sec WHERE r.route = 45 AND t.position = 1", "c.stop_id")},
+{_state('s1', 's0', 'w1', False)},
+{_pick('w2', "SELECT r.tap_id, e.stop_id, e.position, e.x, e.y, 2 AS method, r.wall_sec - e.arr_sec AS lag FROM mr r JOIN ev e ON e.ev_date = r.calendar_date AND e.route = r.route AND e.block = r.block WHERE r.wall_sec BETWEEN e.arr_sec AND e.dep_sec + 15", "c.lag, c.position, c.stop_id")},
+{_state('s2', 's1', 'w2', True)},
+{_pick('w3', "SELECT r.tap_id, e.stop_id, e.position, e.x, e.y, 2 AS method, r.service_sec - e.arr_sec AS lag FROM " + _unset('s2') + " r JOIN ev e ON e.ev_date = r.service_date AND e.route = r.route AND e.block = r.block WHERE r.service_sec BETWEEN e.arr_sec AND e.dep_sec + 15", "c.lag, c.position, c.stop_id")},
+{_state('s3', 's2', 'w3', False)},
+{_pick('w4', "SELECT r.tap_id, t.stop_id, t.position, t.x, t.y, 1 AS method, abs(r.service_sec - t.stop_sec) AS gap FROM " + _EITHER.format(src=_unset('s3')) + " r JOIN dst t ON t.service_date = r.service_date AND t.block = r.cb AND t.dep_sec = r.dep_sec WHERE r.service_sec BETWEEN t.stop_sec - 40 AND t.stop_sec + t.run_sec", "c.gap, c.position, c.stop_id")},
+{_state('s4', 's3', 'w4', False)},
+{_pick('w5', "SELECT r.tap_id, t.stop_id, t.position, t.x, t.y, 1 AS method FROM " + _EITHER.format(src=_unset('s4')) + " r JOIN dst t ON t.service_date = r.service_date AND t.block = r.cb AND t.dep_sec = r.dep_sec WHERE t.position = 1 AND r.service_sec >= r.dep_sec - 900 AND r.service_sec < r.dep_sec", "c.position, c.stop_id")},
+{_state('s5', 's4', 'w5', False)},
+{_pick('w6', "SELECT r.tap_id, t.stop_id, t.position, t.x, t.y, 1 AS method, abs(r.service_sec - t.stop_sec) AS gap FROM " + _EITHER.format(src=_unset('s5')) + " r JOIN dst t ON t.service_date = r.service_date AND t.block = r.cb AND t.route = r.declared_route WHERE r.service_sec BETWEEN t.stop_sec - 20 AND t.stop_sec + t.run_sec", "c.gap, c.position, c.stop_id")},
+{_state('s6', 's5', 'w6', False)},
+voters AS (
+  SELECT r.card_id, r.route, r.direction, r.service_date AS h_date, r.service_sec AS h_sec, b.stop AS stop_id
+  FROM mr r JOIN s6 b USING (tap_id) WHERE b.method = 2
+),
+elig AS (SELECT * FROM {_low('s6')} q WHERE q.route IS NOT NULL AND q.direction IS NOT NULL),
+votes AS (
+  SELECT e.tap_id, v.stop_id, count(*) AS votes
+  FROM elig e JOIN voters v ON v.card_id = e.card_id AND v.route = e.route AND v.direction = e.direction
+  WHERE v.h_date BETWEEN e.service_date - 21 AND e.service_date - 1 AND abs(v.h_sec - e.service_sec) <= 600
+  GROUP BY e.tap_id, v.stop_id
+),
+on_trip AS (
+  SELECT tap_id, stop_id, min(position) AS position FROM (
+    SELECT r.tap_id, t.stop_id, t.position FROM {_EITHER.format(src="(SELECT * FROM elig WHERE dep_sec IS NOT NULL)")} r
+    JOIN dst t ON t.service_date = r.service_date AND t.block = r.cb AND t.dep_sec = r.dep_sec
+  ) z GROUP BY tap_id, stop_id
+),
+w7 AS (
+  SELECT tap_id, stop_id, position, x, y, 3 AS method FROM (
+    SELECT v.tap_id, v.stop_id, o.position, t.x, t.y,
+           ROW_NUMBER() OVER (PARTITION BY v.tap_id ORDER BY v.votes DESC, v.stop_id, o.position, t.x NULLS FIRST,
+                                                      t.y NULLS FIRST) AS rn
+    FROM votes v JOIN on_trip o USING (tap_id, stop_id)
+    JOIN elig e USING (tap_id)
+    JOIN (SELECT DISTINCT service_date, stop_id, x, y FROM stops_day) t
+      ON t.service_date = e.service_date AND t.stop_id = v.stop_id
+  ) z WHERE rn = 1
+),
+{_state('s7', 's6', 'w7', True)},
+donors8 AS (
+  SELECT service_date, device, chain_no, route, stop, position, x, y FROM (
+    SELECT r.service_date, r.device, r.chain_no, r.route, b.*,
+           ROW_NUMBER() OVER (PARTITION BY r.service_date, r.device, r.chain_no, r.route
+                              ORDER BY r.service_sec, r.tap_id) AS rn
+    FROM mr r JOIN s7 b USING (tap_id)
+    WHERE b.method = 2 AND r.chain_no IS NOT NULL AND r.device IS NOT NULL AND r.route IS NOT NULL
+  ) z WHERE rn = 1
+),
+w8 AS (
+  SELECT q.tap_id, d.stop AS stop_id, d.position, d.x, d.y, 4 AS method
+  FROM {_low('s7')} q JOIN donors8 d ON d.service_date = q.service_date AND d.device = q.device
+   AND d.chain_no = q.chain_no AND d.route = q.route
+),
+{_state('s8', 's7', 'w8', True)},
+donors9 AS (
+  SELECT service_date, device, chain_no, route, stop, position, x, y, method FROM (
+    SELECT r.service_date, r.device, r.chain_no, r.route, b.*,
+           ROW_NUMBER() OVER (PARTITION BY r.service_date, r.device, r.chain_no, r.route
+                              ORDER BY r.service_sec, r.tap_id) AS rn
+    FROM mr r JOIN s8 b USING (tap_id)
+    WHERE b.method = 1 AND r.chain_no IS NOT NULL AND r.device IS NOT NULL AND r.route IS NOT NULL
+  ) z WHERE rn = 1
+),
+w9 AS (
+  SELECT q.tap_id, d.stop AS stop_id, d.position, d.x, d.y, d.method
+  FROM {_unset('s8')} q JOIN donors9 d ON d.service_date = q.service_date AND d.device = q.device
+   AND d.chain_no = q.chain_no AND d.route = q.route
+),
+{_state('s9', 's8', 'w9', False)}
+SELECT tap_id, stop AS board_stop, position AS board_position, x AS board_x, y AS board_y, method AS board_method
+FROM s9
+"""
+
 ORACLE_SQL = {
     "service_day_clock": SERVICE_DAY_CLOCK_SQL,
     "clean_card_taps": CLEAN_CARD_TAPS_SQL,
@@ -586,4 +745,5 @@ ORACLE_SQL = {
     "bus_rides": BUS_RIDES_SQL,
     "time_period_bands": TIME_PERIOD_BANDS_SQL,
     "metro_taps": METRO_TAPS_SQL,
+    "infer_boardings": INFER_BOARDINGS_SQL,
 }
