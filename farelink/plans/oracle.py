@@ -597,8 +597,8 @@ def _low(state: str) -> str:
 
 _EITHER = "(SELECT DISTINCT q.*, cb FROM {src} q, unnest([q.block, q.declared_block]) u(cb) WHERE cb IS NOT NULL)"
 
-INFER_BOARDINGS_SQL = f"""
-WITH {NETWORK_CTES},
+BOARDING_CTES = f"""
+{NETWORK_CTES},
 {MATCH_CTES},
 matched AS ({MATCH_SELECT}),
 mr AS (
@@ -615,10 +615,10 @@ stops_day AS (
 dst AS (
   SELECT DISTINCT c.service_date, t.route, trim(s.voiture) AS block, {_clock('s.hre_pre_dep')} AS dep_sec,
          s.no_arret AS stop_id, s.position, {_clock('s.hre_pre_arret')} AS stop_sec, s.tmps_par_pre AS run_sec,
-         a.x, a.y
+         trim(s.info_acces) AS stop_role, t.direction, a.x, a.y
   FROM scheduled_stop_times s
   JOIN cal c ON trim(s.assignation) = c.schedule_id AND trim(s.type_service) = c.day_type
-  JOIN (SELECT DISTINCT service_date, schedule_id, day_type, block, dep_sec, route FROM trips) t
+  JOIN (SELECT DISTINCT service_date, schedule_id, day_type, block, dep_sec, route, direction FROM trips) t
     ON t.service_date = c.service_date AND t.schedule_id = c.schedule_id AND t.day_type = c.day_type
    AND t.block = trim(s.voiture) AND t.dep_sec = {_clock('s.hre_pre_dep')}
   JOIN stops_day a ON a.service_date = c.service_date AND a.stop_id = s.no_arret
@@ -707,10 +707,205 @@ w9 AS (
    AND d.chain_no = q.chain_no AND d.route = q.route
 ),
 {_state('s9', 's8', 'w9', False)}
+"""
+
+INFER_BOARDINGS_SQL = f"""
+WITH {BOARDING_CTES}
 SELECT tap_id, stop AS board_stop, position AS board_position, x AS board_x, y AS board_y, method AS board_method
 FROM s9
 """
 
+
+
+def _choose(name: str, cands: str) -> str:
+    """One alighting stop per ride among candidate stops of either direction (nearest, or first reached
+    when the two directions' nearest stops are within 100 m of each other)."""
+    return f"""
+{name}_dir AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT c.*, ROW_NUMBER() OVER (PARTITION BY c.tap_id, c.direction
+                                   ORDER BY c.d2, c.loop_position, c.stop_id, c.x, c.y) AS rn
+    FROM ({cands}) c
+  ) z WHERE rn = 1
+),
+{name}_two AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY tap_id ORDER BY d2, loop_position, stop_id, x, y) AS k
+  FROM {name}_dir
+),
+{name} AS (
+  SELECT a.tap_id, a.kind,
+         CASE WHEN b.tap_id IS NOT NULL AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 10000
+                   AND b.loop_position < a.loop_position THEN b.stop_id ELSE a.stop_id END AS stop_id
+  FROM {name}_two a LEFT JOIN {name}_two b ON b.tap_id = a.tap_id AND b.k = 2
+  WHERE a.k = 1
+)"""
+
+
+def _apply_alight(name: str, prev: str, winners: str, method: str) -> str:
+    return f"""
+{name} AS (
+  SELECT p.tap_id,
+         CASE WHEN w.tap_id IS NOT NULL AND p.am IS NULL THEN w.stop_id ELSE p.astop END AS astop,
+         CASE WHEN w.tap_id IS NOT NULL AND p.am IS NULL THEN {method} ELSE p.am END AS am
+  FROM {prev} p LEFT JOIN {winners} w USING (tap_id)
+)"""
+
+
+def _rejects(name: str, prev: str) -> str:
+    return f"""
+{name} AS (
+  SELECT p.tap_id,
+         CASE WHEN p.astop = b.board_stop THEN NULL
+              WHEN (sx.x - b.board_x) * (sx.x - b.board_x) + (sx.y - b.board_y) * (sx.y - b.board_y) < 90000 THEN NULL
+              ELSE p.astop END AS astop,
+         CASE WHEN p.astop = b.board_stop THEN 0
+              WHEN (sx.x - b.board_x) * (sx.x - b.board_x) + (sx.y - b.board_y) * (sx.y - b.board_y) < 90000 THEN 0
+              ELSE p.am END AS am
+  FROM {prev} p JOIN br b USING (tap_id)
+  LEFT JOIN (SELECT service_date, stop_id, arg_min(x, (x, y)) AS x, arg_min(y, (x, y)) AS y FROM stops_day
+             GROUP BY ALL) sx
+    ON sx.service_date = b.service_date AND sx.stop_id = p.astop
+)"""
+
+
+INFER_ALIGHTINGS_SQL = f"""
+WITH {BOARDING_CTES},
+seqd AS (SELECT q.tap_id, q.tap_seq, d.network, d.device FROM ({TAP_SEQUENCE_SQL}) q JOIN ({DEDUPE_TAPS_SQL}) d USING (tap_id)),
+br AS (
+  SELECT r.tap_id, r.card_id, r.service_date, r.service_sec, q.tap_seq, r.route, r.declared_route, r.block, r.dep_sec,
+         r.direction, b.stop AS board_stop, b.position AS board_position, b.x AS board_x, b.y AS board_y
+  FROM mr r JOIN s9 b USING (tap_id) JOIN seqd q USING (tap_id)
+),
+metro AS (
+  SELECT r.card_id, r.service_date, q.tap_seq, r.service_sec, m.coord_x AS tx, m.coord_y AS ty
+  FROM seqd q JOIN ({DEDUPE_TAPS_SQL}) r USING (tap_id) JOIN metro_stations m ON m.no_station = q.device, rng
+  WHERE q.network <> 33 AND q.tap_seq > 1 AND r.service_date BETWEEN rng.a AND rng.b
+),
+ds AS (
+  SELECT service_date, block, dep_sec, stop_id, position AS loop_position, direction, stop_sec, x, y,
+         dep_sec AS src_dep, position AS src_pos FROM dst
+  UNION
+  SELECT l.service_date, l.block, l.dep_sec, n.stop_id, n.position + l.first_last_pos, n.direction, n.stop_sec, n.x, n.y,
+         n.dep_sec, n.position
+  FROM (
+    SELECT t.service_date, t.block, t.dep_sec, n2.dep_sec AS next_dep_sec, t.last_pos AS first_last_pos
+    FROM trips t JOIN trips n2 ON n2.service_date = t.service_date AND n2.schedule_id = t.schedule_id
+     AND n2.day_type = t.day_type AND n2.block = t.block AND n2.trip_seq = t.trip_seq + 1 AND n2.route = t.route
+     AND n2.loop_no = t.loop_no
+  ) l
+  JOIN dst n ON n.service_date = l.service_date AND n.block = l.block AND n.dep_sec = l.next_dep_sec
+),
+dwell AS (
+  SELECT {_ymd('sdap_date')} AS service_date, trim(voiture) AS block, {_clock('hre_pre_dep')} AS dep_key, position,
+         min({_clock('hre_reel_dep')}) AS obs_dep
+  FROM observed_stop_events WHERE duree > 0 GROUP BY ALL
+),
+ev_keys AS (
+  SELECT {_ymd('e.sdap_date')} AS ev_date, trim(e.voiture) AS block, {_clock('e.hre_pre_dep')} AS dep_key
+  FROM observed_stop_events e, rng
+  WHERE trim(e.sdap_date) BETWEEN strftime(rng.a, '%Y%m%d') AND strftime(rng.b + 1, '%Y%m%d')
+),
+seen AS (SELECT DISTINCT ev_date AS service_date, block, dep_key FROM ev_keys),
+loop_seen AS (
+  SELECT DISTINCT d.service_date, d.block, d.dep_sec FROM (SELECT DISTINCT service_date, block, dep_sec, src_dep FROM ds) d
+  JOIN seen s ON s.service_date = d.service_date AND s.block = d.block AND s.dep_key = d.src_dep
+),
+sv AS (
+  SELECT d.*, w.obs_dep,
+         CASE WHEN w.obs_dep IS NOT NULL THEN 'served' WHEN l.dep_sec IS NOT NULL THEN 'not_served' ELSE 'unknown' END
+           AS served
+  FROM ds d
+  LEFT JOIN dwell w ON w.service_date = d.service_date AND w.block = d.block AND w.dep_key = d.src_dep
+   AND w.position = d.src_pos
+  LEFT JOIN loop_seen l ON l.service_date = d.service_date AND l.block = d.block AND l.dep_sec = d.dep_sec
+),
+a0 AS (SELECT tap_id, CAST(NULL AS INTEGER) AS astop, CAST(NULL AS INTEGER) AS am FROM br),
+w_shuttle AS (
+  SELECT tap_id, stop_id FROM (
+    SELECT r.tap_id, t.stop_id, ROW_NUMBER() OVER (PARTITION BY r.tap_id ORDER BY t.position, t.stop_id) AS rn
+    FROM br r JOIN dst t ON t.service_date = r.service_date AND t.block = r.block AND t.dep_sec = r.dep_sec
+    WHERE r.route = 45 AND t.stop_role = 'der'
+  ) z WHERE rn = 1
+),
+{_apply_alight('a1', 'a0', 'w_shuttle', '6')},
+nxt AS (
+  SELECT card_id, service_date, tap_seq, service_sec, 'metro' AS kind, tx, ty FROM metro
+  UNION ALL
+  SELECT card_id, service_date, tap_seq, service_sec, 'bus', board_x, board_y FROM br WHERE board_stop IS NOT NULL
+),
+pairs AS (
+  SELECT r.tap_id, n.kind, n.service_sec AS t2, n.tx, n.ty
+  FROM br r JOIN nxt n ON n.card_id = r.card_id AND n.service_date = r.service_date AND n.tap_seq = r.tap_seq + 1
+  WHERE r.board_stop IS NOT NULL
+),
+next_c AS (
+  SELECT r.tap_id, p.kind, v.stop_id, v.loop_position, v.direction, v.x, v.y,
+         (v.x - p.tx) * (v.x - p.tx) + (v.y - p.ty) * (v.y - p.ty) AS d2
+  FROM br r JOIN a1 USING (tap_id) JOIN pairs p USING (tap_id)
+  JOIN sv v ON v.service_date = r.service_date AND v.block = r.block AND v.dep_sec = r.dep_sec
+  WHERE a1.am IS NULL AND r.board_stop IS NOT NULL AND v.loop_position > r.board_position
+    AND (v.x - p.tx) * (v.x - p.tx) + (v.y - p.ty) * (v.y - p.ty) < 250000
+    AND CASE WHEN v.served = 'served' THEN
+               CASE WHEN p.kind = 'metro' THEN p.t2 > v.obs_dep - 600 ELSE p.t2 > v.obs_dep END
+             WHEN v.served = 'unknown' THEN
+               CASE WHEN p.kind = 'metro' THEN p.t2 > v.stop_sec - 600 ELSE p.t2 > v.stop_sec - 500 END
+             ELSE false END
+),
+{_choose('w_next', 'SELECT * FROM next_c')},
+{_apply_alight('a2', 'a1', 'w_next', "CASE WHEN w.kind = 'metro' THEN 1 ELSE 2 END")},
+lastr AS (
+  SELECT card_id, service_date, tap_id, board_stop FROM (
+    SELECT r.*, ROW_NUMBER() OVER (PARTITION BY r.card_id, r.service_date ORDER BY r.tap_seq DESC, r.tap_id DESC) AS rn
+    FROM br r JOIN a2 USING (tap_id) WHERE r.tap_seq > 1 AND a2.astop IS NULL
+  ) z WHERE rn = 1 AND board_stop IS NOT NULL
+),
+home AS (
+  SELECT l.tap_id, f.board_x AS tx, f.board_y AS ty
+  FROM lastr l JOIN br f ON f.card_id = l.card_id AND f.service_date = l.service_date AND f.tap_seq = 1
+  WHERE f.board_stop IS NOT NULL
+),
+home_c AS (
+  SELECT r.tap_id, 'home' AS kind, v.stop_id, v.loop_position, v.direction, v.x, v.y,
+         (v.x - h.tx) * (v.x - h.tx) + (v.y - h.ty) * (v.y - h.ty) AS d2
+  FROM br r JOIN a2 USING (tap_id) JOIN home h USING (tap_id)
+  JOIN sv v ON v.service_date = r.service_date AND v.block = r.block AND v.dep_sec = r.dep_sec
+  WHERE a2.am IS NULL AND r.board_stop IS NOT NULL AND v.loop_position > r.board_position
+    AND (v.x - h.tx) * (v.x - h.tx) + (v.y - h.ty) * (v.y - h.ty) < 250000
+),
+{_choose('w_home', 'SELECT * FROM home_c')},
+{_apply_alight('a3', 'a2', 'w_home', '3')},
+{_rejects('a4', 'a3')},
+hv AS (
+  SELECT r.card_id, r.board_stop, r.direction, r.service_date AS h_date, r.service_sec AS h_sec, r.route AS h_route,
+         r.declared_route AS h_declared, a4.astop AS stop_id
+  FROM br r JOIN a4 USING (tap_id)
+  WHERE a4.am IS NOT NULL AND a4.am NOT IN (0, 5) AND a4.astop IS NOT NULL
+),
+hvotes AS (
+  SELECT r.tap_id, v.stop_id, count(*) AS votes
+  FROM br r JOIN a4 USING (tap_id)
+  JOIN hv v ON v.card_id = r.card_id AND v.board_stop = r.board_stop AND v.direction = r.direction
+  WHERE a4.am IS NULL AND r.board_stop IS NOT NULL
+    AND v.h_date BETWEEN r.service_date - 21 AND r.service_date - 1 AND abs(v.h_sec - r.service_sec) <= 600
+    AND coalesce(v.h_route = r.route OR v.h_route = r.declared_route OR v.h_declared = r.route, false)
+  GROUP BY r.tap_id, v.stop_id
+),
+hdown AS (
+  SELECT DISTINCT r.tap_id, v.stop_id FROM br r
+  JOIN sv v ON v.service_date = r.service_date AND v.block = r.block AND v.dep_sec = r.dep_sec
+  WHERE v.loop_position > r.board_position
+),
+w_habit AS (
+  SELECT tap_id, stop_id FROM (
+    SELECT h.*, ROW_NUMBER() OVER (PARTITION BY h.tap_id ORDER BY h.votes DESC, h.stop_id) AS rn
+    FROM hvotes h JOIN hdown USING (tap_id, stop_id)
+  ) z WHERE rn = 1
+),
+{_apply_alight('a5', 'a4', 'w_habit', '5')},
+{_rejects('a6', 'a5')}
+SELECT tap_id, astop AS alight_stop, am AS alight_method FROM a6
+"""
+
 ORACLE_SQL = {
     "service_day_clock": SERVICE_DAY_CLOCK_SQL,
     "clean_card_taps": CLEAN_CARD_TAPS_SQL,
@@ -746,4 +941,5 @@ ORACLE_SQL = {
     "time_period_bands": TIME_PERIOD_BANDS_SQL,
     "metro_taps": METRO_TAPS_SQL,
     "infer_boardings": INFER_BOARDINGS_SQL,
+    "infer_alightings": INFER_ALIGHTINGS_SQL,
 }
