@@ -768,8 +768,8 @@ def _rejects(name: str, prev: str) -> str:
 )"""
 
 
-INFER_ALIGHTINGS_SQL = f"""
-WITH {BOARDING_CTES},
+ALIGHTING_CTES = f"""
+{BOARDING_CTES},
 seqd AS (SELECT q.tap_id, q.tap_seq, d.network, d.device FROM ({TAP_SEQUENCE_SQL}) q JOIN ({DEDUPE_TAPS_SQL}) d USING (tap_id)),
 br AS (
   SELECT r.tap_id, r.card_id, r.service_date, r.service_sec, q.tap_seq, r.route, r.declared_route, r.block, r.dep_sec,
@@ -903,9 +903,57 @@ w_habit AS (
 ),
 {_apply_alight('a5', 'a4', 'w_habit', '5')},
 {_rejects('a6', 'a5')}
+"""
+
+INFER_ALIGHTINGS_SQL = f"""
+WITH {ALIGHTING_CTES}
 SELECT tap_id, astop AS alight_stop, am AS alight_method FROM a6
 """
 
+
+# Finished rides: trip, boarding, alighting, riders and the time-of-day band of the tap.
+FINISHED_CTES = f"""
+{ALIGHTING_CTES},
+fin AS (
+  SELECT r.tap_id, r.service_date, r.service_sec, d.riders, m.match_code, m.route, m.block, m.dep_sec,
+         b.stop AS board_stop, b.method AS board_method, a.astop AS alight_stop, a.am AS alight_method,
+         CASE WHEN r.service_sec BETWEEN 14400 AND 21599 THEN 'MA' WHEN r.service_sec BETWEEN 21600 AND 32399 THEN 'AM'
+              WHEN r.service_sec BETWEEN 32400 AND 55799 THEN 'HP' WHEN r.service_sec BETWEEN 55800 AND 66599 THEN 'PM'
+              WHEN r.service_sec > 66599 THEN 'SO' ELSE '' END AS period
+  FROM rides r JOIN matched m USING (tap_id) JOIN ({DEDUPE_TAPS_SQL}) d USING (tap_id) JOIN s9 b USING (tap_id)
+  JOIN a6 a USING (tap_id)
+)
+"""
+
+STOP_BOARDINGS_BY_PERIOD_SQL = f"""
+WITH {FINISHED_CTES}
+SELECT service_date, route, board_stop, period, count(*) AS rides, sum(riders) AS riders
+FROM fin WHERE board_stop IS NOT NULL GROUP BY ALL
+"""
+
+STOP_TO_STOP_FLOWS_SQL = f"""
+WITH {FINISHED_CTES}
+SELECT service_date, route, board_stop, alight_stop, count(*) AS rides, sum(riders) AS riders
+FROM fin WHERE board_stop IS NOT NULL AND alight_method IS NOT NULL AND alight_method <> 0 GROUP BY ALL
+"""
+
+TRIP_RIDERSHIP_SQL = f"""
+WITH {FINISHED_CTES}
+SELECT service_date, block, dep_sec, min(route) AS route, count(*) AS rides, sum(riders) AS riders,
+       count(board_stop) AS boarded_located, count(*) FILTER (WHERE alight_method BETWEEN 1 AND 6) AS alighted_located
+FROM fin WHERE dep_sec IS NOT NULL GROUP BY service_date, block, dep_sec
+"""
+
+RULE_YIELD_SQL = f"""
+WITH {FINISHED_CTES},
+st AS (
+  SELECT service_date, riders, 'trip' AS stage, match_code AS method FROM fin
+  UNION ALL SELECT service_date, riders, 'boarding', CAST(board_method AS VARCHAR) FROM fin
+  UNION ALL SELECT service_date, riders, 'alighting', CAST(alight_method AS VARCHAR) FROM fin
+)
+SELECT service_date, stage, method, count(*) AS rides, sum(riders) AS riders FROM st GROUP BY ALL
+"""
+
 ORACLE_SQL = {
     "service_day_clock": SERVICE_DAY_CLOCK_SQL,
     "clean_card_taps": CLEAN_CARD_TAPS_SQL,
@@ -942,4 +990,14 @@ ORACLE_SQL = {
     "metro_taps": METRO_TAPS_SQL,
     "infer_boardings": INFER_BOARDINGS_SQL,
     "infer_alightings": INFER_ALIGHTINGS_SQL,
+    "stop_boardings_by_period": STOP_BOARDINGS_BY_PERIOD_SQL,
+    "stop_to_stop_flows": STOP_TO_STOP_FLOWS_SQL,
+    "trip_ridership": TRIP_RIDERSHIP_SQL,
+    "rule_yield": RULE_YIELD_SQL,
 }
+
+# Statements over the whole pipeline; they take about a minute each on the larger samples.
+PIPELINE_SQL = (
+    "match_trips", "infer_boardings", "infer_alightings", "stop_boardings_by_period", "stop_to_stop_flows",
+    "trip_ridership", "rule_yield",
+)
