@@ -613,7 +613,8 @@ stops_day AS (
   FROM cal c JOIN bus_stops s ON trim(s.assignation) = c.schedule_id
 ),
 dst AS (
-  SELECT DISTINCT c.service_date, t.route, trim(s.voiture) AS block, {_clock('s.hre_pre_dep')} AS dep_sec,
+  SELECT DISTINCT c.service_date, c.schedule_id, c.day_type AS service_type, t.route, trim(s.voiture) AS block,
+         {_clock('s.hre_pre_dep')} AS dep_sec,
          s.no_arret AS stop_id, s.position, {_clock('s.hre_pre_arret')} AS stop_sec, s.tmps_par_pre AS run_sec,
          trim(s.info_acces) AS stop_role, t.direction, a.x, a.y
   FROM scheduled_stop_times s
@@ -666,8 +667,8 @@ on_trip AS (
   ) z GROUP BY tap_id, stop_id
 ),
 w7 AS (
-  SELECT tap_id, stop_id, position, x, y, 3 AS method FROM (
-    SELECT v.tap_id, v.stop_id, o.position, t.x, t.y,
+  SELECT tap_id, stop_id, position, x, y, 3 AS method, votes FROM (
+    SELECT v.tap_id, v.stop_id, o.position, t.x, t.y, v.votes,
            ROW_NUMBER() OVER (PARTITION BY v.tap_id ORDER BY v.votes DESC, v.stop_id, o.position, t.x NULLS FIRST,
                                                       t.y NULLS FIRST) AS rn
     FROM votes v JOIN on_trip o USING (tap_id, stop_id)
@@ -735,7 +736,9 @@ def _choose(name: str, cands: str) -> str:
 {name} AS (
   SELECT a.tap_id, a.kind,
          CASE WHEN b.tap_id IS NOT NULL AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 10000
-                   AND b.loop_position < a.loop_position THEN b.stop_id ELSE a.stop_id END AS stop_id
+                   AND b.loop_position < a.loop_position THEN b.stop_id ELSE a.stop_id END AS stop_id,
+         CASE WHEN b.tap_id IS NOT NULL AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 10000
+                   AND b.loop_position < a.loop_position THEN b.loop_position ELSE a.loop_position END AS loop_position
   FROM {name}_two a LEFT JOIN {name}_two b ON b.tap_id = a.tap_id AND b.k = 2
   WHERE a.k = 1
 )"""
@@ -777,16 +780,16 @@ br AS (
   FROM mr r JOIN s9 b USING (tap_id) JOIN seqd q USING (tap_id)
 ),
 metro AS (
-  SELECT r.card_id, r.service_date, q.tap_seq, r.service_sec, m.coord_x AS tx, m.coord_y AS ty
+  SELECT r.tap_id, r.card_id, r.service_date, q.tap_seq, r.service_sec, m.coord_x AS tx, m.coord_y AS ty
   FROM seqd q JOIN ({DEDUPE_TAPS_SQL}) r USING (tap_id) JOIN metro_stations m ON m.no_station = q.device, rng
   WHERE q.network <> 33 AND q.tap_seq > 1 AND r.service_date BETWEEN rng.a AND rng.b
 ),
 ds AS (
   SELECT service_date, block, dep_sec, stop_id, position AS loop_position, direction, stop_sec, x, y,
-         dep_sec AS src_dep, position AS src_pos FROM dst
+         true AS own_trip, dep_sec AS src_dep, position AS src_pos FROM dst
   UNION
   SELECT l.service_date, l.block, l.dep_sec, n.stop_id, n.position + l.first_last_pos, n.direction, n.stop_sec, n.x, n.y,
-         n.dep_sec, n.position
+         false, n.dep_sec, n.position
   FROM (
     SELECT t.service_date, t.block, t.dep_sec, n2.dep_sec AS next_dep_sec, t.last_pos AS first_last_pos
     FROM trips t JOIN trips n2 ON n2.service_date = t.service_date AND n2.schedule_id = t.schedule_id
@@ -829,12 +832,13 @@ w_shuttle AS (
 ),
 {_apply_alight('a1', 'a0', 'w_shuttle', '6')},
 nxt AS (
-  SELECT card_id, service_date, tap_seq, service_sec, 'metro' AS kind, tx, ty FROM metro
+  SELECT tap_id AS next_tap_id, card_id, service_date, tap_seq, service_sec, 'metro' AS kind, tx, ty FROM metro
   UNION ALL
-  SELECT card_id, service_date, tap_seq, service_sec, 'bus', board_x, board_y FROM br WHERE board_stop IS NOT NULL
+  SELECT tap_id, card_id, service_date, tap_seq, service_sec, 'bus', board_x, board_y FROM br
+  WHERE board_stop IS NOT NULL
 ),
 pairs AS (
-  SELECT r.tap_id, n.kind, n.service_sec AS t2, n.tx, n.ty
+  SELECT r.tap_id, n.next_tap_id, n.kind, n.service_sec AS t2, n.tx, n.ty
   FROM br r JOIN nxt n ON n.card_id = r.card_id AND n.service_date = r.service_date AND n.tap_seq = r.tap_seq + 1
   WHERE r.board_stop IS NOT NULL
 ),
@@ -954,6 +958,86 @@ st AS (
 SELECT service_date, stage, method, count(*) AS rides, sum(riders) AS riders FROM st GROUP BY ALL
 """
 
+
+def _board_rule(winners: str, extra: str = "") -> str:
+    return f"""
+WITH {BOARDING_CTES}
+SELECT tap_id, stop_id AS board_stop, position AS board_position, x AS board_x, y AS board_y,
+       method AS board_method{extra}
+FROM {winners}
+"""
+
+
+def _alight_rule(select: str) -> str:
+    return f"""
+WITH {ALIGHTING_CTES}
+{select}
+"""
+
+
+BOARD_RULE_SQL = {
+    "board_shuttle": _board_rule("w1"),
+    "board_observed_clock": _board_rule("w2"),
+    "board_observed_service": _board_rule("w3"),
+    "board_nearest_scheduled": _board_rule("w4"),
+    "board_before_departure": _board_rule("w5"),
+    "board_block_schedule": _board_rule("w6"),
+    "board_from_history": _board_rule("w7", ", votes"),
+    "board_chain_observed": _board_rule("w8"),
+    "board_chain_scheduled": _board_rule("w9"),
+}
+
+_SAME = "p.astop = b.board_stop"
+_SHORT = "(sx.x - b.board_x) * (sx.x - b.board_x) + (sx.y - b.board_y) * (sx.y - b.board_y) < 90000"
+_STOP_XY = """LEFT JOIN (SELECT service_date, stop_id, arg_min(x, (x, y)) AS x, arg_min(y, (x, y)) AS y FROM stops_day
+           GROUP BY ALL) sx ON sx.service_date = b.service_date AND sx.stop_id = p.astop"""
+
+ALIGHT_RULE_SQL = {
+    "alight_shuttle": _alight_rule("SELECT tap_id, stop_id AS alight_stop, 6 AS alight_method FROM w_shuttle"),
+    "alight_before_metro": _alight_rule(
+        "SELECT tap_id, stop_id AS alight_stop, 1 AS alight_method FROM w_next WHERE kind = 'metro'"
+    ),
+    "alight_before_bus": _alight_rule(
+        "SELECT tap_id, stop_id AS alight_stop, 2 AS alight_method FROM w_next WHERE kind = 'bus'"
+    ),
+    "alight_return_home": _alight_rule("SELECT tap_id, stop_id AS alight_stop, 3 AS alight_method FROM w_home"),
+    "alight_from_history": _alight_rule(
+        "SELECT h.tap_id, h.stop_id AS alight_stop, 5 AS alight_method, v.votes FROM w_habit h "
+        "JOIN hvotes v USING (tap_id, stop_id)"
+    ),
+    "choose_alighting": _alight_rule("SELECT tap_id, stop_id AS alight_stop, loop_position FROM w_next"),
+    "next_tap_pairs": _alight_rule(
+        "SELECT tap_id, next_tap_id, kind AS next_kind, t2 AS next_sec, tx AS target_x, ty AS target_y FROM pairs"
+    ),
+    "reject_same_stop": _alight_rule(
+        f"SELECT p.tap_id, CASE WHEN {_SAME} THEN NULL ELSE p.astop END AS alight_stop, "
+        f"CASE WHEN {_SAME} THEN 0 ELSE p.am END AS alight_method FROM a3 p JOIN br b USING (tap_id)"
+    ),
+    "reject_short_ride": _alight_rule(
+        f"SELECT p.tap_id, CASE WHEN {_SHORT} THEN NULL ELSE p.astop END AS alight_stop, "
+        f"CASE WHEN {_SHORT} THEN 0 ELSE p.am END AS alight_method FROM a3 p JOIN br b USING (tap_id) {_STOP_XY}"
+    ),
+    "last_first_pairs": _alight_rule(
+        """SELECT l.tap_id, f.tap_id AS first_tap_id, f.board_stop AS target_stop, f.board_x AS target_x,
+       f.board_y AS target_y
+FROM (
+  SELECT card_id, service_date, tap_id, board_stop FROM (
+    SELECT r.*, ROW_NUMBER() OVER (PARTITION BY r.card_id, r.service_date ORDER BY r.tap_seq DESC, r.tap_id DESC) AS rn
+    FROM br r WHERE r.tap_seq > 1
+  ) z WHERE rn = 1 AND board_stop IS NOT NULL
+) l JOIN br f ON f.card_id = l.card_id AND f.service_date = l.service_date AND f.tap_seq = 1
+WHERE f.board_stop IS NOT NULL"""
+    ),
+    "downstream_stops": _alight_rule(
+        "SELECT service_date, block, dep_sec, stop_id, loop_position, direction, stop_sec, x, y, own_trip FROM ds"
+    ),
+    "served_stops": _alight_rule("SELECT service_date, block, dep_sec, loop_position, obs_dep, served FROM sv"),
+    "dated_stop_times": _alight_rule(
+        "SELECT service_date, schedule_id, service_type, route, block, dep_sec, stop_id, position, stop_sec, run_sec, "
+        "stop_role, direction, x, y FROM dst"
+    ),
+}
+
 ORACLE_SQL = {
     "service_day_clock": SERVICE_DAY_CLOCK_SQL,
     "clean_card_taps": CLEAN_CARD_TAPS_SQL,
@@ -994,10 +1078,12 @@ ORACLE_SQL = {
     "stop_to_stop_flows": STOP_TO_STOP_FLOWS_SQL,
     "trip_ridership": TRIP_RIDERSHIP_SQL,
     "rule_yield": RULE_YIELD_SQL,
+    **BOARD_RULE_SQL,
+    **ALIGHT_RULE_SQL,
 }
 
 # Statements over the whole pipeline; they take about a minute each on the larger samples.
 PIPELINE_SQL = (
     "match_trips", "infer_boardings", "infer_alightings", "stop_boardings_by_period", "stop_to_stop_flows",
-    "trip_ridership", "rule_yield",
+    "trip_ridership", "rule_yield", *BOARD_RULE_SQL, *ALIGHT_RULE_SQL,
 )

@@ -26,6 +26,23 @@ def _folders(root: str, name: str) -> list[str]:
     return out
 
 
+@pytest.fixture(scope="module", autouse=True)
+def one_run_per_folder():
+    """Jobs over the same folder share one pipeline run, so the suite builds each stage once."""
+    built = {}
+    original = jobs._run
+
+    def shared(spark, root, **kw):
+        key = (root, tuple(sorted(kw.items())))
+        if key not in built:
+            built[key] = original(spark, root, **kw)
+        return built[key]
+
+    jobs._run = shared
+    yield
+    jobs._run = original
+
+
 @pytest.fixture(scope="module")
 def views():
     cache = {}
