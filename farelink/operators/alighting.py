@@ -68,18 +68,35 @@ def choose_alighting(cands: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
     return per_ride.select("tap_id", winner["stop_id"].alias("alight_stop"), winner["loop_position"].alias("loop_position"))
 
 
-def _downstream_of(rides: DataFrame, downstream: DataFrame) -> DataFrame:
-    """Ride x downstream stop of its trip strictly after its boarding rank."""
+def _downstream_of(rides: DataFrame, downstream: DataFrame, radius: int) -> DataFrame:
+    """Ride x downstream stop of its trip strictly after its boarding rank and within ``radius`` metres
+    of the ride's target (tx, ty), with the squared distance ``d2``.
+
+    The join key carries a grid cell as wide as the radius: a stop within the radius of the target
+    lies in the target's cell or one of its eight neighbours, so each ride meets only the stops of its
+    trip near the target instead of every stop downstream.
+    """
+    cell = F.lit(radius)
     r = rides.select("tap_id", "service_date", "block", "dep_sec", "board_position", "tx", "ty", *(
         [c for c in ("next_sec", "next_kind") if c in rides.columns]
     ))
+    near = F.sequence(F.lit(-1), F.lit(1))
+    r = (
+        r.withColumn("cx", F.explode(F.transform(near, lambda d: F.floor(F.col("tx") / cell) + d)))
+        .withColumn("cy", F.explode(F.transform(near, lambda d: F.floor(F.col("ty") / cell) + d)))
+    )
     ds = downstream.select(
         "service_date", "block", "dep_sec", "stop_id", "loop_position", "direction", "stop_sec", "x", "y",
         *[c for c in ("obs_dep", "served") if c in downstream.columns],
+        F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy"),
+    )
+    d2 = _d2("x", "y", "tx", "ty")
+    return (
+        r.join(ds, ["service_date", "block", "dep_sec", "cx", "cy"], "inner")
+        .where((F.col("loop_position") > F.col("board_position")) & (d2 < radius * radius))
+        .withColumn("d2", d2)
+        .drop("cx", "cy")
     )
-    return r.join(ds, ["service_date", "block", "dep_sec"], "inner").where(
-        F.col("loop_position") > F.col("board_position")
-    ).withColumn("d2", _d2("x", "y", "tx", "ty"))
 
 
 def next_tap_pairs(rides: DataFrame, taps: DataFrame, metro: DataFrame) -> DataFrame:
@@ -115,7 +132,7 @@ def alight_next_tap(
     r = rides.where(F.col("alight_method").isNull() & F.col("board_stop").isNotNull()).select(
         "tap_id", "service_date", "block", "dep_sec", "board_position"
     ).join(p.select("tap_id", "next_kind", "next_sec", F.col("target_x").alias("tx"), F.col("target_y").alias("ty")), "tap_id")
-    c = _downstream_of(r, served).where(F.col("d2") < cfg.alight_radius * cfg.alight_radius)
+    c = _downstream_of(r, served, cfg.alight_radius)
     metro = F.col("next_kind") == "metro"
     t2 = F.col("next_sec")
     ok_served = F.when(metro, t2 > F.col("obs_dep") - cfg.metro_lead).otherwise(t2 > F.col("obs_dep"))
@@ -153,7 +170,7 @@ def alight_toward(rides: DataFrame, pairs: DataFrame, downstream: DataFrame, met
     r = rides.where(F.col("alight_method").isNull() & F.col("board_stop").isNotNull()).select(
         "tap_id", "service_date", "block", "dep_sec", "board_position"
     ).join(pairs.select("tap_id", F.col("target_x").alias("tx"), F.col("target_y").alias("ty")), "tap_id")
-    c = _downstream_of(r, downstream).where(F.col("d2") < cfg.alight_radius * cfg.alight_radius)
+    c = _downstream_of(r, downstream, cfg.alight_radius)
     return choose_alighting(c, cfg).select("tap_id", F.col("alight_stop").alias("w_stop"), F.lit(method).alias("w_method"))
 
 
@@ -228,15 +245,21 @@ def alight_from_history(
         .groupBy("tap_id", "stop_id")
         .agg(F.count(F.lit(1)).alias("votes"))
     )
+    # Only the voted stops are looked up on today's trip, not every stop of the trip.
+    trip = r.select("tap_id", "service_date", "block", "dep_sec", "board_stop", "board_position")
     if cfg.alight_check == "boarding":
-        ds = downstream.select("service_date", "block", "dep_sec", F.col("stop_id").alias("on_stop")).distinct()
-        ok = r.join(ds, ["service_date", "block", "dep_sec"]).where(F.col("on_stop") == F.col("board_stop")).select("tap_id").distinct()
+        ds = downstream.select("service_date", "block", "dep_sec", F.col("stop_id").alias("board_stop")).distinct()
+        ok = trip.join(ds, ["service_date", "block", "dep_sec", "board_stop"], "left_semi").select("tap_id")
         votes = votes.join(ok, "tap_id", "left_semi")
     else:
         ds = downstream.select("service_date", "block", "dep_sec", "stop_id", "loop_position")
-        ok = r.join(ds, ["service_date", "block", "dep_sec"]).where(
-            F.col("loop_position") > F.col("board_position")
-        ).select("tap_id", "stop_id").distinct()
+        ok = (
+            votes.select("tap_id", "stop_id")
+            .join(trip, "tap_id", "inner")
+            .join(ds, ["service_date", "block", "dep_sec", "stop_id"], "inner")
+            .where(F.col("loop_position") > F.col("board_position"))
+            .select("tap_id", "stop_id")
+        )
         votes = votes.join(ok, ["tap_id", "stop_id"], "left_semi")
     best = votes.groupBy("tap_id").agg(F.min(F.struct((-F.col("votes")).alias("nv"), "stop_id", "votes")).alias("s"))
     return best.select("tap_id", F.col("s.stop_id").alias("w_stop"), F.lit(5).alias("w_method"), F.col("s.votes").alias("votes"))

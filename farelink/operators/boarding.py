@@ -155,11 +155,14 @@ def board_block_schedule(rides: DataFrame, stop_times: DataFrame, cfg: RideConfi
     )
 
 
-def _trip_stops(rides: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """(tap_id, stop_id, position, x, y) of the stops of today's matched departure, either block."""
+def _trip_stops(rides: DataFrame, stop_times: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(tap_id, stop_id, position, x, y) for the ``wanted`` (tap_id, stop_id) pairs whose stop is on
+    today's matched departure, either block. Only the wanted stops are looked up, so a ride does not
+    meet every stop of its trip."""
     r = _either_block(rides.where(F.col("dep_sec").isNotNull())).select("tap_id", "service_date", "cand_block", "dep_sec")
+    r = r.join(wanted, "tap_id", "inner")
     st = stop_times.select("service_date", F.col("block").alias("cand_block"), "dep_sec", "stop_id", "position", "x", "y")
-    on_trip = r.join(st, ["service_date", "cand_block", "dep_sec"], "inner")
+    on_trip = r.join(st, ["service_date", "cand_block", "dep_sec", "stop_id"], "inner")
     return on_trip.groupBy("tap_id", "stop_id").agg(F.min(F.struct("position", "x", "y")).alias("p")).select(
         "tap_id", "stop_id", "p.position", "p.x", "p.y"
     )
@@ -186,7 +189,7 @@ def board_from_history(rides: DataFrame, history: DataFrame, stop_times: DataFra
         .groupBy("tap_id", "stop_id")
         .agg(F.count(F.lit(1)).alias("votes"))
     )
-    on_trip = votes.join(_trip_stops(r, stop_times), ["tap_id", "stop_id"], "inner")
+    on_trip = votes.join(_trip_stops(r, stop_times, votes.select("tap_id", "stop_id")), ["tap_id", "stop_id"], "inner")
     best = on_trip.groupBy("tap_id").agg(
         F.min(F.struct((-F.col("votes")).alias("nv"), "stop_id", "position", "x", "y", "votes")).alias("s")
     )
