@@ -24,6 +24,7 @@ EVENTS = (
 )
 
 
+# Rides, stops and stop events below are made up for the test.
 def _ride(tap, sec, route=51, block="7", dep=30000, device=1, chain=None, card="c"):
     return (tap, card, DAY, DAY, sec, sec, route, block, block, route, dep, "N", device, chain)
 

@@ -18,6 +18,7 @@ RIDES = (
 )
 
 
+# Cards and rides below are made up for the test.
 def _ride(card, day, stop=None, method=None, sec=30100):
     d = D0 + dt.timedelta(days=day)
     return (f"{card}_{d}_{sec}", card, d, sec, 1, 1, "N", 51, 51, "B", 30000, stop, method, 0, 0)

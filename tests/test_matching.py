@@ -15,6 +15,7 @@ TRIPS = (
 RIDES = "tap_id string, service_date date, service_sec int, declared_route int, declared_block string, device int, chain_no int"
 
 
+# Trips and rides below are made up for the test.
 def _trip(block, route, dep, arr, bus=None, obs_bus=None, obs=(None, None), pos=0, day=DAY):
     return (day, block, route, dep, arr, "N", 1, pos, "AM", bus, obs_bus, obs[0], obs[1])
 

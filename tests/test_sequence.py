@@ -16,6 +16,7 @@ SCHEMA = (
 )
 
 
+# Cards, routes and seconds below are made up for the test.
 def _tap(card, sec, route, network=33, device=1234, day=DAY):
     return (f"{card}_{day}_{sec}", card, network, "MENS", day, day, sec, route, "7", device, 1)
 

@@ -31,6 +31,7 @@ def test_cash_riders_floor_rule(spark):
     assert got == {"2.00": 0, "3.50": 1, "6.99": 1}
 
 
+# Card serials, buses and payments below are made up for the test.
 def _card_row(card, ts, route="51", block=" 12 ", bus="331234", test="0", network=33, product="MENS"):
     return (network, card, product, ts, block, route, bus, test, ts)
 
