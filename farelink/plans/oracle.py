@@ -1038,6 +1038,29 @@ WHERE f.board_stop IS NOT NULL"""
     ),
 }
 
+
+SOURCE_COMPLETENESS_SQL = f"""
+WITH rng AS (
+  SELECT min({_sd('dthr_operation')}) AS a, max({_sd('dthr_operation')}) AS b FROM card_taps
+  WHERE dthr_operation IS NOT NULL
+),
+days AS (SELECT CAST(g AS DATE) AS d FROM rng, generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY) x(g)),
+feeds AS (SELECT unnest(['cash', 'card', 'dispatch', 'observed_trips', 'observed_stops']) AS feed),
+counted AS (
+  SELECT {_sd('ts')} AS service_date, 'cash' AS feed FROM cash_transactions
+  UNION ALL SELECT {_sd('dthr_operation')}, 'card' FROM card_taps
+  UNION ALL SELECT {_ymd('sar_date')}, 'dispatch' FROM bus_dispatch
+  UNION ALL SELECT {_ymd('sdap_date')}, 'observed_trips' FROM observed_trips
+  UNION ALL SELECT {_ymd('sdap_date')}, 'observed_stops' FROM observed_stop_events
+),
+c AS (SELECT service_date, feed, count(*) AS n FROM counted GROUP BY ALL),
+g AS (
+  SELECT d AS service_date, f.feed, coalesce(c.n, 0) AS row_count
+  FROM days CROSS JOIN feeds f LEFT JOIN c ON c.service_date = d AND c.feed = f.feed
+)
+SELECT service_date, feed, row_count, bool_and(row_count > 0) OVER (PARTITION BY service_date) AS complete FROM g
+"""
+
 ORACLE_SQL = {
     "service_day_clock": SERVICE_DAY_CLOCK_SQL,
     "clean_card_taps": CLEAN_CARD_TAPS_SQL,
@@ -1080,6 +1103,7 @@ ORACLE_SQL = {
     "rule_yield": RULE_YIELD_SQL,
     **BOARD_RULE_SQL,
     **ALIGHT_RULE_SQL,
+    "source_completeness": SOURCE_COMPLETENESS_SQL,
 }
 
 # Statements over the whole pipeline; they take about a minute each on the larger samples.
