@@ -1061,6 +1061,26 @@ g AS (
 SELECT service_date, feed, row_count, bool_and(row_count > 0) OVER (PARTITION BY service_date) AS complete FROM g
 """
 
+
+
+def _fare_categories_sql() -> str:
+    from farelink.operators.calendar import FARE_CATEGORIES
+
+    first: dict[str, str] = {}
+    for category, codes in FARE_CATEGORIES:
+        for code in codes:
+            first.setdefault(code.strip().lower(), category)
+    rows = ", ".join("('{}', '{}')".format(k.replace("'", "''"), v.replace("'", "''")) for k, v in first.items())
+    return f"""
+WITH {NETWORK_CTES},
+cats(code_key, category) AS (VALUES {rows})
+SELECT r.tap_id, d.product_code, coalesce(c.category, 'Autres') AS category
+FROM rides r JOIN ({DEDUPE_TAPS_SQL}) d USING (tap_id) LEFT JOIN cats c ON c.code_key = lower(trim(d.product_code))
+"""
+
+
+FARE_CATEGORIES_SQL = _fare_categories_sql()
+
 ORACLE_SQL = {
     "service_day_clock": SERVICE_DAY_CLOCK_SQL,
     "clean_card_taps": CLEAN_CARD_TAPS_SQL,
@@ -1104,6 +1124,7 @@ ORACLE_SQL = {
     **BOARD_RULE_SQL,
     **ALIGHT_RULE_SQL,
     "source_completeness": SOURCE_COMPLETENESS_SQL,
+    "fare_categories": FARE_CATEGORIES_SQL,
 }
 
 # Statements over the whole pipeline; they take about a minute each on the larger samples.
