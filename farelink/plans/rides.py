@@ -178,18 +178,27 @@ class RideRun:
     @cached_property
     def observed_events(self) -> DataFrame:
         """All observed stop events of the range's days and the day after (boarding reads them twice)."""
-        e = self.feeds.observed_stop_events
-        days = F.date_format(F.lit(self.first), "yyyyMMdd"), F.date_format(F.date_add(F.lit(self.last), 1), "yyyyMMdd")
-        e = e.where(F.trim("sdap_date").between(*days))
+        e = self._in_range(self.feeds.observed_stop_events, last_extra_days=1)
         return self._keep(network.observed_stop_times(e, self.feeds.bus_stops, dwell_only=False))
 
+    def _in_range(self, df: DataFrame, last_extra_days: int = 0) -> DataFrame:
+        """Rows of an observed feed whose ``sdap_date`` falls in the run's days, before any shuffle, so a
+        run never reads the whole history of observed trips and events."""
+        lo = self.first.strftime("%Y%m%d")
+        hi = (self.last + dt.timedelta(days=last_extra_days)).strftime("%Y%m%d")
+        return df.where(F.trim("sdap_date").between(lo, hi))
+
     @cached_property
     def dwell_events(self) -> DataFrame:
-        return network.observed_stop_times(self.feeds.observed_stop_events, self.feeds.bus_stops, dwell_only=True)
+        return network.observed_stop_times(
+            self._in_range(self.feeds.observed_stop_events), self.feeds.bus_stops, dwell_only=True
+        )
 
     @cached_property
     def observed_times(self) -> DataFrame:
-        return network.observed_trip_times(self.feeds.observed_trips, self.feeds.observed_stop_events)
+        return network.observed_trip_times(
+            self._in_range(self.feeds.observed_trips), self._in_range(self.feeds.observed_stop_events)
+        )
 
     @cached_property
     def trips(self) -> DataFrame:
