@@ -220,7 +220,7 @@ def match_trips(
     leftovers of a step are an anti-join on tap_id, and the wide rides are joined once at the end.
     """
     keep = keep or materialize
-    keys = keep(rides.select(*RIDE_KEYS, "chain_no"))
+    keys = rides.select(*RIDE_KEYS, "chain_no")
     first = keep(
         _best(
             observed_bus_candidates(keys, trips, cfg)

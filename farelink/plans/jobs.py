@@ -17,7 +17,8 @@ from farelink.operators import alighting, boarding, calendar, matching, network,
 from farelink.plans.rides import RideRun, tap_day_range
 from farelink.plans.workspace import fresh_dir
 from farelink.sources import taps as tapsrc
-from farelink.sources.tables import Feeds, read_table, scan_service_days
+from farelink.sources.tables import Feeds, read_table
+from farelink.sources.tables import scan_service_days as days_of_taps
 
 BOARD_OUT = ["tap_id", "board_stop", "board_position", "board_x", "board_y", "board_method"]
 MATCH_OUT = ["tap_id", "match_code", "bus", "block", "route", "dep_sec", "arr_sec", "trip_position"]
@@ -56,11 +57,11 @@ def service_day_clock(spark: SparkSession, root: str) -> DataFrame:
     return tapsrc.service_day_clock(read_table(spark, root, "card_taps"))
 
 
-def scan_days(spark: SparkSession, root: str) -> DataFrame:
+def scan_service_days(spark: SparkSession, root: str) -> DataFrame:
     """All card taps of the service days holding taps, with their service_date."""
     ct = read_table(spark, root, "card_taps")
     first, last = tap_day_range(ct)
-    return scan_service_days(ct, first, last).drop("dthr_reception")
+    return days_of_taps(ct, first, last).drop("dthr_reception")
 
 
 def clean_card_taps(spark: SparkSession, root: str) -> DataFrame:

@@ -1081,6 +1081,29 @@ FROM rides r JOIN ({DEDUPE_TAPS_SQL}) d USING (tap_id) LEFT JOIN cats c ON c.cod
 
 FARE_CATEGORIES_SQL = _fare_categories_sql()
 
+
+TERMINAL_HANDOFFS_SQL = _alight_rule(
+    """SELECT a.service_date, a.block, a.dep_sec, l.stop_id AS last_stop, l.position AS last_position,
+       b.dep_sec AS next_dep_sec, f.stop_id AS next_first_stop, f.position AS next_position, f.x AS next_x,
+       f.y AS next_y
+FROM trips a
+JOIN trips b ON b.service_date = a.service_date AND b.schedule_id = a.schedule_id AND b.day_type = a.day_type
+ AND b.block = a.block AND b.route = a.route AND b.trip_seq = a.trip_seq + 1
+JOIN dst l ON l.service_date = a.service_date AND l.block = a.block AND l.dep_sec = a.dep_sec AND l.stop_role = 'der'
+JOIN dst f ON f.service_date = b.service_date AND f.block = b.block AND f.dep_sec = b.dep_sec AND f.stop_role = 'pre'"""
+)
+
+SCAN_SERVICE_DAYS_SQL = f"""
+WITH rng AS (
+  SELECT min({_sd('dthr_operation')}) AS a, max({_sd('dthr_operation')}) AS b FROM card_taps
+  WHERE dthr_operation IS NOT NULL
+)
+SELECT c.* EXCLUDE (dthr_reception), {_sd('c.dthr_operation')} AS service_date
+FROM card_taps c, rng
+WHERE c.dthr_operation >= CAST(rng.a AS TIMESTAMP) + INTERVAL 4 HOUR
+  AND c.dthr_operation < CAST(rng.b + 1 AS TIMESTAMP) + INTERVAL 4 HOUR
+"""
+
 ORACLE_SQL = {
     "service_day_clock": SERVICE_DAY_CLOCK_SQL,
     "clean_card_taps": CLEAN_CARD_TAPS_SQL,
@@ -1125,10 +1148,12 @@ ORACLE_SQL = {
     **ALIGHT_RULE_SQL,
     "source_completeness": SOURCE_COMPLETENESS_SQL,
     "fare_categories": FARE_CATEGORIES_SQL,
+    "terminal_handoffs": TERMINAL_HANDOFFS_SQL,
+    "scan_service_days": SCAN_SERVICE_DAYS_SQL,
 }
 
 # Statements over the whole pipeline; they take about a minute each on the larger samples.
 PIPELINE_SQL = (
     "match_trips", "infer_boardings", "infer_alightings", "stop_boardings_by_period", "stop_to_stop_flows",
-    "trip_ridership", "rule_yield", *BOARD_RULE_SQL, *ALIGHT_RULE_SQL,
+    "trip_ridership", "rule_yield", "terminal_handoffs", *BOARD_RULE_SQL, *ALIGHT_RULE_SQL,
 )
