@@ -51,8 +51,10 @@ class RideConfig:
     alight_check: str = "downstream"
     next_day_alighting: bool = False
     recursive_history: bool = False
-    # Settling and publication.
+    # Settling and publication. A day with an empty feed (cash, card, dispatch, observed trips or
+    # observed stops) is not processed when ``complete_days_only`` is set.
     settle_days: int = 15
+    complete_days_only: bool = True
     # Physical layout: width of the time buckets that split interval joins and device scans.
     bucket_sec: int = 3600
     school_breaks: tuple[str, ...] = field(default_factory=tuple)

@@ -96,9 +96,31 @@ class RideRun:
         )
 
     # ---- taps -----------------------------------------------------------------------------------
+    @cached_property
+    def blocked_days(self) -> list[dt.date]:
+        """Days of the range with an empty feed; they are left out of the run (``complete_days_only``).
+
+        One small aggregate per feed over the range; the result has at most one row per day."""
+        if not self.cfg.complete_days_only:
+            return []
+        from farelink.operators import reports
+
+        counts = reports.source_completeness(
+            self.spark, self.feeds.card_taps, self.feeds.cash_transactions, self.feeds.bus_dispatch,
+            self.feeds.observed_trips, self.feeds.observed_stop_events, self.first, self.last, self.cfg.cutoff_hour,
+        )
+        rows = counts.where(~F.col("complete")).select("service_date").distinct().collect()
+        return sorted(r["service_date"] for r in rows)
+
+    def _open_days(self, df: DataFrame) -> DataFrame:
+        blocked = self.blocked_days
+        if not blocked:
+            return df
+        return df.where(~F.col("service_date").isin([F.lit(d) for d in blocked]))
+
     @cached_property
     def raw_card_taps(self) -> DataFrame:
-        return scan_service_days(self.feeds.card_taps, self.first, self.last, self.cfg.cutoff_hour)
+        return self._open_days(scan_service_days(self.feeds.card_taps, self.first, self.last, self.cfg.cutoff_hour))
 
     @cached_property
     def card_taps(self) -> DataFrame:
@@ -111,7 +133,7 @@ class RideRun:
         trx = self.feeds.cash_transactions.where(
             (F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz"))
         )
-        return tapsrc.cash_taps(trx, self.feeds.cash_amounts, self.cfg)
+        return self._open_days(tapsrc.cash_taps(trx, self.feeds.cash_amounts, self.cfg))
 
     @cached_property
     def union_taps(self) -> DataFrame:

@@ -48,3 +48,19 @@ def test_alighting_only_after_boarding_on_the_trip(finished):
     assert moved.count() == 0
     same = finished.where(F.col("alight_stop") == F.col("board_stop"))
     assert same.count() == 0
+
+
+def test_day_with_an_empty_feed_is_not_processed(spark, small):
+    import datetime as dt
+
+    from farelink.sources.tables import Feeds
+
+    feeds = Feeds.from_parquet(spark, small)
+    # Drop one day's observed stop events, as if that feed had not arrived.
+    feeds = feeds.replace(observed_stop_events=feeds.observed_stop_events.where(F.trim("sdap_date") != "20250304"))
+    run = RideRun(spark, feeds, dt.date(2025, 3, 3), dt.date(2025, 3, 4))
+    assert run.blocked_days == [dt.date(2025, 3, 4)]
+    days = {r[0] for r in run.finished.select("service_date").distinct().collect()}
+    assert days == {dt.date(2025, 3, 3)}
+    open_run = RideRun(spark, feeds, dt.date(2025, 3, 3), dt.date(2025, 3, 4), run.cfg.with_(complete_days_only=False))
+    assert open_run.blocked_days == []
