@@ -64,3 +64,19 @@ def test_day_with_an_empty_feed_is_not_processed(spark, small):
     assert days == {dt.date(2025, 3, 3)}
     open_run = RideRun(spark, feeds, dt.date(2025, 3, 3), dt.date(2025, 3, 4), run.cfg.with_(complete_days_only=False))
     assert open_run.blocked_days == []
+
+
+def test_two_day_run_matches_like_two_one_day_runs(spark, small):
+    import datetime as dt
+
+    from farelink.sources.tables import Feeds
+
+    feeds = Feeds.from_parquet(spark, small)
+    d1, d2 = dt.date(2025, 3, 5), dt.date(2025, 3, 6)
+    cols = ["tap_id", "match_code", "bus", "block", "route", "dep_sec", "arr_sec", "trip_position", "chain_no"]
+    both = RideRun(spark, feeds, d1, d2).matched.select(*cols)
+    apart = RideRun(spark, feeds, d1, d1).matched.select(*cols).unionByName(
+        RideRun(spark, feeds, d2, d2).matched.select(*cols)
+    )
+    assert both.count() > 0
+    assert both.exceptAll(apart).count() == 0 and apart.exceptAll(both).count() == 0
