@@ -187,12 +187,12 @@ def pending_service_days(
     latest = None if published is None else published.agg(F.max("service_date").alias("p")).first()["p"]
     lag = dt.timedelta(days=lag_days)
     if newest is None:
-        return days.limit(0)
+        return days.where(F.lit(False))
     proceeds = latest is None or (
         ((newest - latest) >= lag or (newest.month == 12 and newest.day == 31)) and latest <= as_of - lag
     )
     if not proceeds:
-        return days.limit(0)
+        return days.where(F.lit(False))
     bound = min(newest - lag, as_of - lag)
     out = days.where(F.col("service_date") <= F.lit(bound))
     if published is not None:
