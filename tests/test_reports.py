@@ -52,3 +52,21 @@ def test_recent_publication_blocks_until_it_settles(spark):
     published = [_d(i) for i in range(10)]
     # Newest published day is 9; the run date is less than 15 days after it.
     assert _pending(spark, taps, published, _d(20)) == []
+
+
+def test_late_taps_count_from_the_day_close(spark):
+    from farelink.operators.reports import late_tap_arrivals
+    from farelink.sources.tables import SCHEMAS
+
+    tapped = dt.datetime(2025, 3, 4, 9, 0, 0)
+    close = dt.datetime(2025, 3, 5, 4, 0, 0)
+    received = [close, close + dt.timedelta(seconds=1), close + dt.timedelta(days=15),
+                close + dt.timedelta(days=15, seconds=1), None]
+    # Tap rows below are made up for the test; only the two times matter.
+    rows = [(33, "1", "MENS", tapped, "7", "51", "331234", "0", r) for r in received]
+    rows.append((33, "1", "MENS", None, "7", "51", "331234", "0", close))
+    got = late_tap_arrivals(spark.createDataFrame(rows, SCHEMAS["card_taps"]), 15).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.service_date, r.taps, r.late, r.settled_late) == (dt.date(2025, 3, 4), 5, 3, 1)
+    assert r.last_received == close + dt.timedelta(days=15, seconds=1)
