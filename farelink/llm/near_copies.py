@@ -14,7 +14,8 @@ similarity of at least 3/4. The join finds all groups of linked documents withou
 5. Then the pairs that could still join two components are compared, each once, and no others. So no link that
    matters is lost, whatever the shape of a group.
 
-A comparison first bounds the overlap by the sizes of both sets' parts (suffix filter), then counts it.
+A comparison first looks at a quarter of both sets, which bounds what they can have in common (suffix filter),
+and at the whole sets only if that leaves the pair a chance.
 """
 
 from __future__ import annotations
@@ -38,11 +39,20 @@ NEAR, OF = 3, 4
 FREQUENCY_BITS = 19
 #: Expected rows of one shingle from which its group is split.
 GROUP_ROWS = 200_000
-MAX_KNOWN = 1_000_000
+#: As many ids of 8 bytes are sent to all executors at most; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+MAX_KNOWN = 2_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
-_EDGES = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
+
+
+class WordHashes(dict):
+    """Hashes of the words met so far."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh3_64_intdigest(word)
+        return found
 
 
 class Shingler:
@@ -50,7 +60,7 @@ class Shingler:
 
     def __init__(self, size: int = SHINGLE):
         self.size = size
-        self.known: dict[bytes, int] = {}
+        self.known = WordHashes()
 
     def __call__(self, text: bytes) -> np.ndarray:
         """Words are what stands between ASCII blanks, A-Z in lower case; a text of few words is one shingle."""
@@ -60,8 +70,6 @@ class Shingler:
         known = self.known
         if len(known) > MAX_KNOWN:
             known.clear()
-        for w in set(words).difference(known):
-            known[w] = xxhash.xxh3_64_intdigest(w)
         h = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         size = min(self.size, len(words))
         out = np.full(len(h) - size + 1, size, np.uint64)
@@ -107,9 +115,10 @@ def shingle_frequencies(docs: DataFrame, bits: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, frequencies: np.ndarray, group_rows: int) -> DataFrame:
-    """The rarest quarter of every set: ``shingle``, ``part``, ``is_split``, ``set_id``, ``n`` (its size) and ``at`` (place in the order).
+    """The rarest quarter of every set: ``shingle``, ``part``, ``set_id``, ``n`` (its size) and ``at`` (place in the order).
 
-    The group of a shingle that is expected in more than ``group_rows`` sets is split into parts.
+    The group of a shingle that is expected in more than ``group_rows`` sets is split into parts from 1 on; the
+    part of a whole group is 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
     shift = np.uint64(65 - len(frequencies).bit_length())
@@ -118,7 +127,7 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray, group_rows: int) -> DataF
         shingles, counts = Shingler(), shared.value
         usual = counts.mean()
         for _, texts in slices(batches):
-            cols: list[list[np.ndarray]] = [[] for _ in range(6)]
+            cols: list[list[np.ndarray]] = [[] for _ in range(5)]
             for found in map(shingles, texts):
                 n = len(found)
                 if not n:
@@ -127,14 +136,14 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray, group_rows: int) -> DataF
                 first = np.argsort(often, kind="stable")[: n - -(-NEAR * n // OF) + 1]
                 set_id = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
                 parts = 1 + np.maximum(often[first] - 2 * usual, 0).astype(np.int64) // group_rows
-                values = (found[first].view(np.int64), (set_id % parts).astype(np.int32), parts > 1,
+                values = (found[first].view(np.int64), np.where(parts > 1, set_id % parts + 1, 0).astype(np.int32),
                           np.full(len(first), set_id), np.full(len(first), n, np.int32), np.arange(len(first), dtype=np.int32))
                 for col, v in zip(cols, values):
                     col.append(v)
             if cols[0]:
-                yield _batch("shingle part is_split set_id n at", *map(np.concatenate, cols))
+                yield _batch("shingle part set_id n at", *map(np.concatenate, cols))
 
-    return docs.mapInArrow(run, "shingle long, part int, is_split boolean, set_id long, n int, at int")
+    return docs.mapInArrow(run, "shingle long, part int, set_id long, n int, at int")
 
 
 def may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
@@ -143,31 +152,37 @@ def may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Column
     return (F.least(n, other_n) * OF >= F.greatest(n, other_n) * NEAR) & (F.least(n - at, other_n - other_at) >= needed)
 
 
-def overlap(a: np.ndarray, b: np.ndarray, needed: int) -> int:
-    """Size of the intersection of two sorted sets, or 0 if their parts by value already rule ``needed`` out."""
-    parts = [np.diff(np.concatenate([[0], np.searchsorted(x, _EDGES), [len(x)]])) for x in (a, b)]
-    if np.minimum(*parts).sum() < needed:
-        return 0
-    both = np.concatenate([a, b])
-    both.sort()
-    return int((both[1:] == both[:-1]).sum())
-
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs`` (a, b) whose sets may still be similar enough.
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose sets are similar enough."""
+    ``sets`` has for each ``set_id`` its size ``n`` and its shingles, or only those below some value. What the
+    pair has in common there, and the smaller rest, bound the intersection; with whole sets this is exact.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
+            for n_a, n_b, x, y in zip(*(batch.column(c) for c in ("n_a", "n_b", "set_a", "set_b"))):
                 a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                needed = -(-NEAR * (len(a) + len(b)) // (NEAR + OF))
-                common = overlap(a, b, needed)
-                keep.append(OF * common >= NEAR * (len(a) + len(b) - common))
+                n_a, n_b = n_a.as_py(), n_b.as_py()
+                both = np.concatenate([a, b])
+                both.sort()
+                common = int((both[1:] == both[:-1]).sum())
+                keep.append((NEAR + OF) * (common + min(n_a - len(a), n_b - len(b))) >= NEAR * (n_a + n_b))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda c: sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"set_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+    side = lambda c: sets.select(F.col("set_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("shingles").alias(f"set_{c}"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    return joined.select("a", "b", "n_a", "n_b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+
+
+def linked(pairs: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs`` (a, b) whose sets are similar enough.
+
+    A quarter of each set rules out most others (suffix filter); whole sets are fetched for what remains.
+    """
+    likely = stage(compare(pairs, _sets_of(pairs, documents, texts, below=1 << 62)))
+    return stage(compare(likely, _sets_of(likely, documents, texts, below=None)))
 
 
 def _pair(one: str, other: str) -> list[Column]:
@@ -189,22 +204,18 @@ def link_near_copies(
     by_shingle = Window.partitionBy("shingle", "part").orderBy(F.col("at") / F.col("n"), "set_id")
     node = F.struct("set_id", "n", "at")
     met = prefixes(known, shingle_frequencies(known, frequency_bits), group_rows).select(
-        "shingle", "is_split", "set_id", "n", "at",
+        "shingle", "part", "set_id", "n", "at",
         F.first(node).over(by_shingle.rowsBetween(Window.unboundedPreceding, 0)).alias("centre"),
         F.lead("set_id").over(by_shingle).alias("after"),
     )
     last_copy = ~F.col("after").eqNullSafe(F.col("set_id"))
     alone = F.col("after").isNull() & (F.col("centre.set_id") == F.col("set_id"))
-    met = stage(met.where(last_copy & (~alone | F.col("is_split"))).drop("after"))
-
-    members = met.select("set_id").distinct()
-    chosen = documents.join(members, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = stage(_with_shingles(texts, chosen))
+    met = stage(met.where(last_copy & (~alone | (F.col("part") > 0))).drop("after"))
 
     centre = F.col("centre")
     to_centre = met.where((F.col("set_id") != centre["set_id"]) & may_link(F.col("n"), F.col("at"), centre["n"], centre["at"]))
     compared = stage(to_centre.select(*_pair("set_id", "centre.set_id")).distinct())
-    links = stage(linked(compared, sets))
+    links = linked(compared, documents, texts)
     found = components(links)
 
     placed = met.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -214,8 +225,8 @@ def link_near_copies(
     apart = placed.join(main.where("n_components > 1").select("shingle", "main"), "shingle")
     one, two = apart.where("component != main").alias("x"), apart.alias("y")
     crossing = one.join(two, F.expr("x.shingle = y.shingle and x.component != y.component") & may_link(*map(F.col, ("x.n", "x.at", "y.n", "y.at"))))
-    rest = crossing.select(*_pair("x.set_id", "y.set_id")).distinct().join(compared, ["a", "b"], "left_anti")
-    found = components(links.unionByName(linked(rest, sets)))
+    rest = stage(crossing.select(*_pair("x.set_id", "y.set_id")).distinct().join(compared, ["a", "b"], "left_anti"))
+    found = components(links.unionByName(linked(rest, documents, texts)))
 
     named = documents.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
@@ -231,14 +242,22 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return docs.join(linked_below.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
 
 
-def _with_shingles(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``set_id`` and the sorted shingles, as bytes, of the chosen documents."""
+def _sets_of(pairs: DataFrame, documents: DataFrame, texts: DataFrame, below: int | None) -> DataFrame:
+    """``set_id``, ``n`` and the sorted shingles (as bytes) of the sets in ``pairs``, each from one document that has it.
+
+    With ``below``, only the shingles under this value.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler()
         for _, found in slices(batches):
-            sets = [shingles(t).tobytes() for t in found]
-            yield _batch("set_id shingles", pa.array([xxhash.xxh3_64_intdigest(s) - (1 << 63) for s in sets], pa.int64()), pa.array(sets, pa.binary()))
-
-    rows = texts.join(chosen.select("doc_id"), "doc_id", "left_semi").mapInArrow(run, "set_id long, shingles binary")
-    return rows.dropDuplicates(["set_id"])
+            sets = [shingles(t) for t in found]
+            names = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
+            parts = [(s if below is None else s[: np.searchsorted(s, np.uint64(below))]).tobytes() for s in sets]
+            yield _batch("set_id n shingles", pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(parts, pa.binary()))
+
+    members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = stage(documents.join(members, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    if chosen.count() <= BROADCAST_IDS:  # then the texts need not be shuffled to find those of the chosen ids
+        chosen = F.broadcast(chosen)
+    return texts.join(chosen, "doc_id", "left_semi").mapInArrow(run, "set_id long, n long, shingles binary")

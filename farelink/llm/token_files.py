@@ -59,13 +59,13 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids``.
 
-    Only one count for each file passes through a single task.
+    Only one count for each file passes through a single task and is sent to all executors.
     """
     files = spark.read.schema("doc_id long, part int, part_start long, n_tokens long, ids array<int>").orc(path)
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = sizes.select("part", before.alias("before"))
-    return files.join(starts, "part").select(
+    return files.join(F.broadcast(starts), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids"
     )
 

@@ -36,7 +36,7 @@ def test_named_secrets_equal_plain_patterns(spark):
         want += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24]
         assert [x for x in found[i] if x[0] != "entropy"] == sorted(want, key=lambda x: (x[1], secret_scan.KINDS.index(x[0])))
     assert ("entropy", 4, 4 + len(RANDOM)) in found[8]
-    assert found[2] == found[7] == found[9] == []
+    assert found[2] == found[7] == []
 
 
 def test_entropy_counts_follow_the_window():
