@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT, RideConfig
-from farelink.plans.physical import band_join
+from farelink.plans.physical import recent_join
 from farelink.plans.physical import stage as materialize
 
 
@@ -175,11 +175,11 @@ def alight_toward(rides: DataFrame, pairs: DataFrame, downstream: DataFrame, met
 
 
 def next_day_pairs(rides: DataFrame) -> DataFrame:
-    """The card's last located ride of day D with no alighting, paired with its first ride of D + 1."""
+    """The card's last located ride of day D, if it has no alighting, paired with its first ride of D + 1."""
     keys = ["card_id", "service_date"]
-    last = rides.where(F.col("board_stop").isNotNull() & F.col("alight_method").isNull()).groupBy(*keys).agg(
-        F.max(F.struct("tap_seq", "tap_id")).alias("l")
-    )
+    last = rides.where(F.col("board_stop").isNotNull()).groupBy(*keys).agg(
+        F.max(F.struct("tap_seq", "tap_id", F.col("alight_method").isNull().alias("open"))).alias("l")
+    ).where("l.open")
     first = rides.where((F.col("tap_seq") == 1) & F.col("board_stop").isNotNull()).select(
         "card_id", F.date_sub("service_date", 1).alias("service_date"), F.col("board_x").alias("target_x"),
         F.col("board_y").alias("target_y"),
@@ -236,12 +236,8 @@ def alight_from_history(
         | (F.col("h_declared") == F.col("route"))
     )
     votes = (
-        band_join(r, h, ["card_id", "board_stop", "direction"], "service_sec", "h_sec", cfg.history_tol)
-        .where(
-            (F.col("h_date") >= F.date_sub("service_date", cfg.history_days))
-            & (F.col("h_date") <= F.date_sub("service_date", 1))
-            & F.coalesce(agree, F.lit(False))
-        )
+        recent_join(r, h, ["card_id", "board_stop", "direction"], cfg.history_tol, cfg.history_days)
+        .where(F.coalesce(agree, F.lit(False)))
         .groupBy("tap_id", "stop_id")
         .agg(F.count(F.lit(1)).alias("votes"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT, RideConfig
-from farelink.plans.physical import band_join, interval_join
+from farelink.plans.physical import recent_join, interval_join
 from farelink.plans.physical import stage as materialize
 
 BOARD_FIELDS = ["stop", "position", "x", "y", "method"]
@@ -178,13 +178,9 @@ def board_from_history(rides: DataFrame, history: DataFrame, stop_times: DataFra
         F.col("board_stop").alias("stop_id"),
     )
     votes = (
-        band_join(
+        recent_join(
             r.select("tap_id", "card_id", "route", "direction", "service_date", "service_sec"), voters,
-            ["card_id", "route", "direction"], "service_sec", "h_sec", cfg.history_tol,
-        )
-        .where(
-            (F.col("h_date") >= F.date_sub("service_date", cfg.history_days))
-            & (F.col("h_date") <= F.date_sub("service_date", 1))
+            ["card_id", "route", "direction"], cfg.history_tol, cfg.history_days,
         )
         .groupBy("tap_id", "stop_id")
         .agg(F.count(F.lit(1)).alias("votes"))

@@ -128,28 +128,9 @@ def with_time_period(rides: DataFrame, sec: str = "service_sec") -> DataFrame:
     return rides.withColumn("period", time_period(sec))
 
 
-# Fare categories by product code (codes compare trimmed and ignoring case; anything else is 'Autres').
-# Spelling and encoding variants are kept as they appear in fare data.
-FARE_CATEGORIES = (
-    ("Gratuit", ("88", "168", "161", "162", "163", "164", "165", "166", "167", "169", "170", "172", "175",
-                 "200", "201", "202", "EMPRC", "titre bidon")),
-    ("Scolaires", ("SCOL6", "6MOIS")),
-    ("Ainés - 65 ans", ("Bouch", "Bross", "StLam", "AccÃ¨s", "HRSPO", "AinÃ©", "Ainé", "Accès")),
-    ("Billets", ("12BOJ", "18BOJ", "1BOCJ", "24BOJ", "2BOCJ", "6BO", "6BOCJ", "6BR")),
-    ("Passages", ("1pacj", "1pass", "2pacj", "3pacj", "4pacj")),
-    ("Tram 3 - sans abonnement", ("3", "29", "41", "133", "143", "145", "153")),
-    ("Tram 3 - avec abonnement", ("81", "91", "99")),
-    ("Tram 4 à 8 - sans abonnement", ("4", "5", "6", "7", "8", "30", "31", "32", "33", "34", "42", "43", "44",
-                                      "45", "46", "135", "156")),
-    ("Tram 4 à 8 - avec abonnement", ("82", "83", "84", "85", "86", "92", "93", "94", "95", "96", "100", "101",
-                                      "102", "103", "104")),
-    ("Cartes locales ordinaires - sans abonnement", ("CLO", "POSTE")),
-    ("Cartes locales ordinaires - avec abonnement", ("TRCLO",)),
-    ("Cartes locales reduites - sans abonnement", ("CLR", "4MRÉD", "4MRED")),
-    ("Cartes locales reduites - avec abonnement", ("TRCLR",)),
-    ("Journaliers", ("1jour", "1JOUR", "1soir", "1SOIR")),
-    ("Comptants", ("COMPT",)),
-)
+# Fare categories by product code; codes compare trimmed and ignoring case, and anything else is 'Autres'.
+# Cash is the only code this library makes itself. Networks pass the list of their own products.
+FARE_CATEGORIES = (("Comptants", ("COMPT",)),)
 OTHER_CATEGORY = "Autres"
 
 

@@ -60,8 +60,8 @@ def _ranked(pairs: DataFrame, rank: Column, bus_out: Column) -> DataFrame:
         F.abs(F.col("service_sec") - F.col("tr_dep_sec")).alias("dist"),
         F.col("tr_block").alias("o_block"),
         F.col("tr_dep_sec").alias("o_dep"),
-        bus_out.isNull().alias("o_bus_null"),
-        bus_out.alias("o_bus"),
+        F.col("tr_bus").isNull().alias("o_bus_null"),
+        F.col("tr_bus").alias("o_bus"),
         F.struct(
             F.col("tr_block").alias("block"), F.col("tr_route").alias("route"), F.col("tr_dep_sec").alias("dep_sec"),
             F.col("tr_arr_sec").alias("arr_sec"), F.col("tr_direction").alias("direction"),
@@ -72,7 +72,7 @@ def _ranked(pairs: DataFrame, rank: Column, bus_out: Column) -> DataFrame:
 
 
 def _best(cands: DataFrame) -> DataFrame:
-    """One winner per tap: least rank, then |t - dep|, block, departure, bus (NULL last)."""
+    """One winner per tap: least rank, then |t - dep|, block, departure, the trip's bus (NULL last)."""
     best = cands.groupBy("tap_id").agg(
         F.min(F.struct("rank", "dist", "o_block", "o_dep", "o_bus_null", "o_bus", "trip")).alias("w")
     )

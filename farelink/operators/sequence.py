@@ -55,6 +55,10 @@ def tap_sequence(taps: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
     )
 
 
+#: Taps folded at a time when journeys are linked.
+FOLD_SLICE = 128
+
+
 def link_journeys(taps: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
     """Number journeys and flag transfers per card and service day by a left fold over its taps.
 
@@ -65,8 +69,8 @@ def link_journeys(taps: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
     networks pass through with NULL journey columns. The anchor depends on earlier decisions, so
     this is a fold (Spark's ``aggregate`` higher-order function), not a window.
 
-    The fold holds one card-day's home-network taps. On deduplicated taps (one per card and second)
-    that is at most 86,400 entries, however busy the card, so no group grows with the data.
+    A card-day is folded in slices of ``FOLD_SLICE`` taps. Only the anchor, the routes used and the journey
+    number pass from one slice to the next, so the time grows in proportion to the taps, however busy the card.
     """
     cols = taps.columns
     home = F.col("network") == cfg.home_network
@@ -74,13 +78,11 @@ def link_journeys(taps: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
     grouped = taps.where(home).groupBy("card_id", "service_date").agg(
         F.sort_array(F.collect_list(packed)).alias("taps")
     )
-    fold = F.expr(
-        f"""
+    label = "STRUCT<tap_id: STRING, journey_no: INT, tap_type: STRING>"
+    in_slice = f"""
         aggregate(
-          taps,
-          named_struct('a_sec', CAST(NULL AS INT), 'a_route', CAST(NULL AS INT),
-                       'used', CAST(array() AS ARRAY<INT>), 'j', 0,
-                       'out', CAST(array() AS ARRAY<STRUCT<tap_id: STRING, journey_no: INT, tap_type: STRING>>)),
+          part,
+          named_struct('a_sec', g.a_sec, 'a_route', g.a_route, 'used', g.used, 'j', g.j, 'out', CAST(array() AS ARRAY<{label}>)),
           (s, x) -> IF(s.j > 0 AND x.service_sec - s.a_sec <= {int(cfg.journey_window)}
                         AND x.declared_route <> s.a_route
                         AND NOT array_contains(s.used, x.declared_route),
@@ -91,8 +93,17 @@ def link_journeys(taps: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
                        named_struct('a_sec', x.service_sec, 'a_route', x.declared_route,
                                     'used', CAST(array() AS ARRAY<INT>), 'j', s.j + 1,
                                     'out', concat(s.out, array(named_struct('tap_id', x.tap_id,
-                                                   'journey_no', s.j + 1, 'tap_type', 'Bj1'))))),
-          s -> s.out)
+                                                   'journey_no', s.j + 1, 'tap_type', 'Bj1'))))))
+    """
+    fold = F.expr(
+        f"""
+        aggregate(
+          transform(sequence(0, (size(taps) - 1) div {FOLD_SLICE}), k -> slice(taps, CAST(k * {FOLD_SLICE} + 1 AS INT), {FOLD_SLICE})),
+          named_struct('a_sec', CAST(NULL AS INT), 'a_route', CAST(NULL AS INT), 'used', CAST(array() AS ARRAY<INT>), 'j', 0,
+                       'out', CAST(array() AS ARRAY<ARRAY<{label}>>)),
+          (g, part) -> transform(array({in_slice}), r -> named_struct(
+              'a_sec', r.a_sec, 'a_route', r.a_route, 'used', r.used, 'j', r.j, 'out', concat(g.out, array(r.out))))[0],
+          g -> flatten(g.out))
         """
     )
     labels = grouped.select(

@@ -39,22 +39,19 @@ def habit_until_stable(
     stops_by_day: DataFrame,
     history: DataFrame | None,
     cfg,
-    max_passes: int | None = None,
 ) -> DataFrame:
     """Rides after chaining and rejects (all days) -> rides after recursive habit alighting.
 
-    ``max_passes`` defaults to the number of service days plus one, the most a fixed point can need.
+    Passes repeat until one changes nothing. Votes only come from earlier days, so each pass settles one more
+    day at least.
     """
     base = stage(chained)
     voters = base.select(*VOTER_COLUMNS).where(F.col("alight_method").isNotNull() & ~F.col("alight_method").isin(0, 5))
     if history is not None:
         voters = voters.unionByName(history.select(*VOTER_COLUMNS).where(F.col("alight_method").isNotNull()))
     voters = stage(voters)
-    if max_passes is None:
-        days = base.select("service_date").distinct().count()
-        max_passes = days + 1
     current = stage(alighting.alight_by_habit(base, voters, downstream, stops_by_day, cfg, habit_votes=True))
-    for _ in range(max_passes):
+    while True:
         own = current.where(F.col("alight_method") == 5).select(*VOTER_COLUMNS)
         nxt = stage(
             alighting.alight_by_habit(base, voters.unionByName(own), downstream, stops_by_day, cfg, habit_votes=True)
@@ -62,7 +59,6 @@ def habit_until_stable(
         if _changed(current, nxt) == 0:
             return nxt
         current = nxt
-    return current
 
 
 def alight_day_by_day(run, history: DataFrame | None) -> DataFrame:

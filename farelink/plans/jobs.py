@@ -23,6 +23,9 @@ from farelink.sources.tables import scan_service_days as days_of_taps
 BOARD_OUT = ["tap_id", "board_stop", "board_position", "board_x", "board_y", "board_method"]
 MATCH_OUT = ["tap_id", "match_code", "bus", "block", "route", "dep_sec", "arr_sec", "trip_position"]
 
+#: Service days of a calendar when none are asked for.
+FIRST_DAY, LAST_DAY = dt.date(2025, 2, 17), dt.date(2025, 3, 23)
+
 
 def _run(spark: SparkSession, root: str, **kw) -> RideRun:
     return RideRun.from_parquet(spark, root, **kw)
@@ -47,6 +50,12 @@ def _all_cash_taps(spark, root):
     return tapsrc.cash_taps(read_table(spark, root, "cash_transactions"), read_table(spark, root, "cash_amounts"))
 
 
+def _card_rides(spark, root):
+    """Home-network card taps, one for each key."""
+    taps = sequence.dedupe_taps(_all_card_taps(spark, root).select(*_TAP_OUT))
+    return taps.where(F.col("network") == DEFAULT.home_network)
+
+
 def _deduped(spark, root):
     return sequence.dedupe_taps(sequence.union_taps(_all_card_taps(spark, root), _all_cash_taps(spark, root)))
 
@@ -60,8 +69,7 @@ def service_day_clock(spark: SparkSession, root: str) -> DataFrame:
 def scan_service_days(spark: SparkSession, root: str) -> DataFrame:
     """All card taps of the service days holding taps, with their service_date."""
     ct = read_table(spark, root, "card_taps")
-    first, last = tap_day_range(ct)
-    return days_of_taps(ct, first, last).drop("dthr_reception")
+    return days_of_taps(ct).drop("dthr_reception")
 
 
 def clean_card_taps(spark: SparkSession, root: str) -> DataFrame:
@@ -163,8 +171,8 @@ def source_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- calendar -----------------------------------------------------------------------------------
-def calendar_spine(spark: SparkSession, root: str) -> DataFrame:
-    first, last = tap_day_range(read_table(spark, root, "card_taps"))
+def calendar_spine(spark: SparkSession, root: str, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
+    """One row per date from ``first`` to ``last``."""
     return calendar.calendar_spine(spark, first, last)
 
 
@@ -183,11 +191,11 @@ def metro_taps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_period_bands(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.with_time_period(_run(spark, root).rides).select("tap_id", "service_sec", "period")
+    return calendar.with_time_period(_card_rides(spark, root)).select("tap_id", "service_sec", "period")
 
 
 def fare_categories(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.with_fare_category(_run(spark, root).rides, calendar.category_table(spark)).select(
+    return calendar.with_fare_category(_card_rides(spark, root), calendar.category_table(spark)).select(
         "tap_id", "product_code", "category"
     )
 
@@ -203,8 +211,9 @@ def dispatch_occurrences(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def active_stops(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).stops_by_day
+def active_stops(spark: SparkSession, root: str, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
+    """Stops with coordinates on each service day from ``first`` to ``last``."""
+    return RideRun(spark, Feeds.from_parquet(spark, root), first, last).stops_by_day
 
 
 def dated_scheduled_trips(spark: SparkSession, root: str) -> DataFrame:

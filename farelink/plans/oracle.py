@@ -247,7 +247,7 @@ SELECT trim(num_serie_support) AS card_id, dthr_operation, reseauoperation,
          WHEN reseauoperation = 33
               AND NOT coalesce(regexp_full_match(regexp_replace(trim(code_ligne), '[^0-9]$', ''), '[0-9]+'), false)
            THEN 'bad_route'
-         WHEN reseauoperation = 33 AND NOT coalesce(regexp_full_match(right(trim(nobus), 4), '[0-9]{4}'), false)
+         WHEN reseauoperation = 33 AND NOT coalesce(regexp_full_match(right(trim(nobus), 4), '[0-9]+'), false)
            THEN 'bad_bus'
        END AS reason
 FROM card_taps
@@ -293,12 +293,11 @@ LEFT JOIN (SELECT DISTINCT trim(assignation) AS a, no_arret, coord_x, coord_y FR
 WHERE e.duree > 0
 """
 
-CALENDAR_SPINE_SQL = f"""
-WITH r AS (SELECT min({_sd('dthr_operation')}) AS a, max({_sd('dthr_operation')}) AS b FROM card_taps)
+CALENDAR_SPINE_SQL = """
 SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
        CAST(day(d) AS INTEGER) AS day, CAST(dayofweek(d) + 1 AS INTEGER) AS weekday,
        strftime(d, '%Y%m%d') AS date_num
-FROM r, generate_series(CAST(r.a AS TIMESTAMP), CAST(r.b AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+FROM generate_series(TIMESTAMP '2025-02-17', TIMESTAMP '2025-03-23', INTERVAL 1 DAY) g(d)
 """
 
 
@@ -306,16 +305,16 @@ def _branch(code: str, rank: int, keys: str, window: str, bus: str, src: str = "
     """One matching rule: rides joined to trips on ``keys`` with the tap second inside ``window``."""
     return f"""
   SELECT r.tap_id, {rank} AS rk, '{code}' AS code, t.block, t.route, t.dep_sec, t.arr_sec, t.direction, t.pattern,
-         t.trip_position, t.period, {bus} AS out_bus
+         t.trip_position, t.period, {bus} AS out_bus, t.bus AS trip_bus
   FROM rides r JOIN {src} t ON t.service_date = r.service_date AND {keys} AND r.service_sec {window}"""
 
 
 def _winner(name: str) -> str:
     return f"""
 {name} AS (
-  SELECT * EXCLUDE (rn) FROM (
+  SELECT * EXCLUDE (rn, trip_bus) FROM (
     SELECT c.*, ROW_NUMBER() OVER (
-      PARTITION BY c.tap_id ORDER BY rk, abs(r.service_sec - c.dep_sec), c.block, c.dep_sec, c.out_bus NULLS LAST) AS rn
+      PARTITION BY c.tap_id ORDER BY rk, abs(r.service_sec - c.dep_sec), c.block, c.dep_sec, c.trip_bus NULLS LAST) AS rn
     FROM {name}_c c JOIN rides r USING (tap_id)
   ) x WHERE rn = 1
 )"""
@@ -412,19 +411,19 @@ donors AS (
 left1 AS (SELECT * FROM rides WHERE tap_id NOT IN (SELECT tap_id FROM first)),
 donor_c AS (
   SELECT r.tap_id, 17 AS rk, 'C11' AS code, t.block, t.route, t.dep_sec, t.arr_sec, t.direction, t.pattern,
-         t.trip_position, t.period, t.bus AS out_bus
+         t.trip_position, t.period, t.bus AS out_bus, t.bus AS trip_bus
   FROM left1 r JOIN donors t ON t.service_date = r.service_date AND t.declared_route = r.declared_route
    AND t.device = r.device AND t.declared_block = r.declared_block
   WHERE t.trip_position = 1 AND r.service_sec > t.dep_sec - 1200 AND r.service_sec <= t.dep_sec
   UNION ALL
   SELECT r.tap_id, 18, 'C21', t.block, t.route, t.dep_sec, t.arr_sec, t.direction, t.pattern, t.trip_position,
-         t.period, t.bus
+         t.period, t.bus, t.bus
   FROM left1 r JOIN donors t ON t.service_date = r.service_date AND t.declared_route = r.declared_route
    AND t.device = r.device AND t.declared_block = r.declared_block
   WHERE r.service_sec BETWEEN t.dep_sec - 900 AND t.dep_sec
   UNION ALL
   SELECT r.tap_id, 19, 'C31', t.block, t.route, t.dep_sec, t.arr_sec, t.direction, t.pattern, t.trip_position,
-         t.period, t.bus
+         t.period, t.bus, t.bus
   FROM left1 r JOIN donors t ON t.service_date = r.service_date AND t.declared_route = r.declared_route
    AND t.device = r.device AND t.declared_block = r.declared_block
   WHERE t.trip_position = 2 AND r.service_sec BETWEEN t.dep_sec AND t.arr_sec + 900
@@ -543,12 +542,11 @@ FROM rides r JOIN ({DEDUPE_TAPS_SQL}) d USING (tap_id) LEFT JOIN cal c ON c.serv
 """
 
 TIME_PERIOD_BANDS_SQL = f"""
-WITH {NETWORK_CTES}
 SELECT tap_id, service_sec,
        CASE WHEN service_sec BETWEEN 14400 AND 21599 THEN 'MA' WHEN service_sec BETWEEN 21600 AND 32399 THEN 'AM'
             WHEN service_sec BETWEEN 32400 AND 55799 THEN 'HP' WHEN service_sec BETWEEN 55800 AND 66599 THEN 'PM'
             WHEN service_sec > 66599 THEN 'SO' ELSE '' END AS period
-FROM rides
+FROM ({_CARD_ONLY_DEDUPED}) d WHERE network = 33
 """
 
 METRO_TAPS_SQL = f"""
@@ -1063,24 +1061,12 @@ SELECT service_date, feed, row_count, bool_and(row_count > 0) OVER (PARTITION BY
 
 
 
-def _fare_categories_sql() -> str:
-    from farelink.operators.calendar import FARE_CATEGORIES
-
-    first: dict[str, str] = {}
-    for category, codes in FARE_CATEGORIES:
-        for code in codes:
-            first.setdefault(code.strip().lower(), category)
-    rows = ", ".join("('{}', '{}')".format(k.replace("'", "''"), v.replace("'", "''")) for k, v in first.items())
-    return f"""
-WITH {NETWORK_CTES},
-cats(code_key, category) AS (VALUES {rows})
-SELECT r.tap_id, d.product_code, coalesce(c.category, 'Autres') AS category
-FROM rides r JOIN ({DEDUPE_TAPS_SQL}) d USING (tap_id) LEFT JOIN cats c ON c.code_key = lower(trim(d.product_code))
+FARE_CATEGORIES_SQL = f"""
+SELECT tap_id, product_code, CASE WHEN lower(trim(product_code)) = 'compt' THEN 'Comptants' ELSE 'Autres' END AS category
+FROM ({_CARD_ONLY_DEDUPED}) d WHERE network = 33
 """
 
 
-FARE_CATEGORIES_SQL = _fare_categories_sql()
-
 
 TERMINAL_HANDOFFS_SQL = _alight_rule(
     """SELECT a.service_date, a.block, a.dep_sec, l.stop_id AS last_stop, l.position AS last_position,

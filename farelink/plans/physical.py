@@ -99,6 +99,19 @@ def band_join(
     )
 
 
+def recent_join(rides: DataFrame, past: DataFrame, keys: list[str], tolerance: int, days: int) -> DataFrame:
+    """Rides paired with ``past`` rides (``h_date``, ``h_sec``) of the ``days`` days before, near in time of day.
+
+    The key also carries a block of ``days`` days. A ride looks into the two blocks that its past can lie in, so
+    the pairs grow with the rides and not with the square of the days in the run.
+    """
+    block = lambda day: F.floor(F.unix_date(day) / F.lit(days))
+    day = F.col("service_date")
+    looking = rides.withColumn("_days", F.explode(F.array_distinct(F.array(block(F.date_sub(day, days)), block(F.date_sub(day, 1))))))
+    found = band_join(looking, past.withColumn("_days", block(F.col("h_date"))), [*keys, "_days"], "service_sec", "h_sec", tolerance)
+    return found.where(F.col("h_date").between(F.date_sub(day, days), F.date_sub(day, 1))).drop("_days")
+
+
 def top1(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the first row per ``keys`` by ``order`` (a total order makes the choice deterministic)."""
     from pyspark.sql import Window

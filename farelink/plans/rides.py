@@ -98,7 +98,7 @@ class RideRun:
     # ---- taps -----------------------------------------------------------------------------------
     @cached_property
     def blocked_days(self) -> list[dt.date]:
-        """Days of the range with an empty feed; they are left out of the run (``complete_days_only``).
+        """Days of the range with an empty feed; no finished rides are made of them (``complete_days_only``).
 
         One small aggregate per feed over the range; the result has at most one row per day."""
         if not self.cfg.complete_days_only:
@@ -120,7 +120,7 @@ class RideRun:
 
     @cached_property
     def raw_card_taps(self) -> DataFrame:
-        return self._open_days(scan_service_days(self.feeds.card_taps, self.first, self.last, self.cfg.cutoff_hour))
+        return scan_service_days(self.feeds.card_taps, self.first, self.last, self.cfg.cutoff_hour)
 
     @cached_property
     def card_taps(self) -> DataFrame:
@@ -133,7 +133,7 @@ class RideRun:
         trx = self.feeds.cash_transactions.where(
             (F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz"))
         )
-        return self._open_days(tapsrc.cash_taps(trx, self.feeds.cash_amounts, self.cfg))
+        return tapsrc.cash_taps(trx, self.feeds.cash_amounts, self.cfg)
 
     @cached_property
     def union_taps(self) -> DataFrame:
@@ -204,11 +204,14 @@ class RideRun:
         return self._keep(network.observed_stop_times(e, self.feeds.bus_stops, dwell_only=False))
 
     def _in_range(self, df: DataFrame, last_extra_days: int = 0) -> DataFrame:
-        """Rows of an observed feed whose ``sdap_date`` falls in the run's days, before any shuffle, so a
-        run never reads the whole history of observed trips and events."""
-        lo = self.first.strftime("%Y%m%d")
-        hi = (self.last + dt.timedelta(days=last_extra_days)).strftime("%Y%m%d")
-        return df.where(F.trim("sdap_date").between(lo, hi))
+        """Rows of an observed feed whose ``sdap_date`` falls in the run's days.
+
+        The bounds on the raw text reach the scan, which then skips other days; the date after the last one
+        lets a value with trailing blanks pass."""
+        last = self.last + dt.timedelta(days=last_extra_days)
+        lo, hi, after = (d.strftime("%Y%m%d") for d in (self.first, last, last + dt.timedelta(days=1)))
+        raw = F.col("sdap_date")
+        return df.where((raw >= lo) & (raw < after) & F.trim(raw).between(lo, hi))
 
     @cached_property
     def dwell_events(self) -> DataFrame:
@@ -285,7 +288,7 @@ class RideRun:
     def finished(self) -> DataFrame:
         """Finished rides: trip, boarding, alighting, period and fare category (``RIDE_COLUMNS``)."""
         cats = self.categories if self.categories is not None else calendar.category_table(self.spark)
-        r = calendar.with_fare_category(calendar.with_time_period(self.alighted), cats)
+        r = calendar.with_fare_category(calendar.with_time_period(self._open_days(self.alighted)), cats)
         return r.withColumnRenamed("detailed_type", "service_type_d").select(
             *[
                 F.col("service_type_d").alias("service_type") if c == "service_type" else F.col(c)

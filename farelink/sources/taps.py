@@ -81,7 +81,7 @@ def tap_validation(card_taps: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame
         .when(card.isNull() | (card == ""), F.lit("no_card"))
         .when(F.col("dthr_operation").isNull(), F.lit("no_time"))
         .when(home & ~F.coalesce(route_text.rlike("^[0-9]+$"), F.lit(False)), F.lit("bad_route"))
-        .when(home & ~F.coalesce(bus4.rlike("^[0-9]{4}$"), F.lit(False)), F.lit("bad_bus"))
+        .when(home & ~F.coalesce(bus4.rlike("^[0-9]+$"), F.lit(False)), F.lit("bad_bus"))
     )
     return card_taps.select(
         card.alias("card_id"),
@@ -142,7 +142,7 @@ def cash_taps(transactions: DataFrame, amounts: DataFrame, cfg: RideConfig = DEF
     bus4 = F.substring(F.trim("bus"), -4, 4)
     route = F.trim("route")
     joined = transactions.join(amounts, ["loc_n", "id", "tr_seq"], "inner").where(
-        (F.col("amt") >= F.lit(Decimal(cfg.fare_threshold))) & bus4.rlike("^[0-9]{4}$")
+        (F.col("amt") >= F.lit(Decimal(cfg.fare_threshold))) & bus4.rlike("^[0-9]+$")
     )
     shaped = joined.select(
         service_date(ts, cfg.cutoff_hour).alias("service_date"),

@@ -85,3 +85,27 @@ def test_band_join_pairs_each_match_once(spark):
         if k == k2 and abs(t - h) <= 600
     )
     assert got == expect
+
+
+def test_votes_reach_back_three_weeks_and_ten_minutes(spark):
+    cases = {"today": (0, 0), "first": (1, 0), "last": (21, 0), "old": (22, 0), "edge": (5, 600), "late": (5, 601)}
+    day = 30
+    rides = [_ride(card, day) for card in cases]
+    rides += [_ride(card, day - age, stop=3, method=2, sec=30100 + (gap or 1)) for card, (age, gap) in cases.items()]
+    frame, downstream, _ = _frames(spark, rides)
+    out = alighting.alight_from_history(frame.where("alight_method IS NULL"), frame, downstream)
+    assert {r.tap_id.split("_")[0] for r in out.collect()} == {"first", "last", "edge"}
+
+
+def test_next_day_pairs_take_the_last_located_ride_only_if_it_is_open(spark):
+    def ride(card, day, seq, stop, method):
+        return (f"{card}{day}{seq}", card, D0 + dt.timedelta(days=day), seq, stop, 10, 20, method)
+
+    rows = [
+        ride("a", 0, 1, 5, 2), ride("a", 0, 2, 5, None), ride("a", 0, 3, 6, 2), ride("a", 1, 1, 7, 2),
+        ride("b", 0, 1, 5, 2), ride("b", 0, 2, 6, None), ride("b", 0, 3, None, None), ride("b", 1, 1, 7, 2),
+    ]
+    rides = spark.createDataFrame(
+        rows, "tap_id string, card_id string, service_date date, tap_seq int, board_stop int, board_x bigint, board_y bigint, alight_method int"
+    )
+    assert [r.tap_id for r in alighting.next_day_pairs(rides).collect()] == ["b02"]

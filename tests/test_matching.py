@@ -104,3 +104,9 @@ def test_every_ride_kept_once(spark):
     rides.append(("nulls", DAY, None, None, None, None, None))
     got = _match(spark, rides, trips)
     assert sorted(got) == sorted(r[0] for r in rides)
+
+
+def test_equal_trips_go_to_the_least_bus_of_the_trip_not_the_least_position(spark):
+    trips = [_trip("10", 51, 30000, 31000, bus=9000, pos=1), _trip("10", 51, 30000, 31000, bus=8000, pos=2)]
+    got = _match(spark, [("t", DAY, 30500, 51, "10", 1234, None)], trips)
+    assert (got["t"].match_code, got["t"].trip_position, got["t"].bus) == ("B40", 2, 1234)

@@ -62,6 +62,8 @@ def test_day_with_an_empty_feed_is_not_processed(spark, small):
     assert run.blocked_days == [dt.date(2025, 3, 4)]
     days = {r[0] for r in run.finished.select("service_date").distinct().collect()}
     assert days == {dt.date(2025, 3, 3)}
+    for taps in (run.rides, run.metro):  # taps do not need that feed and keep both days
+        assert {r[0] for r in taps.select("service_date").distinct().collect()} == {dt.date(2025, 3, 3), dt.date(2025, 3, 4)}
     open_run = RideRun(spark, feeds, dt.date(2025, 3, 3), dt.date(2025, 3, 4), run.cfg.with_(complete_days_only=False))
     assert open_run.blocked_days == []
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 from farelink.config import DEFAULT
 from farelink.operators import sequence
@@ -119,3 +120,11 @@ def test_new_rows_is_set_difference_with_null_equal(spark):
     inc = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "a int, b string")
     ex = spark.createDataFrame([(1, None), (3, "y")], "a int, b string")
     assert [tuple(r) for r in sequence.new_rows(inc, ex).collect()] == [(2, "x")]
+
+
+def test_a_very_busy_card_day_is_linked_like_a_quiet_one_and_in_little_time(spark):
+    rng = random.Random(11)
+    taps = [(s, rng.choice([1, 2, 3, 4, 5, None])) for s in range(14400, 14400 + 40_000)]
+    start = time.monotonic()
+    assert _linked(spark, [_tap("busy", s, r) for s, r in taps]) == _fold(taps)
+    assert time.monotonic() - start < 30
