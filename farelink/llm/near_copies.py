@@ -41,7 +41,7 @@ FREQUENCY_BITS = 19
 GROUP_ROWS = 200_000
 #: As many ids of 8 bytes are sent to all executors at most; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
-MAX_KNOWN = 2_000_000
+MAX_KNOWN = 400_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)

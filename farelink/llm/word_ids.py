@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 WORD_END = "</w>"
 TRAILING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 600_000
 
 
 def vocabulary_path(folder: str | None, name: str) -> str:
