@@ -260,4 +260,4 @@ def _sets_of(pairs: DataFrame, documents: DataFrame, texts: DataFrame, below: in
     chosen = stage(documents.join(members, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     if chosen.count() <= BROADCAST_IDS:  # then the texts need not be shuffled to find those of the chosen ids
         chosen = F.broadcast(chosen)
-    return texts.join(chosen, "doc_id", "left_semi").mapInArrow(run, "set_id long, n long, shingles binary")
+    return stage(texts.join(chosen, "doc_id", "left_semi").mapInArrow(run, "set_id long, n long, shingles binary"))
