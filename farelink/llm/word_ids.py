@@ -61,26 +61,27 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         """Words of letters alone, maybe with punctuation behind them, are encoded together; others one by one."""
-        letters, rest, split = set(), [], {}
+        letters, rest, split = {}, [], {}
         for raw in words:
             word = raw.decode()
             core = word.rstrip(TRAILING)
             if core.isalpha():
-                tail = word[len(core):].encode()
+                key = raw[: len(raw) - len(word) + len(core)]  # what follows is ASCII
+                tail = raw[len(key) :]
                 if tail:
-                    split[raw] = (core.encode(), tail)
+                    split[raw] = (key, tail)
                     if tail not in self.known and tail not in words:
                         rest.append(tail.decode())
-                letters.add(core)
+                if key not in self.known:
+                    letters[core] = key
             else:
                 rest.append(word)
-        letters = [w for w in letters if w.encode() not in self.known]
         ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(letters):
             data, start = ids.tobytes(), 0
-            for word, end in zip(letters, (ends * 4).tolist()):
-                self.known[word.encode()] = data[start:end]
+            for key, end in zip(letters.values(), (ends * 4).tolist()):
+                self.known[key] = data[start:end]
                 start = end
         else:
             rest += letters
