@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT
-from farelink.operators import alighting, boarding, calendar, matching, network, reports, sequence
+from farelink.operators import alighting, boarding, calendar, matching, network, quality, reports, sequence
+from farelink.plans.physical import stage
 from farelink.plans.rides import RideRun, tap_day_range
 from farelink.plans.workspace import fresh_dir
 from farelink.sources import taps as tapsrc
@@ -473,6 +474,34 @@ def rule_yield(spark: SparkSession, root: str) -> DataFrame:
     return reports.rule_yield(_run(spark, root).finished)
 
 
+def unmatched_rides_by_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Rides left without a trip per day and declared route, by why no rule fitted."""
+    run = _run(spark, root)
+    return quality.unmatched_rides_by_cause(run.matched, run.dispatch, run.observed_times)
+
+
+def alighting_yield_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Share of located rides per day and matched route that each alighting method resolved."""
+    return quality.alighting_yield_by_route(_run(spark, root).finished)
+
+
+def journey_origin_destination(spark: SparkSession, root: str) -> DataFrame:
+    """Whole journeys between first boarding and last alighting stop, per day and time of day."""
+    return quality.journey_origin_destination(_run(spark, root).finished)
+
+
+def trip_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Riders boarding, leaving and on board at every stop of the trips in use."""
+    run = _run(spark, root)
+    return quality.trip_load_profile(run.finished, run.stop_times, run.downstream)
+
+
+def habit_alighting_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often the habit rule finds the stop that other taps give."""
+    run = _run(spark, root)
+    return quality.habit_alighting_accuracy(stage(run.finished), run.downstream, run.stops_by_day, run.cfg)
+
+
 # ---- streaming ----------------------------------------------------------------------------------
 def land_taps_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the card tap feed into a fresh store under the session's working folder; return the store."""

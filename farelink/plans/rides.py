@@ -42,6 +42,17 @@ def tap_day_range(card_taps: DataFrame, cutoff_hour: int = 4) -> tuple[dt.date,
     return row["a"], row["b"]
 
 
+def day_spans(days: list[dt.date], gap: int = 1) -> list[list[dt.date]]:
+    """Split ascending days into groups whose neighbours lie at most ``gap`` days apart."""
+    spans: list[list[dt.date]] = []
+    for day in days:
+        if spans and (day - spans[-1][-1]).days <= gap:
+            spans[-1].append(day)
+        else:
+            spans.append([day])
+    return spans
+
+
 class RideRun:
     """All stages of one run over the service days ``first``..``last``.
 
