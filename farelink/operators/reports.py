@@ -136,17 +136,28 @@ def source_completeness(
     complete only when all five feeds have rows."""
     from farelink.operators.calendar import calendar_spine
 
-    counted = (
-        cash_transactions.select(service_date("ts", cutoff_hour).alias("service_date"), F.lit("cash").alias("feed"))
-        .unionByName(card_taps.select(service_date("dthr_operation", cutoff_hour).alias("service_date"), F.lit("card").alias("feed")))
-        .unionByName(bus_dispatch.select(yyyymmdd_date("sar_date").alias("service_date"), F.lit("dispatch").alias("feed")))
-        .unionByName(observed_trips.select(yyyymmdd_date("sdap_date").alias("service_date"), F.lit("observed_trips").alias("feed")))
-        .unionByName(
-            observed_stop_events.select(yyyymmdd_date("sdap_date").alias("service_date"), F.lit("observed_stops").alias("feed"))
-        )
-    )
     f = first if isinstance(first, dt.date) else dt.date.fromisoformat(str(first))
     la = last if isinstance(last, dt.date) else dt.date.fromisoformat(str(last))
+    after = la + dt.timedelta(days=1)
+
+    def timed(df: DataFrame, ts: str, feed: str) -> DataFrame:
+        start, end = (F.lit(f"{d} {cutoff_hour:02}:00:00").cast("timestamp_ntz") for d in (f, after))
+        return df.where((F.col(ts) >= start) & (F.col(ts) < end)).select(
+            service_date(ts, cutoff_hour).alias("service_date"), F.lit(feed).alias("feed")
+        )
+
+    def dated(df: DataFrame, day: str, feed: str) -> DataFrame:
+        within = (F.col(day) >= f.strftime("%Y%m%d")) & (F.col(day) < after.strftime("%Y%m%d"))
+        return df.where(within).select(yyyymmdd_date(day).alias("service_date"), F.lit(feed).alias("feed"))
+
+    # The bounds are on the raw columns, so a short range reads only its own days.
+    counted = (
+        timed(cash_transactions, "ts", "cash")
+        .unionByName(timed(card_taps, "dthr_operation", "card"))
+        .unionByName(dated(bus_dispatch, "sar_date", "dispatch"))
+        .unionByName(dated(observed_trips, "sdap_date", "observed_trips"))
+        .unionByName(dated(observed_stop_events, "sdap_date", "observed_stops"))
+    )
     counts = (
         counted.where(F.col("service_date").between(F.lit(f), F.lit(la)))
         .groupBy("service_date", "feed")
