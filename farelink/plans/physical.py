@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelink.plans.workspace import work_dir
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast-hint ``df`` if it has at most ``max_rows`` rows; otherwise return it unchanged."""
@@ -23,27 +25,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _checkpoint_dir(df: DataFrame) -> str | None:
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    return None
-
-
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise a stage: reliable checkpoint when a checkpoint folder is configured, else cache.
-
-    The cache fallback keeps plans short in sessions without a shared folder (notebooks, small runs).
-    """
-    if _checkpoint_dir(df):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    """Materialise a stage as a reliable checkpoint in the session's working folder (see ``work_dir``)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def interval_join(
