@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from functools import lru_cache
 
-import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-WORD_END = "</w>"
-TRAILING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 MAX_KNOWN = 600_000
+#: Byte-level vocabularies write a byte as the character of that number, or from 256 on if it is blank or not printable.
+BYTE_SIGNS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b == 32 or not chr(b).isprintable())}
 
 
 def vocabulary_path(folder: str | None, name: str) -> str:
@@ -25,10 +26,42 @@ def vocabulary_path(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class KnownWords(dict):
+    """Ids of words, as bytes; a word not met before is encoded when it is looked up.
+
+    Printable Latin-1 words are cut here and go to the model piece by piece, without the tokenizer's other steps,
+    which would leave them as they are.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, pieces: str):
+        self.tokenizer, self.model, self.cut = tokenizer, tokenizer.model.tokenize, regex.compile(pieces).findall
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def __missing__(self, raw: bytes) -> bytes:
+        word = raw.decode()
+        if not word.isascii():
+            if max(word) > "\xff":
+                return self._keep(raw, whole_text(self.tokenizer, word))
+            word = word.lower()
+        if not word.isprintable():
+            return self._keep(raw, whole_text(self.tokenizer, word))
+        if not word.isalpha():
+            pieces = self.cut(word)
+            if len(pieces) > 1:
+                return self._keep(raw, b"".join([self[p.encode()] for p in pieces]))
+        signs = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return self._keep(raw, b"".join([self.id_bytes[t.id] for t in self.model(signs)]))
+
+    def _keep(self, raw: bytes, ids: bytes) -> bytes:
+        self[raw] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes UTF-8 texts to little-endian unsigned 32-bit ids, without special tokens.
 
-    At most ``max_known`` words are remembered; then the memory starts anew, which costs time only.
+    At most ``max_known`` words are remembered, and those of one call; then the memory starts anew, which costs
+    time only.
     """
 
     def __init__(self, path: str, max_known: int = MAX_KNOWN):
@@ -36,59 +69,27 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.ends_word[i] = token.endswith(WORD_END)
         self.special = tuple(t["content"].lower().encode() for t in spec["added_tokens"])
-        self.known: dict[bytes, bytes] = {}
+        self.known = KnownWords(self.tokenizer, spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.max_known = max_known
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, as bytes (four for each id)."""
-        lowered = [t.lower() for t in texts]
-        words = [t.split() for t in lowered]
         if len(self.known) > self.max_known:
-            self.known = {}
-        self._learn(set().union(*words).difference(self.known))
-        ids = self.known.__getitem__
-        return [
-            self._plain(t.decode()) if any(s in low for s in self.special) else b"".join(map(ids, w))
-            for t, low, w in zip(texts, lowered, words)
-        ]
-
-    def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Words of letters alone, maybe with punctuation behind them, are encoded together; others one by one."""
-        letters, rest, split = {}, [], {}
-        for raw in words:
-            word = raw.decode()
-            core = word.rstrip(TRAILING)
-            if core.isalpha():
-                key = raw[: len(raw) - len(word) + len(core)]  # what follows is ASCII
-                tail = raw[len(key) :]
-                if tail:
-                    split[raw] = (key, tail)
-                    if tail not in self.known and tail not in words:
-                        rest.append(tail.decode())
-                if key not in self.known:
-                    letters[core] = key
-            else:
-                rest.append(word)
-        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(letters):
-            data, start = ids.tobytes(), 0
-            for key, end in zip(letters.values(), (ends * 4).tolist()):
-                self.known[key] = data[start:end]
-                start = end
-        else:
-            rest += letters
-        for word, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[word.encode()] = np.array(e.ids, "<u4").tobytes()
-        for raw, (core, tail) in split.items():
-            self.known[raw] = self.known[core] + self.known[tail]
+            self.known.clear()
+        return [self._encode(t) for t in texts]
+
+    def _encode(self, text: bytes) -> bytes:
+        lowered = text.lower()
+        if any(s in lowered for s in self.special):
+            return whole_text(self.tokenizer, text.decode())
+        return b"".join(map(self.known.__getitem__, lowered.split()))
+
+
+def whole_text(tokenizer: Tokenizer, text: str) -> bytes:
+    """The ids that the tokenizer itself gives."""
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
