@@ -95,8 +95,11 @@ def board_observed_clock(rides: DataFrame, events: DataFrame, cfg: RideConfig =
 
 
 def board_observed_service(rides: DataFrame, events: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
-    """The same on the service date and 28-hour clock, for rides still without a stop."""
-    return _observed_pick(_unset(rides), events, "service_date", "service_sec", cfg)
+    """The same on the service date and 28-hour clock, for rides still without a stop.
+
+    Before midnight both clocks agree, so only later rides can find an event that the wall clock missed."""
+    late = _unset(rides).where(F.col("service_sec") >= 86400)
+    return _observed_pick(late, events, "service_date", "service_sec", cfg)
 
 
 def board_nearest_scheduled(rides: DataFrame, stop_times: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:

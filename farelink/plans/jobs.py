@@ -335,11 +335,13 @@ def _traced_board(spark, root, name, *extra) -> DataFrame:
 
 
 def board_shuttle(spark: SparkSession, root: str) -> DataFrame:
-    return _traced_board(spark, root, "shuttle")
+    run = _run(spark, root)
+    return _flat_board(boarding.board_shuttle(run.to_board, run.stop_times, run.cfg))
 
 
 def board_observed_clock(spark: SparkSession, root: str) -> DataFrame:
-    return _traced_board(spark, root, "observed_clock")
+    run = _run(spark, root)
+    return _flat_board(boarding.board_observed_clock(run.to_board, run.observed_events, run.cfg))
 
 
 def board_observed_service(spark: SparkSession, root: str) -> DataFrame:
@@ -383,8 +385,8 @@ def _alighting_run(spark, root, **kw) -> RideRun:
 
 
 def next_tap_pairs(spark: SparkSession, root: str) -> DataFrame:
-    run = _alighting_run(spark, root)
-    return run.alight_trace["pairs"]
+    run = _run(spark, root)
+    return alighting.next_tap_pairs(alighting.narrow_rides(run.boarded), run.taps, run.metro)
 
 
 def last_first_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -408,7 +410,8 @@ def infer_alightings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alight_shuttle(spark: SparkSession, root: str) -> DataFrame:
-    return _alight_out(_alighting_run(spark, root).alight_trace["shuttle"])
+    run = _run(spark, root)
+    return _alight_out(alighting.alight_shuttle(run.matched, run.stop_times, run.cfg))
 
 
 def alight_before_metro(spark: SparkSession, root: str) -> DataFrame:
@@ -445,12 +448,11 @@ def alight_history_recursive(spark: SparkSession, root: str) -> DataFrame:
     return run.alighted.select("tap_id", "service_date", "alight_stop", "alight_method")
 
 
-def alight_next_day(spark: SparkSession, root: str) -> DataFrame:
-    """Next-day alighting at its default setting (off): no rides are resolved by it."""
-    run = _alighting_run(spark, root)
-    if "next_day" in run.alight_trace:
-        return _alight_out(run.alight_trace["next_day"])
-    return spark.createDataFrame([], "tap_id string, alight_stop int, alight_method int")
+def alight_next_day(spark: SparkSession, root: str, enabled: bool = DEFAULT.next_day_alighting) -> DataFrame:
+    """Rides resolved by next-day alighting; none unless ``enabled``."""
+    if not enabled:
+        return spark.createDataFrame([], "tap_id string, alight_stop int, alight_method int")
+    return _alight_out(_alighting_run(spark, root, cfg=DEFAULT.with_(next_day_alighting=True)).alight_trace["next_day"])
 
 
 # ---- finished rides and reports -----------------------------------------------------------------

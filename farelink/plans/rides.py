@@ -264,16 +264,20 @@ class RideRun:
         return self._keep(matching.flatten_trip(m))
 
     @cached_property
-    def boarded(self) -> DataFrame:
-        r = self.matched.withColumn(
+    def to_board(self) -> DataFrame:
+        """Matched rides with the wall-clock second, as the boarding rules read them."""
+        return self.matched.withColumn(
             "wall_sec",
             F.when(F.col("service_sec") >= 86400, F.col("service_sec") - 86400).otherwise(F.col("service_sec")),
         )
+
+    @cached_property
+    def boarded(self) -> DataFrame:
         history = None if self.history is None else self.history.select(
             "card_id", "service_date", "service_sec", "route", "direction", "board_stop", "board_method"
         )
         b = boarding.infer_boardings(
-            r, self.stop_times, self.observed_events, history, self.handoffs, self.cfg, stage=self._keep,
+            self.to_board, self.stop_times, self.observed_events, history, self.handoffs, self.cfg, stage=self._keep,
             trace=self.board_trace,
         )
         return boarding.flatten_board(b).drop("wall_sec")
