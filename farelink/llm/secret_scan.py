@@ -3,7 +3,9 @@
 Strings that no pattern names are judged by Shannon entropy. A window slides over each candidate; the counts
 of its characters, and with them the entropy, are updated by the character that enters and the one that
 leaves. Each class of characters has its own threshold, as 16 hex digits can never look as random as 64 base64
-signs. An allow list suppresses candidates that are random by nature but no secret.
+signs. One window over the threshold is enough to report the whole candidate, so no part of a secret is left over.
+Names and slugs made of words are no candidates, and an allow list suppresses what is random but no secret.
+Letters of one case alone cannot be told from a long word and are not reported.
 """
 
 from __future__ import annotations
@@ -29,13 +31,17 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-#: Character classes from narrow to wide: what a candidate may consist of, and the least bits for each sign.
+SEPARATORS = re.compile(r"[-_/+=]+")
+#: Character classes from narrow to wide: what a candidate without its separators may consist of, and the least bits
+#: for each sign. Of random strings over 16, 32 and 62 signs, 99 % reach these bits in a single window.
 CLASSES = (
-    ("digits", re.compile(r"[0-9]+"), math.inf),
-    ("hex", re.compile(r"[0-9a-fA-F]+"), 3.0),
-    ("one_case", re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 3.7),
-    ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
+    ("digits", re.compile(r"[0-9]*"), math.inf),
+    ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.9),
+    ("one_case", re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 3.34),
+    ("base64", re.compile(r"[A-Za-z0-9]+"), 3.64),
 )
+#: Words, joined by separators or by capitals, each perhaps with a number behind it.
+WORDS = re.compile(r"(?:(?:[a-z]*+(?:[A-Z]{1,5}+[a-z]{2,}+)*+|[A-Z][a-z]?|[A-Z]++)[0-9]*+(?:[-_/+=]++|$))++")
 #: UUIDs, subresource hashes, data addresses and what is marked as an example are random but not secret.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
@@ -85,12 +91,12 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int, fl
     found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if word.isalpha() or allowed.fullmatch(word):
+        if WORDS.fullmatch(word) or allowed.fullmatch(word):
             continue
-        least = next(bits for _, signs, bits in CLASSES if signs.fullmatch(word))
+        bare = SEPARATORS.sub("", word)
+        least = next(bits for _, signs, bits in CLASSES if signs.fullmatch(bare))
         if least < math.inf and (span := random_span(word, least)):
-            start, end = m.start() + span[0], m.start() + span[1]
-            found.append(("entropy", start, end, round(span[2], 4)))
+            found.append(("entropy", *m.span(), round(span[2], 4)))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

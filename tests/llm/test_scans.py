@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 from collections import Counter
 
 from farelink.llm import license_scan, personal_data, secret_scan
@@ -48,6 +50,18 @@ def test_entropy_counts_follow_the_window():
     assert secret_scan.random_span("a" * 50, 1.0) is None
 
 
+def test_random_strings_are_found_whole_and_names_are_not():
+    rng, allowed = random.Random(4), secret_scan.compile_allowed(secret_scan.ALLOWED)
+    lower, upper = string.ascii_lowercase, string.ascii_uppercase
+    for signs in (lower + upper + string.digits, lower + string.digits, upper + "234567", lower + upper + string.digits + "-_"):
+        for size in (20, 32, 40):  # made up for the test
+            tokens = ["".join(rng.choices(signs, k=size)) for _ in range(500)]
+            whole = [("entropy", 4, 4 + size) in [x[:3] for x in secret_scan.find_secrets(f"see {t} there", allowed)] for t in tokens]
+            assert sum(whole) >= 0.95 * len(tokens), (signs, size)
+    names = "how-to-bake-a-cake-in-10-minutes AbstractSingletonProxyFactoryBean2 get_user_name_from_database_v2 JSONHttpRequestHandlerFactory"
+    assert secret_scan.find_secrets(f"{names} {'z' * 50_000}1z 2024-01-02/2024-02-03/7", allowed) == []
+
+
 def test_redaction_keeps_rows_columns_and_other_text(spark):
     docs = _docs(spark, TEXTS)
     out = {r.doc_id: r for r in secret_scan.redact_secrets(docs).collect()}
