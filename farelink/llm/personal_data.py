@@ -63,6 +63,22 @@ class Kind:
     least: float = 0.0
 
 
+#: Length of a bank account number (IBAN) by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """An account number as long as its country code prescribes, so that words or numbers behind it play no part."""
+    by_length = (rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}+" for n, codes in ACCOUNT_LENGTHS.items())
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(by_length)})(?![A-Za-z0-9])"
+
+
 EMAIL_SIGN = "[A-Za-z0-9._%+-]"
 KINDS = (
     Kind("email", rf"(?:\G|(?<!{EMAIL_SIGN})){EMAIL_SIGN}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -71,7 +87,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){12,}+", lambda m: F.length(_digits(m)).between(13, 19) & luhn(_digits(m)),
          0.7, "card|visa|master|credit|debit|payment", "order|serial|tracking"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|tel|call|mobile|fax|whatsapp"),
-    Kind("account", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+", mod_97, 0.8, "iban|account|bank|konto|compte|cuenta"),
+    Kind("account", _account_pattern(), mod_97, 0.8, "iban|account|bank|konto|compte|cuenta"),
     Kind("tax_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~m.rlike("^(000|666|9)|-00-|-0000$"), 0.3, "ssn|social security|tax", least=0.5),
 )

@@ -91,6 +91,14 @@ def test_personal_data_equals_plain_patterns(spark):
     assert [x[0] for x in found[16]] == ["account"] and found[19] == [("tax_id", 4, 15)] and found[20] == []
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    plain, spaced = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00"  # the standard's public examples
+    texts = [f"{plain} Please quote 7", f"{spaced} BIC COBADEFFXXX", f"{spaced} {plain}", f"{plain}1", f"{plain[:-1]}1 A", f"to {plain}."]
+    found = _spans(personal_data.find_personal_data(_docs(spark, texts)))
+    accounts = {i: [x[1:] for x in spans if x[0] == "account"] for i, spans in found.items()}
+    assert accounts == {0: [(0, 22)], 1: [(0, 27)], 2: [(0, 27), (28, 50)], 3: [], 4: [], 5: [(3, 25)]}
+
+
 def test_many_matches_have_right_starts_and_context_moves_the_score(spark):
     text = "é a@b.cc " * 1500
     docs = _docs(spark, [text, "write to a@b.cc", "noreply a@b.cc"])
