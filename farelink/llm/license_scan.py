@@ -1,94 +1,127 @@
 """Licences of files, from their own notices and from licence files in the folders above them.
 
-A notice is compared with known licence notices by the cosine of their TF-IDF vectors. Files without a notice of
-their own inherit the licence of the nearest folder above them that holds a licence file. All of it is built-in
-Spark expressions and joins.
+Words around each mention of a licence, across line ends, are compared with the headers and texts of known licences
+by the cosine of their TF-IDF vectors. Files without a notice of their own inherit the licence of the nearest folder
+above them that holds a licence file. All of it is built-in Spark expressions and joins.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelink.plans.physical import stage
 
-#: How common licences are announced in a header or at the top of a licence file. A licence may have several.
+GNU = (
+    ("GPL-1.0", "", "1", "February 1989"), ("GPL-2.0", "", "2", "June 1991"), ("GPL-3.0", "", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library", "2", "June 1991"), ("LGPL-2.1", "Lesser", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser", "3", "29 June 2007"), ("AGPL-3.0", "Affero", "3", "19 November 2007"),
+)
+GNU_FORMS = (
+    "This work is licensed under the GNU {} General Public License, version {}",
+    "under the terms of the GNU {} General Public License as published by the Free Software Foundation, either version {} of the License, or",
+    "under the terms of the GNU {} General Public License version {} as published by the Free Software Foundation",
+    "under the terms of version {1} of the GNU {0} General Public License",
+    "GNU {} General Public License Version {}, {}",
+)
+COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution ShareAlike", "BY-ND": "Attribution NoDerivatives", "BY-NC": "Attribution NonCommercial",
+    "BY-NC-SA": "Attribution NonCommercial ShareAlike", "BY-NC-ND": "Attribution NonCommercial NoDerivatives",
+}
+#: How licences are announced in a header or at the top of a licence file: rank, licence, words. Of the notices found,
+#: those of the highest rank count: the BSD licences begin alike, and a later clause tells which one it is.
 NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0, Creative Commons Attribution 4.0 International"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0, Creative Commons Attribution ShareAlike 4.0 International"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution NonCommercial 4.0 International"),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    (0, "Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    (0, "Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    (0, "Apache-1.1", "The Apache Software License, Version 1.1"),
+    (0, "MIT", "Released under the MIT License"),
+    (0, "MIT", "The MIT License"),
+    (0, "MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    (0, "BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"),
+    (0, "ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    (0, "BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    (1, "BSD-3-Clause", "the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    (2, "BSD-4-Clause", "All advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    *((0, name, form.format(kind, version, date)) for name, kind, version, date in GNU for form in GNU_FORMS),
+    (0, "GPL", "licensed under the GNU General Public License"),
+    (0, "LGPL", "licensed under the GNU Lesser General Public License"),
+    *((0, f"MPL-{v}", f"subject to the terms of the Mozilla Public License, v. {v}") for v in ("1.0", "1.1", "2.0")),
+    *((0, f"MPL-{v}", f"Mozilla Public License Version {v}") for v in ("1.0", "1.1", "2.0")),
+    *((0, f"EPL-{v}", f"under the terms of the Eclipse Public License v{v}") for v in ("1.0", "2.0")),
+    *((0, f"EPL-{v}", f"Eclipse Public License v {v}") for v in ("1.0", "2.0")),
+    *((0, f"CC-{k}-{v}", text.format(k, v, full)) for k, full in COMMONS.items() for v in ("1.0", "2.0", "2.5", "3.0", "4.0")
+      for text in ("Licensed under CC {0} {1}", "Creative Commons {2} {1}")),
+    (0, "CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal"),
+    (0, "CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    (0, "Unlicense", "This is free and unencumbered software released into the public domain"),
 )
-TERM = r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*"
-MENTIONS = r"(?i)licen[cs]|permission is hereby|redistribution and use|public domain|creative commons|\bCC[ -]?BY|\bCC0"
+#: Words that name a licence. The first of them in a notice is laid over the same word in a text.
+ANCHORS = ("endorse", "advertising", "unencumbered", "redistribution", "permission", "apache", "mit", "gnu", "mozilla", "eclipse", "commons", "cc")
+TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
+MENTIONS = rf"(?i)(?<![a-z])(?:{'|'.join(ANCHORS)})(?![a-z])"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)(\.[a-z]+)?$"
 MIN_COSINE = 0.6
-MATCH = "struct<score:double,license:string>"
 
 
 def _terms(text: str) -> list[str]:
-    return re.findall(TERM, text.lower())
+    return re.findall(TERM, re.sub(r"(?<=[0-9])\.0(?![0-9.])", "", text.lower().replace("licence", "license")))
 
 
 class Notices:
-    """TF-IDF vectors of the known notices, as Spark literals."""
+    """TF-IDF vectors of the known notices, as Spark literals.
+
+    Each term has a weight of its own, so a list of weights stands for a list of terms. Terms that no notice has
+    share the weight ``unseen``.
+    """
 
-    def __init__(self, notices: tuple[tuple[str, str], ...]):
-        seen = Counter(t for _, text in notices for t in set(_terms(text)))
+    def __init__(self, notices: tuple[tuple[int, str, str], ...]):
+        seen = Counter(t for _, _, text in notices for t in set(_terms(text)))
         self.unseen = math.log(1 + len(notices)) + 1
-        self.idf = {t: math.log((1 + len(notices)) / (1 + n)) + 1 for t, n in seen.items()}
-        self.vectors = []
-        for name, text in notices:
-            weights = {t: n * self.idf[t] for t, n in Counter(_terms(text)).items()}
-            norm = math.sqrt(sum(w * w for w in weights.values()))
-            self.vectors.append((name, {t: w / norm for t, w in weights.items()}))
-
-    @staticmethod
-    def _map(weights: dict[str, float]) -> Column:
-        return F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
-
-    def best(self, line: Column) -> Column:
-        """The most similar notice of a line: its cosine and licence; of equal ones the last by name."""
-        terms = F.transform(F.array(F.regexp_extract_all(F.lower(line), F.lit(TERM), 0)), lambda all_: F.transform(
-            F.array_distinct(all_), lambda t: F.struct(t.alias("t"), F.size(F.filter(all_, lambda u: u == t)).alias("n"))))[0]
-        idf = self._map(self.idf)
-        weighted = F.transform(terms, lambda x: F.struct(x["t"].alias("t"), (x["n"] * F.coalesce(F.element_at(idf, x["t"]), F.lit(self.unseen))).alias("w")))
-        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
-
-        def product(x: Column, weights: dict[str, float]) -> Column:
-            notice = self._map(weights)
-            return total(F.transform(x, lambda v: v["w"] * F.coalesce(F.element_at(notice, v["t"]), F.lit(0.0))))
-
-        def compare(x: Column) -> Column:
-            norm = F.sqrt(F.greatest(total(F.transform(x, lambda v: v["w"] * v["w"])), F.lit(1e-9)))
-            return F.array_max(F.array(*(
-                F.struct((product(x, weights) / norm).alias("score"), F.lit(name).alias("license")) for name, weights in self.vectors
-            )))
-
-        return F.transform(F.array(weighted), compare)[0]
-
-
-def detect(text: Column, notices: tuple[tuple[str, str], ...] = NOTICES, min_cosine: float = MIN_COSINE) -> Column:
-    """The best matching licence (score, license) over all lines of a text that speak of one, or null."""
-    known = Notices(notices)
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(MENTIONS))
-    found = F.filter(F.transform(lines, known.best), lambda m: m["score"] >= min_cosine)
+        self.weights = {t: math.log((1 + len(notices)) / (1 + n)) + 1 + i * 1e-9 for i, (t, n) in enumerate(sorted(seen.items()))}
+        by_anchor = defaultdict(list)
+        for rank, name, text in notices:
+            terms = _terms(text)
+            anchor = next(a for a in ANCHORS if a in terms)
+            weights = sorted({self.weights[t] for t in terms})
+            by_anchor[anchor].append(F.struct(
+                F.lit(rank).alias("rank"), F.lit(name).alias("license"), F.lit(terms.index(anchor)).alias("before"), F.lit(len(terms)).alias("size"),
+                F.array(*map(F.lit, weights)).alias("weights"), F.lit(math.sqrt(sum(w * w for w in weights))).alias("norm"),
+            ))
+        self.by_anchor = F.create_map(*(x for a, known in by_anchor.items() for x in (F.lit(self.weights[a]), F.array(*known))))
+        self.anchors = [self.weights[a] for a in by_anchor]
+
+    def matches(self, text: Column) -> Column:
+        """Each notice laid over each place with its anchor: rank, score (the cosine) and license."""
+        plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"(?<=[0-9])\.0(?![0-9.])", "")
+        known = F.create_map(*(F.lit(x) for pair in self.weights.items() for x in pair))
+        terms = F.transform(F.regexp_extract_all(plain, F.lit(TERM), F.lit(0)), lambda t: F.coalesce(F.element_at(known, t), F.lit(self.unseen)))
+        squares = lambda weights: F.aggregate(weights, F.lit(0.0), lambda total, w: total + w * w)
+
+        def score(window: Column, notice: Column) -> Column:
+            seen = F.array_remove(window, self.unseen)
+            norm = squares(F.array_distinct(seen)) + (F.size(window) - F.size(seen)) * self.unseen**2
+            return squares(F.array_intersect(seen, notice["weights"])) / F.sqrt(norm) / notice["norm"]
+
+        def lay(all_: Column, i: Column, notice: Column) -> Column:
+            first = i - notice["before"]
+            window = F.slice(all_, F.greatest(first, F.lit(0)) + 1, notice["size"] + F.least(first, F.lit(0)))
+            best = F.transform(F.array(window), lambda w: score(w, notice))[0]
+            return F.struct(notice["rank"].alias("rank"), F.least(best, F.lit(1.0)).alias("score"), notice["license"].alias("license"))
+
+        def all_matches(all_: Column) -> Column:
+            places = F.filter(F.transform(all_, lambda w, i: F.struct(w.alias("w"), i.alias("i"))), lambda p: p["w"].isin(self.anchors))
+            return F.flatten(F.transform(places, lambda p: F.transform(F.element_at(self.by_anchor, p["w"]), lambda n: lay(all_, p["i"], n))))
+
+        return F.transform(F.array(terms), all_matches)[0]
+
+
+def detect(text: Column, notices: tuple[tuple[int, str, str], ...] = NOTICES, min_cosine: float = MIN_COSINE) -> Column:
+    """The best matching licence (rank, score, license) of a text that speaks of one, or null; of equal ones the last by name."""
+    found = F.filter(Notices(notices).matches(text), lambda m: m["score"] >= min_cosine)
     return F.when(text.rlike(MENTIONS), F.array_max(found))
 
 

@@ -8,9 +8,12 @@ import re
 import string
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from farelink.llm import license_scan, personal_data, secret_scan
 
 ACCESS = "AKIA" + "ABCDEFGH12345678"
+PLAIN = "The tenants signed the lease yesterday and moved in with their two dogs. "
 RANDOM = "q7Zp2LxV9tRm4KcW8sYb3NdF"
 TEXTS = [
     None, "", "plain words only, nothing to hide", f'pässword: x token = "{RANDOM}" end', f"{ACCESS} and {ACCESS}12", "TOKEN=ab secret: abcdef",
@@ -123,6 +126,26 @@ def test_licences_are_found_and_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_licence_headers_and_texts_are_told_apart(spark):
+    gpl = "/* This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License\n" \
+        " * as published by the Free Software Foundation; either version {} of the\n * License, or (at your option) any later version. */"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    clause = "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products derived from\n" \
+        "this software without specific prior written permission."
+    expected = [
+        (gpl.format(2), "GPL-2.0"), (gpl.format(3), "GPL-3.0"), (gpl.replace("General", "Lesser General").format("2.1"), "LGPL-2.1"),
+        ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. ' * 2, "Apache-2.0"),
+        (PLAIN * 5 + "Released under the MIT License.", "MIT"),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc.\n" + PLAIN
+         + "use the GNU Lesser General Public License instead of this License.", "GPL-2.0"),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999", "LGPL-2.1"),
+        (bsd, "BSD-2-Clause"), (f"{bsd}\n{clause}", "BSD-3-Clause"), ("Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC-BY-SA-3.0"),
+        ("The GNU project and the Apache server were discussed at MIT, with permission of the commons.", None), (PLAIN, None),
+    ]
+    rows = _docs(spark, [t for t, _ in expected]).select("doc_id", license_scan.detect(F.col("text"))["license"].alias("license")).collect()
+    assert {r.doc_id: r.license for r in rows} == {i: name for i, (_, name) in enumerate(expected)}
+
+
 def test_scans_of_nothing(spark):
     empty = _docs(spark, ["x"]).where("doc_id < 0")
     assert secret_scan.scan_secrets(empty).count() == personal_data.find_personal_data(empty).count() == 0
