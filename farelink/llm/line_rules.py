@@ -1,7 +1,7 @@
 """Cleaning texts line by line, with built-in Spark expressions alone.
 
-Rules judge each line: navigation bars, symbol noise, shouting, boilerplate phrases, lines without words.
-Lines that fail are removed. Only then is the document judged: it is rejected when too much of its text is
+Rules judge each line: navigation bars, symbol noise, shouting, boilerplate phrases. Lines that fail are removed. Blank lines, rows of numbers and lone brackets are
+no noise and stay, as they give a text its structure. Only then is the document judged: it is rejected when too much of its text is
 gone, or when what it holds is too short or mostly repeats itself.
 """
 
@@ -30,6 +30,10 @@ BOILERPLATE = (
 )
 
 
+#: Signs that lines without letters may consist of: numbers, brackets, and the rules of tables and headings.
+PLAIN_SIGNS = r"[\p{N}\s{}()\[\];,|:+=/-]+"
+
+
 def _share(line: Column, other: str) -> Column:
     """Share of a line's signs (blanks aside) that are not in the class ``other``."""
     signs = F.length(F.regexp_replace(line, f"[{BLANKS}]+", ""))
@@ -58,6 +62,21 @@ def line_passes(line: Column) -> Column:
     )
 
 
+def gives_structure(line: Column) -> Column:
+    """Whether a line without letters is blank, a row of numbers, brackets or a rule, and not symbol noise."""
+    others = F.length(F.regexp_replace(line, PLAIN_SIGNS, ""))
+    return ~line.rlike(r"\p{L}") & (others <= F.greatest(F.length(F.regexp_replace(line, r"\P{N}+", "")), F.lit(3)))
+
+
+def passing_lines(lines: Column) -> Column:
+    """The lines that read like text or give it structure."""
+    return F.filter(lines, lambda x: line_passes(x) | gives_structure(x))
+
+
+def _filled(lines: Column) -> Column:
+    return F.filter(lines, lambda x: x.rlike(f"[^{BLANKS}]"))
+
+
 def _repeated_words(words: Column, runs: Column) -> Column:
     """Words in runs of eight that occur twice or more.
 
@@ -92,8 +111,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     positions = F.when(F.size("words") >= RUN, F.sequence(F.lit(0), F.size("words") - RUN)).otherwise(F.array().cast("array<int>"))
     runs = F.transform(positions, lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(RUN))))
-    filled = F.filter("lines", lambda x: x.rlike(f"[^{BLANKS}]"))
-    return texts.select(*row, "doc_id", "text", "words", "lines", runs.alias("runs"), filled.alias("filled")).select(
+    return texts.select(*row, "doc_id", "text", "words", "lines", runs.alias("runs"), _filled(F.col("lines")).alias("filled")).select(
         *row, "doc_id", "text", "lines",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -105,10 +123,11 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _judged(docs: DataFrame, min_kept_share: float, id_col: str, text_col: str, whole_rows: bool) -> DataFrame:
     """Statistics with ``cleaned``, ``kept_share``, ``base_failed`` and ``kept``."""
-    counted = text_statistics(docs, id_col, text_col, whole_rows).withColumn("passing", F.filter("lines", line_passes))
+    counted = text_statistics(docs, id_col, text_col, whole_rows).withColumn("passing", passing_lines(F.col("lines")))
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
     cleaned = F.array_join("passing", "\n")
-    share = F.length(cleaned) / F.greatest(F.length("text"), F.lit(1))
+    size = lambda lines: F.length(F.array_join(_filled(F.col(lines)), "\n"))
+    share = size("passing") / F.greatest(size("lines"), F.lit(1))
     return counted.withColumns(
         {"cleaned": cleaned, "kept_share": F.round(share, 4), "base_failed": base_failed, "kept": ~base_failed & (share >= min_kept_share)}
     )
@@ -117,7 +136,8 @@ def _judged(docs: DataFrame, min_kept_share: float, id_col: str, text_col: str,
 def clean_lines(docs: DataFrame, min_kept_share: float = MIN_KEPT_SHARE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The statistics of every document, its text without failing lines, and whether to keep it.
 
-    ``cleaned`` is the text of the lines that pass; ``kept_share`` the share of characters in them;
+    ``cleaned`` is the text of the lines that pass; ``kept_share`` the share of characters in them,
+    blank lines aside;
     ``base_failed``: fewer than 20 words, or over 30 % of the words in repeated runs; ``kept``: not failed and at
     least ``min_kept_share`` of the text left. A null or empty text has counts of 0 and is not kept. A null
     document id stays null and repeated rows are judged each. Other columns play no part. Nothing is shuffled.

@@ -59,6 +59,16 @@ def test_documents_lose_failing_lines_or_go(spark):
     assert [tuple(r) for r in out.collect()] == [(0, f"{PROSE}\n{second}", len(PROSE) + 1 + len(second), "en")]
 
 
+def _cleaned(spark, texts):
+    return [r.cleaned for r in line_rules.clean_lines(_docs(spark, texts)).orderBy("doc_id").collect()]
+
+
+def test_blank_lines_numbers_and_brackets_stay(spark):
+    text = f"{PROSE}\n\n{PROSE}\n1850 12.5 17\n| 3 | 4 |\n|---|---|\nreturn total;\n" + "}\n});"
+    assert _cleaned(spark, [text, f"{PROSE}\n*** ### $$$ %%%\n!!!!!!!!", "*** ###\n" * 40 + "\n" * 5000]) == [text, PROSE, "\n" * 5000]
+    assert not line_rules.clean_lines(_docs(spark, ["*** ###\n" * 40 + "\n" * 5000])).first().kept
+
+
 def test_classifier_tells_noise_from_text_it_has_not_seen(spark):
     rng = random.Random(2)
     words = PROSE.lower().split()
