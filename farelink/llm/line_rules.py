@@ -1,6 +1,7 @@
 """Cleaning texts line by line, with built-in Spark expressions alone.
 
-Rules judge each line: navigation bars, symbol noise, shouting, boilerplate phrases. Lines that fail are removed. Blank lines, rows of numbers and lone brackets are
+Rules judge each line: navigation bars, symbol noise, shouting, boilerplate phrases; and runs of short lines without
+end punctuation, as menus have them. Lines that fail are removed. Blank lines, rows of numbers and lone brackets are
 no noise and stay, as they give a text its structure. Only then is the document judged: it is rejected when too much of its text is
 gone, or when what it holds is too short or mostly repeats itself.
 """
@@ -30,6 +31,11 @@ BOILERPLATE = (
 )
 
 
+#: A line as menus have them: a few words and nothing else, so without end punctuation.
+MENU_ENTRY = r"^[\s•·*>»›-]*+(?!.*\p{Lo}{12})\p{L}[\p{L}\p{M}&'’/-]*+(?:[\x20\t]++[\p{L}\p{M}&'’/-]++){0,4}+\s*+$"
+#: Lines that may stand between entries: blank ones, and entries with numbers.
+BETWEEN_ENTRIES = r"^(?:[\p{L}\p{M}\p{N}&'’/-]++[\x20\t]*+){0,5}+\s*+$"
+MENU_CHARS = 60
 #: Signs that lines without letters may consist of: numbers, brackets, and the rules of tables and headings.
 PLAIN_SIGNS = r"[\p{N}\s{}()\[\];,|:+=/-]+"
 
@@ -69,8 +75,16 @@ def gives_structure(line: Column) -> Column:
 
 
 def passing_lines(lines: Column) -> Column:
-    """The lines that read like text or give it structure."""
-    return F.filter(lines, lambda x: line_passes(x) | gives_structure(x))
+    """The lines that read like text or give it structure, without menus: three or more entries in a row.
+
+    One or two short lines without end punctuation are headings. Each line is coded by one letter (entry, between
+    entries, other), so that a pattern finds the runs in one pass and turns their entries into ``x``.
+    """
+    kind = lambda x: F.when(F.length(x) > MENU_CHARS, "o").when(x.rlike(MENU_ENTRY), "e").when(x.rlike(BETWEEN_ENTRIES), "b").otherwise("o")
+    codes = F.array_join(F.transform(lines, kind), "")
+    marked = F.split(F.regexp_replace(codes, r"(?:(?!^)\G(b*+)|(?=e(?:b*+e){2}))e", "$1x"), "")
+    keep = lambda marks: F.filter(lines, lambda x, i: (F.get(marks, i) != "x") & (line_passes(x) | gives_structure(x)))
+    return F.transform(F.array(marked), keep)[0]
 
 
 def _filled(lines: Column) -> Column:

@@ -63,6 +63,14 @@ def _cleaned(spark, texts):
     return [r.cleaned for r in line_rules.clean_lines(_docs(spark, texts)).orderBy("doc_id").collect()]
 
 
+def test_menus_go_and_headings_stay(spark):
+    menu = "Home\nProducts\n\nTop 10\nAbout us\nTerms and conditions"
+    texts = [f"{menu}\n{PROSE}", f"The old mill\nA memoir\n{PROSE}\nThe river\n{PROSE}\nThe village\n{PROSE}", "Home\nProducts\nAbout us", "Yes.\nNo.\nPerhaps."]
+    assert _cleaned(spark, texts) == [f"\nTop 10\n{PROSE}", texts[1], "", texts[3]]
+    entries = "\n".join(f"{a}{b} {c}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst" for c in "abcdefghijklmnopqrst")
+    assert not line_rules.clean_lines(_docs(spark, [entries])).first().kept and _cleaned(spark, [f"{entries}\n{PROSE}"]) == [PROSE]
+
+
 def test_blank_lines_numbers_and_brackets_stay(spark):
     text = f"{PROSE}\n\n{PROSE}\n1850 12.5 17\n| 3 | 4 |\n|---|---|\nreturn total;\n" + "}\n});"
     assert _cleaned(spark, [text, f"{PROSE}\n*** ### $$$ %%%\n!!!!!!!!", "*** ###\n" * 40 + "\n" * 5000]) == [text, PROSE, "\n" * 5000]
