@@ -1,12 +1,13 @@
 """Document fingerprints that add up: homomorphic multiset hashes with built-in Spark expressions alone.
 
 A document is the multiset of its paragraphs (lines). Each paragraph is hashed to a wide vector of numbers and
-the fingerprint is the sum of these vectors, each number modulo 2^60. So the order of paragraphs does not
+the fingerprint is the sum of these vectors, each number modulo 2^62. So the order of paragraphs does not
 matter, and a paragraph can be added or removed by adding or subtracting its vector, without the other text.
 
 The vector has two parts. ``EXACT`` numbers come from the SHA-512 of the paragraph: their sums are equal only
 if the paragraphs are. The other numbers are packed counters over the paragraph's runs of three words: each run
-adds one hash bit to each counter. Texts that share runs have correlated counters, which gives a likeness.
+adds one hash bit to each counter. Texts that share runs have correlated counters, which gives a likeness. A
+counter has 31 bits, more than any text that Spark can hold has runs.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 
 EXACT = 8
 RUN = 3
-LANE_BITS = 20
-#: One bit in each of three counters.
-LANES = 1 | 1 << LANE_BITS | 1 << 2 * LANE_BITS
-MODULUS_MASK = (1 << 60) - 1
+PACKED = 30
+LANE_BITS = 31
+#: One bit in each of the two counters of a number.
+LANES = 1 | 1 << LANE_BITS
+MODULUS_MASK = (1 << 2 * LANE_BITS) - 1
 VECTOR = "array<bigint>"
 
 
@@ -51,7 +53,7 @@ def fingerprint(text: Column) -> Column:
     zero = F.struct(*(F.lit(0).cast("bigint").alias(n) for n in names))
     exact = F.aggregate(F.transform(paragraphs, _exact), zero, lambda a, b: _add(a, b, names))
     runs = F.flatten(F.transform(F.transform(paragraphs, lambda p: F.split(p, " ")), _runs))
-    lanes = [f"c{i}" for i in range(LANE_BITS)]
+    lanes = [f"c{i}" for i in range(PACKED)]
     none = F.struct(F.lit(0).cast("bigint").alias("n"), *(F.lit(0).cast("bigint").alias(n) for n in lanes))
     counted = F.aggregate(
         runs, none,
@@ -83,19 +85,18 @@ def as_text(vector: Column) -> Column:
 
 def _counters(vector: Column) -> Column:
     """The counters as differences from their mean: set bits less unset ones."""
-    packed = F.slice(vector, 2, LANE_BITS)
-    shifts = F.array(*(F.lit(k * LANE_BITS) for k in range(3)))
-    one = F.lit((1 << LANE_BITS) - 1)
-    lane = lambda v, k: F.when(k == 0, v).when(k == LANE_BITS, F.shiftright(v, LANE_BITS)).otherwise(F.shiftright(v, 2 * LANE_BITS))
-    return F.flatten(F.transform(packed, lambda v: F.transform(shifts, lambda k: (lane(v, k).bitwiseAND(one) * 2 - vector[0]).cast("double"))))
+    packed = F.slice(vector, 2, PACKED)
+    counts = F.concat(
+        F.transform(packed, lambda v: v.bitwiseAND(F.lit((1 << LANE_BITS) - 1))), F.transform(packed, lambda v: F.shiftright(v, LANE_BITS))
+    )
+    return F.transform(counts, lambda n: (n * 2 - vector[0]).cast("double"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """From 0 (nothing in common) to 1 (equal): the cosine of the counters of two fingerprints.
 
     It estimates the share of common runs of three words, with an error of about 0.13 for unlike texts. Only
-    equal fingerprints give exactly 1. Beyond a million words the counters of a text run into each other;
-    equality still holds there, but the likeness of unequal texts says nothing.
+    equal fingerprints give exactly 1.
     """
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda t, v: t + v)
     both = F.transform(F.array(F.struct(_counters(a).alias("a"), _counters(b).alias("b"))), lambda s: F.struct(

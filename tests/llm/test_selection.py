@@ -165,3 +165,16 @@ def test_fingerprints_add_up_and_forget_the_order(spark):
     ).first()
     assert (row.order, row.different, row.added, row.removed, row.empty, row.same) == (True, False, True, True, True, 1.0)
     assert 0 <= row.other < 0.5 < row.near < 1
+
+
+def test_likeness_holds_for_texts_of_many_million_words(spark):
+    f = lambda text: fingerprints.fingerprint(F.lit(text))
+    row = spark.range(1).select(f(PROSE * 3 + "The end.").alias("a"), f(PROSE * 3 + "Nobody knew.").alias("b"), f("Third one. " * 20).alias("c"))
+    vectors = row.select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near"), fingerprints.likeness(F.col("a"), F.col("c")).alias("other"), "*")
+    once = vectors.first()
+    columns = {n: once[n] for n in "abc"}
+    for _ in range(24):  # the fingerprint of a text repeated 2^24 times
+        columns = {n: [2 * x & fingerprints.MODULUS_MASK for x in v] for n, v in columns.items()}
+    many = spark.createDataFrame([columns], "a array<bigint>, b array<bigint>, c array<bigint>")
+    near, other = many.select(fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("c"))).first()
+    assert near == pytest.approx(once.near) and other == pytest.approx(once.other)
