@@ -236,10 +236,28 @@ def link_near_copies(
     )
 
 
+def _without_repeats(docs: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each value of ``keys``; only rows that are repeated are shuffled with all their columns."""
+    repeated = stage(docs.groupBy(keys).count().where("count > 1").select(keys))
+    n = repeated.count()
+    if n == 0:
+        return docs
+    if n <= BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
+    return docs.join(repeated, keys, "left_anti").unionByName(docs.join(repeated, keys, "left_semi").dropDuplicates(keys))
+
+
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows and columns of ``docs`` without those linked to a document with a lower id."""
-    linked_below = link_near_copies(docs, id_col=id_col, text_col=text_col).where("component_id < doc_id")
-    return docs.join(linked_below.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+    """The rows and columns of ``docs`` without those linked to a document with a lower id.
+
+    Of rows with the same id and text one stays. Rows without an id take part too: their place is given by a hash
+    of their text, from 2^62 up, so that documents with ordinary ids come before them.
+    """
+    text_hash = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    place = F.coalesce(F.col(id_col).cast("long"), text_hash.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62)))
+    single = _without_repeats(docs.withColumns({"_place": place, "_text_hash": text_hash}), ["_place", "_text_hash"])
+    linked_below = link_near_copies(single, id_col="_place", text_col=text_col).where("component_id < doc_id")
+    return single.join(linked_below.select(F.col("doc_id").alias("_place")), "_place", "left_anti").select(docs.columns)
 
 
 def _sets_of(pairs: DataFrame, documents: DataFrame, texts: DataFrame, below: int | None) -> DataFrame:

@@ -142,6 +142,13 @@ def test_one_document_of_each_group_stays(spark):
     assert out.columns == docs.columns and sorted(r.doc_id for r in out.collect()) == [0, 2, 3]
 
 
+def test_repeated_rows_and_rows_without_id_leave_one(spark):
+    other = "Something else entirely, said by nobody in particular."
+    rows = [(1, PROSE), (1, PROSE), (None, PROSE), (None, other), (None, other), (None, other + " Twice."), (5, None), (6, "A third text.")]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4 and {r.doc_id for r in kept} == {1, None, 5, 6}
+
+
 def test_near_copies_of_nothing_and_null_ids(spark):
     assert near_copies.link_near_copies(_docs(spark, ["x"]).where("doc_id > 5")).count() == 0
     rows = spark.createDataFrame([(None, PROSE), (7, PROSE), (7, PROSE)], "doc_id long, text string")
