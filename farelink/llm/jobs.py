@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelink.llm import line_rules, near_copies, packing, personal_data, pieces, rule_classifier, secret_scan, token_files
+from farelink.llm import line_rules, near_copies, packing, personal_data, phrase_index, pieces, rule_classifier, secret_scan, token_files
 from farelink.llm.secret_scan import span_list
 from farelink.llm.word_ids import vocabulary_path
 from farelink.plans.workspace import fresh_dir
@@ -84,3 +84,12 @@ def found_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data.find_personal_data(_documents(spark, folder)).select(
         "doc_id", *(_count(found, k) for k in personal_data.BASE_KINDS), F.sha2(span_list(base), 256).alias("base_sha256"), span_list(found).alias("spans")
     )
+
+
+def quoted_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words and items of the benchmark that it quotes."""
+    found = phrase_index.find_contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near_items",
+    )
