@@ -303,15 +303,17 @@ def downstream_stops(stop_times: DataFrame, loops: DataFrame) -> DataFrame:
     return own.unionByName(closing).distinct()
 
 
-def served_stops(downstream: DataFrame, dwell_events: DataFrame, all_events: DataFrame) -> DataFrame:
+def served_stops(downstream: DataFrame, loops: DataFrame, dwell_events: DataFrame, all_events: DataFrame) -> DataFrame:
     """Mark each downstream stop 'served' (a dwell event of its own trip at its rank; obs_dep is that
-    event's departure), 'not_served' (no such event, but either trip of the loop has stop events that
-    day) or 'unknown'."""
+    event's departure), 'not_served' (no such event, but the trip or the one closing its loop in ``loops``
+    has stop events that day) or 'unknown'."""
     dwell = dwell_events.groupBy(
         "service_date", "block", F.col("dep_key").alias("src_dep_sec"), F.col("position").alias("src_position")
     ).agg(F.min("dep_sec").alias("obs_dep"))
     seen = all_events.select("service_date", "block", F.col("dep_key").alias("trip_dep")).distinct()
-    trips_of_loop = downstream.select("service_date", "block", "dep_sec", "src_dep_sec").distinct()
+    own = downstream.select("service_date", "block", "dep_sec", F.col("dep_sec").alias("src_dep_sec"))
+    closing = loops.select("service_date", "block", "dep_sec", F.col("next_dep_sec").alias("src_dep_sec"))
+    trips_of_loop = own.unionByName(closing).distinct()
     observed_loop = (
         trips_of_loop.join(seen, (trips_of_loop["service_date"] == seen["service_date"]) & (trips_of_loop["block"] == seen["block"])
                            & (seen["trip_dep"] == trips_of_loop["src_dep_sec"]), "inner")

@@ -84,7 +84,7 @@ def trip_ridership(rides: DataFrame) -> DataFrame:
 
 def late_tap_arrivals(card_taps: DataFrame, lag_days: int = 15, cutoff_hour: int = 4) -> DataFrame:
     """Per service day: taps, taps received after the day closed (next day at the cutoff), taps received
-    more than ``lag_days`` after that, and the last receipt time."""
+    more than ``lag_days`` after that, and the last receipt time. Taps without a tap or receipt time do not count."""
     day = service_date("dthr_operation", cutoff_hour)
     close = F.date_add(F.col("service_date"), 1).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(cutoff_hour))
     settled = F.date_add(F.col("service_date"), 1 + lag_days).cast("timestamp_ntz") + F.make_dt_interval(
@@ -92,7 +92,7 @@ def late_tap_arrivals(card_taps: DataFrame, lag_days: int = 15, cutoff_hour: int
     )
     rec = F.col("dthr_reception")
     return (
-        card_taps.where(F.col("dthr_operation").isNotNull())
+        card_taps.where(F.col("dthr_operation").isNotNull() & rec.isNotNull())
         .select(day.alias("service_date"), rec)
         .groupBy("service_date")
         .agg(

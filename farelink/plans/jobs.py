@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT
-from farelink.operators import alighting, boarding, calendar, matching, network, quality, reports, sequence
+from farelink.operators import alighting, boarding, calendar, decoding, demand, devices, matching, network, quality, reports, sequence
 from farelink.plans.physical import stage
 from farelink.plans.rides import RideRun, tap_day_range
 from farelink.plans.workspace import fresh_dir
@@ -177,8 +177,9 @@ def calendar_spine(spark: SparkSession, root: str, first: dt.date = FIRST_DAY, l
     return calendar.calendar_spine(spark, first, last)
 
 
-def service_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).calendar.select("date", "schedule_id", "service_type", "detailed_type", "school_break")
+def service_calendar(spark: SparkSession, root: str, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
+    """Schedule version and day type of each date from ``first`` to ``last``."""
+    return RideRun(spark, Feeds.from_parquet(spark, root), first, last).calendar.select("date", "schedule_id", "service_type", "detailed_type", "school_break")
 
 
 def bus_rides(spark: SparkSession, root: str) -> DataFrame:
@@ -504,6 +505,42 @@ def habit_alighting_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return quality.habit_alighting_accuracy(stage(run.finished), run.downstream, run.stops_by_day, run.cfg)
 
 
+def farebox_clock_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Clock error of each fare device and service day."""
+    f = Feeds.from_parquet(spark, root)
+    trips = network.observed_trip_times(f.observed_trips, f.observed_stop_events)
+    events = network.observed_stop_times(f.observed_stop_events, f.bus_stops, dwell_only=False)
+    return devices.farebox_clock_drift(_deduped(spark, root), trips, events)
+
+
+def decode_boardings_by_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Boarding stops of all rides of a trip, chosen together so that the bus never runs backwards."""
+    run = _run(spark, root)
+    return decoding.decode_boardings(run.matched, run.stop_times, run.observed_events)
+
+
+def balanced_stop_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Riders between all stops of a route, those of unknown alighting stop included."""
+    return demand.balanced_stop_matrix(_run(spark, root).finished)
+
+
+#: The five weeks of the calendar, and all of them together.
+WEEKS = [(FIRST_DAY + dt.timedelta(days=7 * w), FIRST_DAY + dt.timedelta(days=7 * w + 6)) for w in range(5)] + [(FIRST_DAY, LAST_DAY)]
+
+
+def distinct_cards_rollup(spark: SparkSession, root: str, ranges: list[tuple[dt.date, dt.date]] = WEEKS) -> DataFrame:
+    """Different cards boarding at each stop within each range of days, from summaries stored by day."""
+    path = fresh_dir(spark, "card-sketches")
+    demand.store_card_sketches(_run(spark, root).finished, path)
+    return demand.distinct_cards(spark, path, ranges)
+
+
+def frequent_route_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Routes that many journeys ride in the same order."""
+    taps = sequence.dedupe_taps(_all_card_taps(spark, root).select(*_TAP_OUT))
+    return demand.frequent_route_sequences(sequence.link_journeys(taps))
+
+
 # ---- streaming ----------------------------------------------------------------------------------
 def land_taps_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the card tap feed into a fresh store under the session's working folder; return the store."""
@@ -523,3 +560,13 @@ def incremental_rides(spark: SparkSession, root: str) -> DataFrame:
         spark, Feeds.from_parquet(spark, root), root, f"{base}/store", f"{base}/checkpoint", f"{base}/rides",
         dt.date.today(), file_glob="card_taps.parquet",
     )
+
+
+def live_boarding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the card taps and keep the groups boarding each bus together up to date."""
+    from farelink.streaming import groups
+
+    base = fresh_dir(spark, "groups")
+    return groups.follow_boarding_groups(
+        spark, root, _all_cash_taps(spark, root), f"{base}/store", f"{base}/checkpoint", f"{base}/groups", file_glob="card_taps.parquet"
+    )

@@ -229,7 +229,8 @@ FROM g
 
 LATE_TAP_ARRIVALS_SQL = f"""
 WITH c AS (
-  SELECT {_sd('dthr_operation')} AS service_date, dthr_reception FROM card_taps WHERE dthr_operation IS NOT NULL
+  SELECT {_sd('dthr_operation')} AS service_date, dthr_reception FROM card_taps
+  WHERE dthr_operation IS NOT NULL AND dthr_reception IS NOT NULL
 )
 SELECT service_date, count(*) AS taps,
        count(*) FILTER (WHERE dthr_reception > CAST(service_date + 1 AS TIMESTAMP) + INTERVAL 4 HOUR) AS late,
@@ -329,8 +330,8 @@ _R = "t.route = r.declared_route"
 
 NETWORK_CTES = f"""
 rng AS (
-  SELECT min({_sd('dthr_operation')}) AS a, max({_sd('dthr_operation')}) AS b FROM card_taps
-  WHERE dthr_operation IS NOT NULL
+  SELECT min(day) AS a, max(day) AS b
+  FROM (SELECT {_sd('dthr_operation')} AS day FROM card_taps UNION ALL SELECT {_sd('ts')} FROM cash_transactions)
 ),
 days AS (SELECT CAST(g AS DATE) AS d FROM rng, generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY) x(g)),
 cal AS (
@@ -808,7 +809,12 @@ ev_keys AS (
 ),
 seen AS (SELECT DISTINCT ev_date AS service_date, block, dep_key FROM ev_keys),
 loop_seen AS (
-  SELECT DISTINCT d.service_date, d.block, d.dep_sec FROM (SELECT DISTINCT service_date, block, dep_sec, src_dep FROM ds) d
+  SELECT DISTINCT d.service_date, d.block, d.dep_sec FROM (
+    SELECT service_date, block, dep_sec, dep_sec AS src_dep FROM ds
+    UNION ALL SELECT t.service_date, t.block, t.dep_sec, n.dep_sec FROM trips t JOIN trips n
+      ON n.service_date = t.service_date AND n.block = t.block AND n.loop_no = t.loop_no
+      AND n.trip_seq = t.trip_seq + 1 AND n.route = t.route
+  ) d
   JOIN seen s ON s.service_date = d.service_date AND s.block = d.block AND s.dep_key = d.src_dep
 ),
 sv AS (

@@ -31,13 +31,15 @@ RIDE_COLUMNS = [
 ]
 
 
-def tap_day_range(card_taps: DataFrame, cutoff_hour: int = 4) -> tuple[dt.date, dt.date]:
-    """First and last service day holding a timed tap (one small aggregate)."""
+def tap_day_range(card_taps: DataFrame, cash: DataFrame | None = None, cutoff_hour: int = 4) -> tuple[dt.date, dt.date]:
+    """First and last service day holding a timed card tap or, with ``cash``, a cash payment (one small aggregate)."""
     from farelink.functions.clock import service_date
 
-    row = card_taps.where(F.col("dthr_operation").isNotNull()).agg(
-        F.min(service_date("dthr_operation", cutoff_hour)).alias("a"),
-        F.max(service_date("dthr_operation", cutoff_hour)).alias("b"),
+    times = card_taps.select(F.col("dthr_operation").alias("at"))
+    if cash is not None:
+        times = times.unionByName(cash.select(F.col("ts").alias("at")))
+    row = times.agg(F.min("at").alias("a"), F.max("at").alias("b")).select(
+        service_date("a", cutoff_hour).alias("a"), service_date("b", cutoff_hour).alias("b")
     ).first()
     return row["a"], row["b"]
 
@@ -90,7 +92,7 @@ class RideRun:
     @classmethod
     def from_parquet(cls, spark: SparkSession, root: str, cfg: RideConfig = DEFAULT, **kw) -> "RideRun":
         feeds = Feeds.from_parquet(spark, root)
-        first, last = tap_day_range(feeds.card_taps, cfg.cutoff_hour)
+        first, last = tap_day_range(feeds.card_taps, feeds.cash_transactions, cfg.cutoff_hour)
         return cls(spark, feeds, first, last, cfg, **kw)
 
     # ---- calendar -------------------------------------------------------------------------------
@@ -255,7 +257,7 @@ class RideRun:
 
     @cached_property
     def served(self) -> DataFrame:
-        return self._keep(network.served_stops(self.downstream, self.dwell_events, self.observed_events))
+        return self._keep(network.served_stops(self.downstream, self.loops, self.dwell_events, self.observed_events))
 
     # ---- inference ------------------------------------------------------------------------------
     @cached_property

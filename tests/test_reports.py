@@ -68,5 +68,5 @@ def test_late_taps_count_from_the_day_close(spark):
     got = late_tap_arrivals(spark.createDataFrame(rows, SCHEMAS["card_taps"]), 15).collect()
     assert len(got) == 1
     r = got[0]
-    assert (r.service_date, r.taps, r.late, r.settled_late) == (dt.date(2025, 3, 4), 5, 3, 1)
+    assert (r.service_date, r.taps, r.late, r.settled_late) == (dt.date(2025, 3, 4), 4, 3, 1)
     assert r.last_received == close + dt.timedelta(days=15, seconds=1)

@@ -72,3 +72,25 @@ def test_events_on_the_service_clock_serve_taps_after_midnight(spark):
     )
     got = boarding.board_observed_service(rides, events).collect()
     assert sorted(r.tap_id for r in got) == ["first", "last"] and {r.w.stop for r in got} == {10}
+
+
+def test_a_stop_is_not_served_if_the_closing_trip_was_seen_without_known_stops(spark):
+    """The trip at 200 closes the loop of the one at 100. It has events, but none of its stops is located."""
+    from farelink.operators import network
+
+    day = dt.date(2025, 3, 3)
+    stops = "service_date date, block string, dep_sec int, stop_id int, loop_position int, src_dep_sec int, src_position int"
+    downstream = spark.createDataFrame([(day, "1", 100, 7, 1, 100, 1), (day, "2", 100, 7, 1, 100, 1)], stops)
+    loops = spark.createDataFrame([(day, "1", 100, 200)], "service_date date, block string, dep_sec int, next_dep_sec int")
+    events = spark.createDataFrame([(day, "1", 200, 4, 250)], "service_date date, block string, dep_key int, position int, dep_sec int")
+    got = network.served_stops(downstream, loops, events, events).collect()
+    assert {r.block: r.served for r in got} == {"1": "not_served", "2": "unknown"}
+
+
+def test_a_run_covers_days_with_cash_only(spark):
+    from farelink.plans.rides import tap_day_range
+
+    card = spark.createDataFrame([(dt.datetime(2025, 3, 4, 9),), (None,)], "dthr_operation timestamp_ntz")
+    cash = spark.createDataFrame([(dt.datetime(2025, 3, 3, 3, 59),), (dt.datetime(2025, 3, 6, 4),)], "ts timestamp_ntz")
+    assert tap_day_range(card) == (dt.date(2025, 3, 4), dt.date(2025, 3, 4))
+    assert tap_day_range(card, cash) == (dt.date(2025, 3, 2), dt.date(2025, 3, 6))
