@@ -1,7 +1,7 @@
 """Licences of files, from their own notices and from licence files in the folders above them.
 
 Words around each mention of a licence, across line ends, are compared with the headers and texts of known licences
-by the cosine of their TF-IDF vectors. Files without a notice of their own inherit the licence of the nearest folder
+by the cosine of their TF-IDF vectors; the words that name a licence must all be there. Files without a notice of their own inherit the licence of the nearest folder
 above them that holds a licence file. All of it is built-in Spark expressions and joins.
 """
 
@@ -28,6 +28,7 @@ GNU_FORMS = (
     "under the terms of version {1} of the GNU {0} General Public License",
     "GNU {} General Public License Version {}, {}",
 )
+GNU_SHORT_FORMS = ("licensed under the GNU {} v{}", "licensed under the GNU {} version {}", "licensed under the {}v{}")
 COMMONS = {
     "BY": "Attribution", "BY-SA": "Attribution ShareAlike", "BY-ND": "Attribution NoDerivatives", "BY-NC": "Attribution NonCommercial",
     "BY-NC-SA": "Attribution NonCommercial ShareAlike", "BY-NC-ND": "Attribution NonCommercial NoDerivatives",
@@ -47,6 +48,7 @@ NOTICES = (
     (1, "BSD-3-Clause", "the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     (2, "BSD-4-Clause", "All advertising materials mentioning features or use of this software must display the following acknowledgement"),
     *((0, name, form.format(kind, version, date)) for name, kind, version, date in GNU for form in GNU_FORMS),
+    *((0, name, form.format(name.split("-")[0], version)) for name, _, version, _ in GNU for form in GNU_SHORT_FORMS),
     (0, "GPL", "licensed under the GNU General Public License"),
     (0, "LGPL", "licensed under the GNU Lesser General Public License"),
     *((0, f"MPL-{v}", f"subject to the terms of the Mozilla Public License, v. {v}") for v in ("1.0", "1.1", "2.0")),
@@ -59,8 +61,20 @@ NOTICES = (
     (0, "CC0-1.0", "Creative Commons CC0 1.0 Universal"),
     (0, "Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+#: Identifiers as they stand behind "SPDX-License-Identifier:". They say more than any other notice.
+IDENTIFIERS = (
+    "MIT", "ISC", "BSL-1.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "Apache-1.1", "Apache-2.0", "MPL-1.0", "MPL-1.1", "MPL-2.0",
+    "EPL-1.0", "EPL-2.0", "CC0-1.0", "Unlicense", *(name for name, *_ in GNU), *(f"CC-{k}-{v}" for k in COMMONS for v in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+)
+NOTICES += tuple((3, name, f"SPDX-License-Identifier: {name}") for name in IDENTIFIERS)
+#: Words without which a notice is none. A notice also needs the numbers and the kind that its licence's name holds.
+NAMING = frozenset(
+    "license gnu affero lesser library mit apache mozilla eclipse creative commons cc attribution sharealike noderivatives noncommercial by sa nd nc"
+    " hereby granted permission organization redistribution permitted endorse promote advertising acknowledgement unencumbered domain"
+    " spdx identifier".split()
+)
 #: Words that name a licence. The first of them in a notice is laid over the same word in a text.
-ANCHORS = ("endorse", "advertising", "unencumbered", "redistribution", "permission", "apache", "mit", "gnu", "mozilla", "eclipse", "commons", "cc")
+ANCHORS = ("spdx", "endorse", "advertising", "unencumbered", "redistribution", "permission", "apache", "mit", "gnu", "mozilla", "eclipse", "commons", "cc", "gplv", "lgplv", "agplv")
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 MENTIONS = rf"(?i)(?<![a-z])(?:{'|'.join(ANCHORS)})(?![a-z])"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)(\.[a-z]+)?$"
@@ -68,7 +82,12 @@ MIN_COSINE = 0.6
 
 
 def _terms(text: str) -> list[str]:
-    return re.findall(TERM, re.sub(r"(?<=[0-9])\.0(?![0-9.])", "", text.lower().replace("licence", "license")))
+    return re.findall(TERM, re.sub(r"(?<=[0-9])\.0(?![0-9]|\.[0-9])", "", text.lower().replace("licence", "license")))
+
+
+def _needed(name: str, terms: list[str]) -> set[str]:
+    """The words of a notice that a text must have, whatever else it says."""
+    return {t for t in terms if t in NAMING or t in _terms(name)}
 
 
 class Notices:
@@ -88,6 +107,7 @@ class Notices:
             anchor = next(a for a in ANCHORS if a in terms)
             weights = sorted({self.weights[t] for t in terms})
             by_anchor[anchor].append(F.struct(
+                F.array(*(F.lit(self.weights[t]) for t in sorted(_needed(name, terms)))).alias("needed"),
                 F.lit(rank).alias("rank"), F.lit(name).alias("license"), F.lit(terms.index(anchor)).alias("before"), F.lit(len(terms)).alias("size"),
                 F.array(*map(F.lit, weights)).alias("weights"), F.lit(math.sqrt(sum(w * w for w in weights))).alias("norm"),
             ))
@@ -96,7 +116,7 @@ class Notices:
 
     def matches(self, text: Column) -> Column:
         """Each notice laid over each place with its anchor: rank, score (the cosine) and license."""
-        plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"(?<=[0-9])\.0(?![0-9.])", "")
+        plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"(?<=[0-9])\.0(?![0-9]|\.[0-9])", "")
         known = F.create_map(*(F.lit(x) for pair in self.weights.items() for x in pair))
         terms = F.transform(F.regexp_extract_all(plain, F.lit(TERM), F.lit(0)), lambda t: F.coalesce(F.element_at(known, t), F.lit(self.unseen)))
         squares = lambda weights: F.aggregate(weights, F.lit(0.0), lambda total, w: total + w * w)
@@ -109,8 +129,9 @@ class Notices:
         def lay(all_: Column, i: Column, notice: Column) -> Column:
             first = i - notice["before"]
             window = F.slice(all_, F.greatest(first, F.lit(0)) + 1, notice["size"] + F.least(first, F.lit(0)))
-            best = F.transform(F.array(window), lambda w: score(w, notice))[0]
-            return F.struct(notice["rank"].alias("rank"), F.least(best, F.lit(1.0)).alias("score"), notice["license"].alias("license"))
+            whole = lambda w: F.size(F.array_except(notice["needed"], w)) == 0
+            best = F.transform(F.array(window), lambda w: F.when(whole(w), score(w, notice)).otherwise(0.0))[0]
+            return F.struct(notice["rank"].alias("rank"), F.round(best, 6).alias("score"), notice["license"].alias("license"))
 
         def all_matches(all_: Column) -> Column:
             places = F.filter(F.transform(all_, lambda w, i: F.struct(w.alias("w"), i.alias("i"))), lambda p: p["w"].isin(self.anchors))

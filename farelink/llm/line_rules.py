@@ -1,9 +1,9 @@
 """Cleaning texts line by line, with built-in Spark expressions alone.
 
-Rules judge each line: navigation bars, symbol noise, shouting, boilerplate phrases; and runs of short lines without
-end punctuation, as menus have them. Lines that fail are removed. Blank lines, rows of numbers and lone brackets are
-no noise and stay, as they give a text its structure. Only then is the document judged: it is rejected when too much of its text is
-gone, or when what it holds is too short or mostly repeats itself.
+Rules judge each line: navigation bars, symbol noise, shouting, boilerplate phrases; and menus, one label of a web
+site below another. Lines that fail are removed. Blank lines, rows of numbers and lone brackets are no noise and stay, as
+they give a text its structure; so do code, verse, lists and tables. Only then is the document judged: it is rejected
+when too much of its text is gone, or when what it holds is too short or mostly repeats itself.
 """
 
 from __future__ import annotations
@@ -31,11 +31,28 @@ BOILERPLATE = (
 )
 
 
-#: A line as menus have them: a few words and nothing else, so without end punctuation.
-MENU_ENTRY = r"^[\s•·*>»›-]*+(?!.*\p{Lo}{12})\p{L}[\p{L}\p{M}&'’/-]*+(?:[\x20\t]++[\p{L}\p{M}&'’/-]++){0,4}+\s*+$"
-#: Lines that may stand between entries: blank ones, and entries with numbers.
-BETWEEN_ENTRIES = r"^(?:[\p{L}\p{M}\p{N}&'’/-]++[\x20\t]*+){0,5}+\s*+$"
+#: Labels that menus of web sites are made of. A line counts if it holds nothing else.
+LABELS = (
+    "home", "about", "about us", "our team", "contact", "contact us", "products", "services", "solutions", "pricing", "news", "blog",
+    "events", "careers", "jobs", "press", "support", "help", "help center", "faq", "search", "site map", "sitemap", "menu", "log in",
+    "login", "log out", "sign in", "sign up", "register", "my account", "account", "cart", "checkout", "shop", "store", "gallery",
+    "archive", "categories", "tags", "subscribe", "newsletter", "rss", "privacy", "privacy policy", "terms", "terms of use",
+    "terms of service", "terms and conditions", "cookies", "imprint", "next", "previous", "back to top", "downloads", "forum",
+    "startseite", "über uns", "kontakt", "impressum", "datenschutz", "produkte", "leistungen", "aktuelles", "anmelden",
+    "accueil", "à propos", "contactez-nous", "produits", "actualités", "mentions légales", "connexion", "panier",
+    "inicio", "sobre nosotros", "contacto", "productos", "servicios", "noticias", "aviso legal", "iniciar sesión", "carrito",
+)
+LABEL_LINE = rf"(?iu)^[\s•·*>»›-]*+(?:{'|'.join(LABELS)})\s*+$"
+#: A line that may stand between labels: a few words or numbers without end punctuation.
+ENTRY_LINE = r"^[\s•·*>»›-]*+(?:[\p{L}\p{M}\p{N}&'’/-]++[\x20\t]*+){1,5}+\s*+$"
 MENU_CHARS = 60
+#: What lies between two labels of a menu, in line codes: up to four blank lines or other entries.
+BETWEEN = "[be]{0,4}"
+#: A line of a program: indented, or with an operator, a call or a line end that prose does not have, and no row of noise.
+CODE_LINE = (
+    r"^(?!.*([#*$%&])\1\1)(?:(?:\t|\x20{2})\s*\S|.*\S\s(?:[-+*/|&!<>=:~^%]?=|->|=>|&&|\|\|)\s\S|.*\w\([^()]*\)|.*[\w)\]}]\s*[;{]\s*$"
+    r"|\s*[}\])]+[;,)]*|\s*#include\b|.*</?\w+>|\s*['\"\w]+\s*[:=]\s*['\"\w{\[])"
+)
 #: Signs that lines without letters may consist of: numbers, brackets, and the rules of tables and headings.
 PLAIN_SIGNS = r"[\p{N}\s{}()\[\];,|:+=/-]+"
 
@@ -49,7 +66,7 @@ def _share(line: Column, other: str) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line reads like text.
 
-    It must hold a letter; few of its signs may be symbols; if it has a word in capitals, few of its letters may
+    It must hold a letter; few of its signs may be symbols, unless it is a line of code; if it has a word in capitals, few of its letters may
     be capitals, unless it has fewer than four words; it may not be a row of entries set apart by bars or
     bullets, of which a line without end punctuation may hold two at most; and a short line may hold no
     boilerplate phrase.
@@ -61,7 +78,7 @@ def line_passes(line: Column) -> Column:
     letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
     return (
         line.rlike(r"\p{L}")
-        & (_share(line, rf"[^#*$%&<>~^=_{{}}\\]+") <= MAX_SYMBOL_SHARE)
+        & ((_share(line, rf"[^#*$%&<>~^=_{{}}\\]+") <= MAX_SYMBOL_SHARE) | line.rlike(CODE_LINE))
         & ((words < 4) | ~line.rlike(r"\p{Lu}{3}") | (capitals <= letters * MAX_CAPITAL_SHARE))
         & ((separators < 3) | ((separators * 6 < words) & F.right(bare, F.lit(1)).rlike(END_SIGN)))
         & ((words > 15) | ~line.rlike(BOILERPLATE))
@@ -75,16 +92,20 @@ def gives_structure(line: Column) -> Column:
 
 
 def passing_lines(lines: Column) -> Column:
-    """The lines that read like text or give it structure, without menus: three or more entries in a row.
+    """The lines that read like text or give it structure, without menus.
 
-    One or two short lines without end punctuation are headings. Each line is coded by one letter (entry, between
-    entries, other), so that a pattern finds the runs in one pass and turns their entries into ``x``.
+    A menu has three or more labels of a web site, one to a line, each at most four blank or short lines from the next; lines
+    between them belong to it. Each line is coded by one letter (label, entry, blank, other), and a pattern turns the lines
+    of menus into ``x``.
     """
-    kind = lambda x: F.when(F.length(x) > MENU_CHARS, "o").when(x.rlike(MENU_ENTRY), "e").when(x.rlike(BETWEEN_ENTRIES), "b").otherwise("o")
+    kind = lambda x: (
+        F.when(F.length(x) > MENU_CHARS, "o").when(~x.rlike(f"[^{BLANKS}]"), "b").when(x.rlike(LABEL_LINE), "n").when(x.rlike(ENTRY_LINE), "e").otherwise("o")
+    )
     codes = F.array_join(F.transform(lines, kind), "")
-    marked = F.split(F.regexp_replace(codes, r"(?:(?!^)\G(b*+)|(?=e(?:b*+e){2}))e", "$1x"), "")
+    labels = F.regexp_replace(codes, f"n(?={BETWEEN}n{BETWEEN}n)|(?<=n{BETWEEN})n(?={BETWEEN}n)|(?<=n{BETWEEN}n{BETWEEN})n", "x")
+    marked = F.split(F.regexp_replace(labels, f"(?<=x{BETWEEN})e(?={BETWEEN}x)", "x"), "")
     keep = lambda marks: F.filter(lines, lambda x, i: (F.get(marks, i) != "x") & (line_passes(x) | gives_structure(x)))
-    return F.transform(F.array(marked), keep)[0]
+    return F.transform(F.array(F.when(codes.contains("n"), marked).otherwise(F.split(codes, ""))), keep)[0]
 
 
 def _filled(lines: Column) -> Column:
@@ -162,6 +183,9 @@ def clean_lines(docs: DataFrame, min_kept_share: float = MIN_KEPT_SHARE, id_col:
 
 
 def keep_clean_documents(docs: DataFrame, min_kept_share: float = MIN_KEPT_SHARE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows and columns of the documents worth keeping, with the failing lines taken out of their texts."""
+    """The rows and columns of the documents worth keeping, with the failing lines taken out of their texts.
+
+    Documents with a null or empty text go. Rows with a null id, and repeated rows, are judged each.
+    """
     kept = keep_where(_judged(docs, min_kept_share, id_col, text_col, whole_rows=True), F.col("kept"))
     return kept.select(*with_text("row", docs.columns, F.col("cleaned"), text_col))

@@ -8,6 +8,7 @@ import re
 import string
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from farelink.llm import license_scan, personal_data, secret_scan
@@ -150,3 +151,51 @@ def test_scans_of_nothing(spark):
     empty = _docs(spark, ["x"]).where("doc_id < 0")
     assert secret_scan.scan_secrets(empty).count() == personal_data.find_personal_data(empty).count() == 0
     assert license_scan.scan_licenses(empty.selectExpr("*", "text AS path")).count() == 0
+
+
+@pytest.mark.parametrize("text,name", [
+    ("He joined the researchers at the MIT", None), ("The MIT Media Lab opened in 1985.", None), ("published under Creative Commons", None),
+    ("You need permission to use this software for any purpose", None), ("the GNU project", None), ("SPDX-License-Identifier: Secret", None),
+    ("# SPDX-License-Identifier: MIT", "MIT"), ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("/* SPDX-License-Identifier: GPL-2.0-only */", "GPL-2.0"), ("It is licensed under the GNU GPL v3.", "GPL-3.0"), ("licensed under the LGPLv2.1", "LGPL-2.1"),
+    ("It is released under the MIT licence", "MIT"), ("x " * 50_000 + "Licensed under the Apache License, Version 2.0", "Apache-2.0"),
+])
+def test_only_notices_name_a_licence(spark, text, name):
+    found = _docs(spark, [text]).select(license_scan.detect(F.col("text"))["license"].alias("license")).first()
+    assert found.license == name
+
+
+def test_licences_equal_a_plain_comparison_of_windows(spark):
+    """Random mixtures of notices, cut and shuffled, judged by sets of weighted words in plain Python."""
+    rng, notices = random.Random(8), license_scan.NOTICES
+    split = lambda t: re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", re.sub(r"(?<=[0-9])\.0(?![0-9]|\.[0-9])", "", t.lower().replace("licence", "license")))
+    documents = Counter(t for *_, text in notices for t in set(split(text)))
+    weight = lambda t: math.log((1 + len(notices)) / (1 + documents[t])) + 1 if t in documents else math.log(1 + len(notices)) + 1
+    square = lambda terms: sum(weight(t) ** 2 for t in terms)
+
+    def detect(text):
+        terms, best = split(text), (0, 0.0, None)
+        for rank, name, notice in notices:
+            own = split(notice)
+            anchor = next(a for a in license_scan.ANCHORS if a in own)
+            needed = {t for t in own if t in license_scan.NAMING or t in split(name)}
+            for i in (i for i, t in enumerate(terms) if t == anchor):
+                start = i - own.index(anchor)
+                window = terms[max(start, 0) : max(start + len(own), 0)]
+                known = {t for t in window if t in documents}
+                norm = square(known) + square(t for t in window if t not in documents)
+                score = square(known & set(own)) / math.sqrt(norm * square(set(own)))
+                if needed <= known and score >= license_scan.MIN_COSINE:
+                    best = max(best, (rank, round(score, 6), name))
+        return best[1:]
+
+    texts = []
+    for _ in range(60):
+        words = " ".join(rng.choice(notices)[2] for _ in range(2)).split()
+        for _ in range(rng.randrange(5)):
+            words[rng.randrange(len(words))] = rng.choice(["other", "words", "the", "License", "2.0"])
+        texts.append(" ".join(words[rng.randrange(4) :]))
+    rows = _docs(spark, texts).select("doc_id", license_scan.detect(F.col("text")).alias("d")).select("doc_id", "d.*").collect()
+    want = {i: detect(t) for i, t in enumerate(texts)}
+    assert {r.doc_id: round(r.score or 0, 5) for r in rows} == {i: round(s, 5) for i, (s, _) in want.items()}
+    assert sum(r.license == want[r.doc_id][1] for r in rows) >= 55  # scores may tie

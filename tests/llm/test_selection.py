@@ -66,11 +66,22 @@ def _cleaned(spark, texts):
 def test_menus_go_and_headings_stay(spark):
     menu = "Home\nProducts\n\nTop 10\nAbout us\nTerms and conditions"
     texts = [f"{menu}\n{PROSE}", f"The old mill\nA memoir\n{PROSE}\nThe river\n{PROSE}\nThe village\n{PROSE}", "Home\nProducts\nAbout us", "Yes.\nNo.\nPerhaps."]
-    assert _cleaned(spark, texts) == [f"\nTop 10\n{PROSE}", texts[1], "", texts[3]]
-    entries = "\n".join(f"{a}{b} {c}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst" for c in "abcdefghijklmnopqrst")
+    assert _cleaned(spark, texts) == [f"\n{PROSE}", texts[1], "", texts[3]]
+    entries = "\n".join(f"Home\n{a}{b} {c}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst" for c in "abcdefghijklmnopqrst") + "\nHelp"
     assert not line_rules.clean_lines(_docs(spark, [entries])).first().kept and _cleaned(spark, [f"{entries}\n{PROSE}"]) == [PROSE]
 
 
+@pytest.mark.parametrize("text", [
+    "function sum(t)\n  local total = 0\n  for _, v in pairs(t) do\n    if type(v) == 'number' then\n      total = total + v\n    end\n  end\n  return total\nend",
+    "x = {\n'a': 1,\n}\nif x['a'] != 2 && y:\n\tprint(x)\nint *p = &q;\n#include <stdio.h>\nvoid f() {\nreturn;\n}",
+    "Flour\nSugar\nTwo eggs\nA pinch of salt\nButter\nMilk",
+    "The fog comes\non little cat feet\n\nIt sits looking\nover harbor and city\non silent haunches\nand then moves on",
+    "Berlin\nParis\nMadrid\nRome\n\nname value unit\nlength 12 m\nwidth 4 m", "News\nThe mayor resigned\nContact",
+])
+def test_code_verse_lists_and_tables_stay(spark, text):
+    assert _cleaned(spark, [f"{PROSE}\n{text}\n{PROSE}"]) == [f"{PROSE}\n{text}\n{PROSE}"]
+
+
 def test_blank_lines_numbers_and_brackets_stay(spark):
     text = f"{PROSE}\n\n{PROSE}\n1850 12.5 17\n| 3 | 4 |\n|---|---|\nreturn total;\n" + "}\n});"
     assert _cleaned(spark, [text, f"{PROSE}\n*** ### $$$ %%%\n!!!!!!!!", "*** ###\n" * 40 + "\n" * 5000]) == [text, PROSE, "\n" * 5000]
