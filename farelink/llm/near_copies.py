@@ -5,14 +5,15 @@ similarity of at least 3/4. The join finds all groups of linked documents withou
 
 1. Documents with the same set are one node from the start.
 2. Shingles are ordered from rare to frequent. Two similar sets must share a shingle among the first quarter of
-   each, so only these prefixes are shuffled. The order needs frequencies only roughly: a table of counts by hash,
-   of fixed size, over all documents.
+   each, so only these prefixes are shuffled. The order needs frequencies only roughly: a table of counts by hash
+   over all documents, which grows with them up to a fixed size.
 3. Nodes that share a prefix shingle meet. The sizes (length filter) and the places of the shingle in both
    orders (positional filter) already rule most pairs out.
 4. First every node of a shingle's group is compared with the group's centre, the node with the fewest rarer
    shingles. A group of near copies thereby becomes one component after as many comparisons as it has nodes.
 5. Then the pairs that could still join two components are compared, each once, and no others. So no link that
-   matters is lost, whatever the shape of a group.
+   matters is lost, whatever the shape of a group. A shingle's place in a set bounds the size of the sets that it can
+   link it with, so only nodes of suitable sizes meet: pages made from one template do not all meet each other.
 
 A comparison first looks at a quarter of both sets, which bounds what they can have in common (suffix filter),
 and at the whole sets only if that leaves the pair a chance.
@@ -20,6 +21,7 @@ and at the whole sets only if that leaves the pair a chance.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,12 +37,15 @@ from farelink.plans.physical import stage
 SHINGLE = 5
 #: The least similarity as a fraction.
 NEAR, OF = 3, 4
-#: Entries of the frequency table. The more documents, the more entries keep frequent shingles apart.
-FREQUENCY_BITS = 19
+#: Entries of the frequency table as powers of two: the least, the most, and shingles for each entry in between.
+FREQUENCY_BITS = (19, 24)
+SHINGLES_PER_ENTRY = 256
 #: Expected rows of one shingle from which its group is split.
 GROUP_ROWS = 200_000
-#: As many ids of 8 bytes are sent to all executors at most; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
+#: Nodes meet by size in bands that grow by this factor.
+BAND = 1.15
+#: Bits of the filter by which tasks know the documents whose sets are needed. Documents that it lets pass in vain are dropped later.
+FILTER_BITS = 26
 MAX_KNOWN = 400_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -90,19 +95,46 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         shingles = Shingler()
         for ids, texts in slices(batches):
             sets = [shingles(t) for t in texts]
-            names = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
+            names = [_set_id(s) if len(s) else None for s in sets]
             yield _batch("doc_id set_id n_shingles", ids, pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64()))
 
     return docs.mapInArrow(run, "doc_id long, set_id long, n_shingles long")
 
 
+class Unseen:
+    """Tells whether a set is new to this task, so that a page with very many copies counts once in each task."""
+
+    def __init__(self):
+        self.known: set[int] = set()
+
+    def __call__(self, set_id: int) -> bool:
+        if set_id in self.known:
+            return False
+        if len(self.known) > MAX_KNOWN:
+            self.known.clear()
+        self.known.add(set_id)
+        return True
+
+
+def _set_id(found: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
+
+
+def frequency_bits(documents: DataFrame) -> int:
+    """The size of the frequency table for the ``n_shingles`` of all documents."""
+    total = documents.agg(F.sum("n_shingles")).first()[0] or 0
+    least, most = FREQUENCY_BITS
+    return min(max((total // SHINGLES_PER_ENTRY).bit_length(), least), most)
+
+
 def shingle_frequencies(docs: DataFrame, bits: int) -> np.ndarray:
-    """How many shingles of all documents fall on each of 2^``bits`` hash values. The table has a fixed size."""
+    """How many shingles of the different sets fall on each of 2^``bits`` hash values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, counts = Shingler(), np.zeros(1 << bits, np.int64)
+        shingles, counts, unseen = Shingler(), np.zeros(1 << bits, np.int64), Unseen()
         for _, texts in slices(batches):
-            found = np.concatenate([shingles(t) for t in texts]) >> np.uint64(64 - bits)
+            sets = [s for s in map(shingles, texts) if len(s) and unseen(_set_id(s))]
+            found = np.concatenate([np.empty(0, np.uint64), *sets]) >> np.uint64(64 - bits)
             counts += np.bincount(found.astype(np.int64), minlength=1 << bits)
         filled = np.flatnonzero(counts)
         for part in np.array_split(filled, len(filled) // 100_000 + 1):
@@ -124,17 +156,16 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray, group_rows: int) -> DataF
     shift = np.uint64(65 - len(frequencies).bit_length())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, counts = Shingler(), shared.value
+        shingles, counts, unseen = Shingler(), shared.value, Unseen()
         usual = counts.mean()
         for _, texts in slices(batches):
             cols: list[list[np.ndarray]] = [[] for _ in range(5)]
             for found in map(shingles, texts):
-                n = len(found)
-                if not n:
+                n, set_id = len(found), _set_id(found)
+                if not n or not unseen(set_id):
                     continue
                 often = counts[(found >> shift).astype(np.int64)]
                 first = np.argsort(often, kind="stable")[: n - -(-NEAR * n // OF) + 1]
-                set_id = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
                 parts = 1 + np.maximum(often[first] - 2 * usual, 0).astype(np.int64) // group_rows
                 values = (found[first].view(np.int64), np.where(parts > 1, set_id % parts + 1, 0).astype(np.int32),
                           np.full(len(first), set_id), np.full(len(first), n, np.int32), np.arange(len(first), dtype=np.int32))
@@ -152,6 +183,17 @@ def may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Column
     return (F.least(n, other_n) * OF >= F.greatest(n, other_n) * NEAR) & (F.least(n - at, other_n - other_at) >= needed)
 
 
+def _band(size: Column) -> Column:
+    return F.floor(F.log(size) / math.log(BAND))
+
+
+def partner_bands(n: Column, at: Column) -> Column:
+    """The size bands of the sets with which a set of ``n`` can link if their first common shingle stands at ``at`` in it."""
+    least = F.greatest(F.ceil(n * NEAR / OF), F.lit(1))
+    most = F.least(F.floor(n * OF / NEAR), F.floor((n - at) * (NEAR + OF) / NEAR) - n)
+    return F.when(most >= least, F.sequence(_band(least), _band(most)))
+
+
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) whose sets may still be similar enough.
 
@@ -190,7 +232,7 @@ def _pair(one: str, other: str) -> list[Column]:
 
 
 def link_near_copies(
-    docs: DataFrame, frequency_bits: int = FREQUENCY_BITS, group_rows: int = GROUP_ROWS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, group_rows: int = GROUP_ROWS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the least ``doc_id`` reachable over links, itself included.
 
@@ -203,7 +245,7 @@ def link_near_copies(
     documents = stage(shingle_sets(texts))
     by_shingle = Window.partitionBy("shingle", "part").orderBy(F.col("at") / F.col("n"), "set_id")
     node = F.struct("set_id", "n", "at")
-    met = prefixes(known, shingle_frequencies(known, frequency_bits), group_rows).select(
+    met = prefixes(known, shingle_frequencies(known, frequency_bits(documents)), group_rows).select(
         "shingle", "part", "set_id", "n", "at",
         F.first(node).over(by_shingle.rowsBetween(Window.unboundedPreceding, 0)).alias("centre"),
         F.lead("set_id").over(by_shingle).alias("after"),
@@ -223,8 +265,9 @@ def link_near_copies(
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     main = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("n_components"))
     apart = placed.join(main.where("n_components > 1").select("shingle", "main"), "shingle")
-    one, two = apart.where("component != main").alias("x"), apart.alias("y")
-    crossing = one.join(two, F.expr("x.shingle = y.shingle and x.component != y.component") & may_link(*map(F.col, ("x.n", "x.at", "y.n", "y.at"))))
+    one = apart.where("component != main").withColumn("band", _band(F.col("n"))).alias("x")
+    two = apart.withColumn("band", F.explode(partner_bands(F.col("n"), F.col("at")))).alias("y")
+    crossing = one.join(two, F.expr("x.shingle = y.shingle and x.band = y.band and x.component != y.component") & may_link(*map(F.col, ("x.n", "x.at", "y.n", "y.at"))))
     rest = stage(crossing.select(*_pair("x.set_id", "y.set_id")).distinct().join(compared, ["a", "b"], "left_anti"))
     found = components(links.unionByName(linked(rest, documents, texts)))
 
@@ -236,17 +279,6 @@ def link_near_copies(
     )
 
 
-def _without_repeats(docs: DataFrame, keys: list[str]) -> DataFrame:
-    """One row for each value of ``keys``; only rows that are repeated are shuffled with all their columns."""
-    repeated = stage(docs.groupBy(keys).count().where("count > 1").select(keys))
-    n = repeated.count()
-    if n == 0:
-        return docs
-    if n <= BROADCAST_IDS:
-        repeated = F.broadcast(repeated)
-    return docs.join(repeated, keys, "left_anti").unionByName(docs.join(repeated, keys, "left_semi").dropDuplicates(keys))
-
-
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows and columns of ``docs`` without those linked to a document with a lower id.
 
@@ -255,27 +287,46 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     text_hash = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     place = F.coalesce(F.col(id_col).cast("long"), text_hash.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62)))
-    single = _without_repeats(docs.withColumns({"_place": place, "_text_hash": text_hash}), ["_place", "_text_hash"])
-    linked_below = link_near_copies(single, id_col="_place", text_col=text_col).where("component_id < doc_id")
-    return single.join(linked_below.select(F.col("doc_id").alias("_place")), "_place", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), place.alias("place"), text_hash.alias("text_hash"), F.col(text_col).alias("text"))
+    keys = ["place", "text_hash"]
+    repeated = stage(rows.groupBy(keys).count().where("count > 1").select(keys))
+    if not repeated.isEmpty():  # only rows that are repeated are compared with all their columns
+        rows = rows.join(repeated, keys, "left_anti").unionByName(rows.join(repeated, keys, "left_semi").dropDuplicates(keys))
+    linked_below = link_near_copies(rows, id_col="place").where("component_id < doc_id")
+    return rows.join(linked_below.select(F.col("doc_id").alias("place")), "place", "left_anti").select("row.*")
+
+
+def _id_filter(ids: DataFrame, bits: int) -> np.ndarray:
+    """A table of 2^``bits`` bits, of which those are set that the hashes of ``doc_id`` fall on."""
+    slots = ids.select(F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits)).alias("slot"))
+    words = slots.selectExpr("shiftright(slot, 5) AS at", "shiftleft(1L, CAST(slot & 31 AS INT)) AS bit")
+    table = np.zeros(1 << bits - 5, np.int64)
+    for batch in words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow().to_batches():
+        table[batch.column("at").to_numpy()] = batch.column("bits").to_numpy()
+    return table.astype(np.uint32)
 
 
 def _sets_of(pairs: DataFrame, documents: DataFrame, texts: DataFrame, below: int | None) -> DataFrame:
     """``set_id``, ``n`` and the sorted shingles (as bytes) of the sets in ``pairs``, each from one document that has it.
 
-    With ``below``, only the shingles under this value.
+    With ``below``, only the shingles under this value. Texts are not shuffled: a filter of fixed size tells which ones are
+    needed. The few sets that pass it in vain find no partner in a join.
     """
+    members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = documents.join(members, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    shared = pairs.sparkSession.sparkContext.broadcast(_id_filter(chosen, FILTER_BITS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingler()
-        for _, found in slices(batches):
-            sets = [shingles(t) for t in found]
-            names = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
+        shingles, table, unseen = Shingler(), shared.value, Unseen()
+
+        def needed(batch: pa.RecordBatch) -> pa.RecordBatch:
+            slot = batch.column("slot").to_numpy()
+            return batch.filter(pa.array((table[slot >> 5] >> (slot & 31).astype(np.uint32) & 1).astype(bool)))
+
+        for _, found in slices(map(needed, batches)):
+            sets = [s for s in map(shingles, found) if len(s) and unseen(_set_id(s))]
             parts = [(s if below is None else s[: np.searchsorted(s, np.uint64(below))]).tobytes() for s in sets]
-            yield _batch("set_id n shingles", pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(parts, pa.binary()))
+            yield _batch("set_id n shingles", pa.array(map(_set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(parts, pa.binary()))
 
-    members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = stage(documents.join(members, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    if chosen.count() <= BROADCAST_IDS:  # then the texts need not be shuffled to find those of the chosen ids
-        chosen = F.broadcast(chosen)
-    return stage(texts.join(chosen, "doc_id", "left_semi").mapInArrow(run, "set_id long, n long, shingles binary"))
+    slots = texts.where("doc_id is not null").withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)))
+    return stage(slots.mapInArrow(run, "set_id long, n long, shingles binary"))

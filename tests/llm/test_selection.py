@@ -129,7 +129,9 @@ def _groups(texts):
 
 
 @pytest.mark.parametrize("group_rows", [5, 200_000])
-def test_near_copies_equal_brute_force(spark, group_rows):
+def test_near_copies_equal_brute_force(spark, group_rows, monkeypatch):
+    monkeypatch.setattr(near_copies, "FREQUENCY_BITS", (8, 8))
+    monkeypatch.setattr(near_copies, "FILTER_BITS", 8)
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(400)]
     texts: list[str | None] = [None, "", "  ", "one", "ONE", "one two three", "a b c d e", "a b c d e f"]
@@ -143,7 +145,7 @@ def test_near_copies_equal_brute_force(spark, group_rows):
                     base[rng.randrange(size)] = rng.choice(vocabulary)
                 texts.append(" ".join(base) + rng.choice(["", " ", " tail"]))
     docs = _docs(spark, texts, set_id="x", component=1).repartition(3)
-    got = near_copies.link_near_copies(docs, frequency_bits=8, group_rows=group_rows).collect()
+    got = near_copies.link_near_copies(docs, group_rows=group_rows).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _groups(texts)
 
 
@@ -160,6 +162,11 @@ def test_repeated_rows_and_rows_without_id_leave_one(spark):
     assert len(kept) == 4 and {r.doc_id for r in kept} == {1, None, 5, 6}
 
 
+def test_one_of_each_keeps_all_columns_whatever_their_names(spark):
+    rows = spark.createDataFrame([(1, PROSE, 5, "a"), (2, PROSE, 6, "b"), (3, "x y", 7, "c"), (3, "x y", 7, "c")], "doc_id long, text string, place int, `row.n` string")
+    assert sorted(map(tuple, near_copies.keep_one_of_each(rows).collect())) == [(1, PROSE, 5, "a"), (3, "x y", 7, "c")]
+
+
 def test_near_copies_of_nothing_and_null_ids(spark):
     assert near_copies.link_near_copies(_docs(spark, ["x"]).where("doc_id > 5")).count() == 0
     rows = spark.createDataFrame([(None, PROSE), (7, PROSE), (7, PROSE)], "doc_id long, text string")
