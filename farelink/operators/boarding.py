@@ -245,8 +245,10 @@ def board_terminal_correction(rides: DataFrame, handoffs: DataFrame) -> DataFram
         F.col("next_y").alias("y"), F.col("board.method").alias("method"),
     )
     return (
-        j.withColumn("board", F.when(hit, moved).otherwise(F.col("board")))
-        .withColumn("dep_sec", F.when(hit, F.col("next_dep_sec")).otherwise(F.col("dep_sec")))
+        j.withColumns({
+            "board": F.when(hit, moved).otherwise(F.col("board")),
+            "dep_sec": F.when(hit, F.col("next_dep_sec")).otherwise(F.col("dep_sec")),
+        })
         .drop("last_stop", "last_position", "next_dep_sec", "next_first_stop", "next_position", "next_x", "next_y")
     )
 

@@ -122,13 +122,9 @@ def observed_stop_times(events: DataFrame, stops: DataFrame, dwell_only: bool =
     all events, with measured coordinates where the stop is unknown. Exact repeats are removed.
     """
     e = events.where(F.col("duree") > 0) if dwell_only else events
-    s = broadcast_if_small(
-        stops.select(
-            F.trim("assignation").alias("schedule_id"), F.col("no_arret").alias("stop_id"),
-            F.col("coord_x").alias("sx"), F.col("coord_y").alias("sy"),
-        ).dropDuplicates(["schedule_id", "stop_id"]),
-        5_000_000,
-    )
+    s = stops.select(
+        F.trim("assignation").alias("schedule_id"), F.col("no_arret").alias("stop_id"), F.col("coord_x").alias("sx"), F.col("coord_y").alias("sy"),
+    ).dropDuplicates(["schedule_id", "stop_id"])
     typed = e.select(
         yyyymmdd_date("sdap_date").alias("service_date"),
         F.trim("assignation").alias("schedule_id"),

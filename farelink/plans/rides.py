@@ -10,8 +10,10 @@ trip key or (day, route/bus, hour) for matching; all days of the range run in th
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +97,16 @@ class RideRun:
         first, last = tap_day_range(feeds.card_taps, feeds.cash_transactions, cfg.cutoff_hour)
         return cls(spark, feeds, first, last, cfg, **kw)
 
+    def _together(self, *names: str) -> None:
+        """Build these stages at the same time, so that small ones do not leave the cluster idle.
+
+        None may need another one of them; what they share must be built before."""
+        missing = [n for n in names if n not in self.__dict__]
+        build = inheritable_thread_target(self.spark)(lambda name: getattr(self, name))
+        if len(missing) > 1:
+            with ThreadPoolExecutor(len(missing)) as pool:
+                list(pool.map(build, missing))
+
     # ---- calendar -------------------------------------------------------------------------------
     @cached_property
     def spine(self) -> DataFrame:
@@ -262,6 +274,8 @@ class RideRun:
     # ---- inference ------------------------------------------------------------------------------
     @cached_property
     def matched(self) -> DataFrame:
+        self._together("taps", "calendar")
+        self._together("rides", "dated_trips")
         m = matching.match_trips(self.rides, self.trips, self.cfg, stages=self.match_trace, keep=self._keep)
         return self._keep(matching.flatten_trip(m))
 
@@ -278,6 +292,9 @@ class RideRun:
         history = None if self.history is None else self.history.select(
             "card_id", "service_date", "service_sec", "route", "direction", "board_stop", "board_method"
         )
+        self._together("taps", "calendar", "observed_events")
+        self._together("rides", "dated_trips", "stops_by_day")
+        self._together("trips", "stop_times")
         b = boarding.infer_boardings(
             self.to_board, self.stop_times, self.observed_events, history, self.handoffs, self.cfg, stage=self._keep,
             trace=self.board_trace,
@@ -292,6 +309,10 @@ class RideRun:
                 "card_id", "service_date", "service_sec", "board_stop", "direction", "route", "declared_route",
                 "alight_stop", "alight_method",
             )
+        self._together("taps", "calendar", "observed_events")
+        self._together("rides", "dated_trips", "stops_by_day")
+        self._together("trips", "stop_times")
+        self._together("boarded", "served", "blocked_days")
         if self.cfg.recursive_history:
             from farelink.plans.history import alight_day_by_day
 

@@ -162,12 +162,21 @@ class Feeds:
         return cls(**{name: read_table(spark, root, name) for name in SCHEMAS})
 
     @classmethod
-    def from_jdbc(cls, spark: SparkSession, url: str, properties: dict, tables: dict[str, str] | None = None) -> "Feeds":
-        """Read every feed from a JDBC source; ``tables`` maps feed names to database table names."""
+    def from_jdbc(
+        cls, spark: SparkSession, url: str, properties: dict, first: dt.date, last: dt.date, tables: dict[str, str] | None = None,
+        cutoff_hour: int = 4,
+    ) -> "Feeds":
+        """Read the service days ``first``..``last`` from a database, each day of a feed in a query and a task of its own.
+
+        ``tables`` maps feed names to database table names. Timetable and stop tables are read whole. The day after the last
+        one is read too, because observed stops past midnight can carry its date.
+        """
         tables = tables or {}
         frames = {}
         for name, schema in SCHEMAS.items():
-            df = spark.read.jdbc(url, tables.get(name, name), properties=properties)
+            parts = day_predicates(name, first, last + dt.timedelta(days=1), cutoff_hour)
+            split = {"predicates": parts} if parts else {}
+            df = spark.read.jdbc(url, tables.get(name, name), properties=properties, **split)
             frames[name] = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         return cls(**frames)
 
@@ -177,6 +186,29 @@ class Feeds:
         return Feeds(**values)
 
 
+#: The column that dates the rows of a feed: a time, or a day as yyyyMMdd text.
+TIME_COLUMNS = {"card_taps": "dthr_operation", "cash_transactions": "ts"}
+DAY_COLUMNS = {"bus_dispatch": "sar_date", "observed_trips": "sdap_date", "observed_stop_events": "sdap_date"}
+#: Amounts carry no date, so they are read in this many parts by payment id.
+AMOUNT_PARTS = 16
+
+
+def day_predicates(feed: str, first: dt.date, last: dt.date, cutoff_hour: int = 4) -> list[str]:
+    """SQL conditions that split the service days ``first``..``last`` of a feed, one a day; none for an undated feed.
+
+    Together they select each row of these days once. They compare plain columns, so a database can use its indexes.
+    """
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    after = dt.timedelta(days=1)
+    if feed in TIME_COLUMNS:
+        column = TIME_COLUMNS[feed]
+        return [f"{column} >= '{d} {cutoff_hour:02}:00:00' AND {column} < '{d + after} {cutoff_hour:02}:00:00'" for d in days]
+    if feed in DAY_COLUMNS:
+        column = DAY_COLUMNS[feed]
+        return [f"{column} >= '{d:%Y%m%d}' AND {column} < '{d + after:%Y%m%d}'" for d in days]
+    return [f"ABS(id) % {AMOUNT_PARTS} = {k}" for k in range(AMOUNT_PARTS)] if feed == "cash_amounts" else []
+
+
 def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 

@@ -88,3 +88,21 @@ def test_one_row_per_ride(spark):
     ev = spark.createDataFrame([], EVENTS)
     out = boarding.infer_boardings(r, st, ev, None)
     assert out.count() == 40 and out.select(F.countDistinct("tap_id")).first()[0] == 40
+
+
+def test_boardings_at_the_last_stop_move_to_the_next_trip_if_asked(spark):
+    """The first ride boards where its trip ends, at stop 103. The next trip of the block leaves from stop 201 at 31000."""
+    from farelink.config import DEFAULT
+
+    rides = spark.createDataFrame([_ride("end", 30200), _ride("middle", 30100)], RIDES)
+    stops = spark.createDataFrame(_stops(), STOP_TIMES)
+    events = spark.createDataFrame([], EVENTS)
+    handoffs = spark.createDataFrame(
+        [(DAY, "7", 30000, 103, 3, 31000, 201, 1, 2010, 5)],
+        "service_date date, block string, dep_sec int, last_stop int, last_position int, next_dep_sec int, next_first_stop int, "
+        "next_position int, next_x bigint, next_y bigint",
+    )
+    for enabled, want in ((False, (30000, 103, 3, 2000)), (True, (31000, 201, 1, 2010))):
+        out = boarding.infer_boardings(rides, stops, events, None, handoffs, DEFAULT.with_(terminal_correction=enabled))
+        got = {r.tap_id: (r.dep_sec, r.board.stop, r.board.position, r.board.x) for r in out.collect()}
+        assert got == {"end": want, "middle": (30000, 102, 2, 1000)}
