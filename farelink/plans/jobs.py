@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT
-from farelink.operators import alighting, boarding, calendar, decoding, demand, devices, matching, network, quality, reports, sequence
+from farelink.operators import alighting, boarding, calendar, decoding, demand, devices, forecast, matching, network, quality, reach, reports, rhythms, sequence
 from farelink.plans.physical import stage
 from farelink.plans.rides import RideRun, tap_day_range
 from farelink.plans.workspace import fresh_dir
@@ -541,6 +541,38 @@ def frequent_route_sequences(spark: SparkSession, root: str) -> DataFrame:
     return demand.frequent_route_sequences(sequence.link_journeys(taps))
 
 
+def rider_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How late riders reach their alighting stop, per day, route and time of day."""
+    run = _run(spark, root)
+    return quality.rider_delays(run.finished, run.stop_times, run.downstream, run.observed_events)
+
+
+#: Second of the service day at which riders leave the stations, 08:00.
+LEAVING_SEC = 28_800
+
+
+def earliest_arrivals(spark: SparkSession, root: str, start: int = LEAVING_SEC) -> DataFrame:
+    """Earliest arrival at every stop from each metro station, on the timetable of each day."""
+    run = RideRun(spark, Feeds.from_parquet(spark, root), FIRST_DAY, LAST_DAY)
+    return reach.earliest_arrivals(run.stop_times, run.feeds.metro_stations, start)
+
+
+def ridership_forecast(
+    spark: SparkSession, root: str, first: dt.date = LAST_DAY - dt.timedelta(days=6), last: dt.date = LAST_DAY
+) -> DataFrame:
+    """Rides expected from ``first`` to ``last`` per declared route and time of day, beside those that came."""
+    taps = calendar.with_time_period(_deduped(spark, root).where(F.col("network") == DEFAULT.home_network))
+    feeds = Feeds.from_parquet(spark, root)
+    earliest, _ = tap_day_range(feeds.card_taps, feeds.cash_transactions)
+    days = RideRun(spark, feeds, min(earliest, first), last)
+    return forecast.ridership_forecast(taps, days.calendar, days.dated_trips, first, last)
+
+
+def rider_rhythms(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of cards that travel at the same times of the week."""
+    return rhythms.rider_rhythms(sequence.dedupe_taps(_all_card_taps(spark, root).select(*_TAP_OUT)))
+
+
 # ---- streaming ----------------------------------------------------------------------------------
 def land_taps_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the card tap feed into a fresh store under the session's working folder; return the store."""
