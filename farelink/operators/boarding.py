@@ -2,8 +2,8 @@
 
 Methods: 1 schedule, 2 observed, 3 habit, 4 chain, 6 shuttle; NULL when no rule applies. A ride
 carries its boarding as one struct ``board`` (stop, position, x, y, method), so the fields of a
-boarding always come from one winning candidate. Each rule computes one winner per eligible ride
-and is applied with a single left join on tap_id.
+boarding always come from one winning candidate. Rules that read the same feed rank their candidates
+in one pass; its one winner per ride is applied with a single left join on tap_id.
 """
 
 from __future__ import annotations
@@ -38,10 +38,18 @@ def apply_board(rides: DataFrame, winners: DataFrame, override: bool = False) ->
     return j.withColumn("board", F.when(take, F.col("_w")).otherwise(F.col("board"))).drop("_w")
 
 
-def _pick(cands: DataFrame, order: list[Column], board: Column) -> DataFrame:
-    """One winner per tap by ``order`` (a min-aggregate over a struct of the order and the board)."""
+def _pick(cands: DataFrame, order: list[Column], board: Column, by_rule: bool = False) -> DataFrame:
+    """One winner per tap by ``order`` (a min-aggregate over a struct of the order and the board).
+
+    With ``by_rule``, candidates of several rules compete: the lowest ``rule`` wins, and the winner carries it."""
+    order = [F.col("rule"), *order] if by_rule else order
     keyed = cands.select("tap_id", F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)], board.alias("b")).alias("s"))
-    return keyed.groupBy("tap_id").agg(F.min("s").alias("s")).select("tap_id", F.col("s.b").alias("w"))
+    rule = [F.col("s.k0").alias("rule")] if by_rule else []
+    return keyed.groupBy("tap_id").agg(F.min("s").alias("s")).select("tap_id", F.col("s.b").alias("w"), *rule)
+
+
+def _won_by(winners: DataFrame, rule: int) -> DataFrame:
+    return winners.where(F.col("rule") == rule).select("tap_id", "w")
 
 
 def _unset(rides: DataFrame) -> DataFrame:
@@ -70,14 +78,23 @@ def board_shuttle(rides: DataFrame, stop_times: DataFrame, cfg: RideConfig = DEF
     return _pick(c, [F.col("stop_id")], _board("stop_id", "position", "x", "y", 6))
 
 
-def _observed_pick(rides: DataFrame, events: DataFrame, date_col: str, sec_col: str, cfg: RideConfig) -> DataFrame:
+def _reading(rule: int, date_col: str, sec_col: str) -> Column:
+    """A ride's time on one of the two clocks, to be looked up in the observed events."""
+    return F.struct(F.lit(rule).alias("rule"), F.col(date_col).alias("r_date"), F.col(sec_col).alias("r_sec"))
+
+
+ON_WALL_CLOCK = (1, "calendar_date", "wall_sec")
+ON_SERVICE_CLOCK = (2, "service_date", "service_sec")
+
+
+def _observed_pick(rides: DataFrame, events: DataFrame, readings: list[Column], cfg: RideConfig) -> DataFrame:
+    """The stop event of the ride's route and block at its time in [arrival, departure + slack], by the first reading that has one."""
     ev = events.select(
         F.col("service_date").alias("ev_date"), F.col("route").alias("ev_route"), F.col("block").alias("ev_block"),
         "stop_id", "position", "arr_sec", (F.col("dep_sec") + cfg.observed_slack).alias("ev_hi"), "x", "y",
     )
     r = rides.where(F.col("route").isNotNull() & F.col("block").isNotNull()).select(
-        "tap_id", F.col(date_col).alias("r_date"), F.col("route").alias("r_route"), F.col("block").alias("r_block"),
-        F.col(sec_col).alias("r_sec"),
+        "tap_id", F.col("route").alias("r_route"), F.col("block").alias("r_block"), F.inline(F.array_compact(F.array(*readings)))
     )
     c = interval_join(
         r, ev, [("r_date", "ev_date"), ("r_route", "ev_route"), ("r_block", "ev_block")], "r_sec", "arr_sec", "ev_hi",
@@ -85,76 +102,73 @@ def _observed_pick(rides: DataFrame, events: DataFrame, date_col: str, sec_col:
     )
     return _pick(
         c, [F.col("r_sec") - F.col("arr_sec"), F.col("position"), F.col("stop_id")],
-        _board("stop_id", "position", "x", "y", 2),
+        _board("stop_id", "position", "x", "y", 2), by_rule=True,
     )
 
 
 def board_observed_clock(rides: DataFrame, events: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
     """Observed stop events by calendar date and wall-clock second in [arrival, departure + slack]."""
-    return _observed_pick(rides, events, "calendar_date", "wall_sec", cfg)
+    return _observed_pick(rides, events, [_reading(*ON_WALL_CLOCK)], cfg).drop("rule")
+
+
+def _late_reading() -> Column:
+    """The 28-hour clock for rides still without a stop. Before midnight both clocks agree, so only later
+    rides can find an event there that the wall clock missed."""
+    return F.when(F.col("board.stop").isNull() & (F.col("service_sec") >= 86400), _reading(*ON_SERVICE_CLOCK))
 
 
 def board_observed_service(rides: DataFrame, events: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
-    """The same on the service date and 28-hour clock, for rides still without a stop.
+    """The same on the service date and 28-hour clock, for rides still without a stop."""
+    return _observed_pick(rides, events, [_late_reading()], cfg).drop("rule")
 
-    Before midnight both clocks agree, so only later rides can find an event that the wall clock missed."""
-    late = _unset(rides).where(F.col("service_sec") >= 86400)
-    return _observed_pick(late, events, "service_date", "service_sec", cfg)
 
+def board_observed(rides: DataFrame, events: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
+    """Both observed rules in one pass over the events; winners carry ``rule`` (1 wall clock, 2 28-hour clock)."""
+    return _observed_pick(rides, events, [_reading(*ON_WALL_CLOCK), _late_reading()], cfg)
 
-def board_nearest_scheduled(rides: DataFrame, stop_times: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
-    """Scheduled stop of the matched departure (matched or declared block) nearest in time to the tap,
-    with t in [stop - lead, stop + running time]."""
-    r = _either_block(_unset(rides).where(F.col("dep_sec").isNotNull())).select(
-        "tap_id", "service_date", "cand_block", "dep_sec", "service_sec"
-    )
-    st = stop_times.select(
-        "service_date", F.col("block").alias("cand_block"), "dep_sec", "stop_id", "position", "stop_sec", "run_sec", "x", "y"
-    )
-    c = r.join(st, ["service_date", "cand_block", "dep_sec"], "inner").where(
-        F.col("service_sec").between(F.col("stop_sec") - cfg.nearest_lead, F.col("stop_sec") + F.col("run_sec"))
-    )
-    return _pick(
-        c, [F.abs(F.col("service_sec") - F.col("stop_sec")), F.col("position"), F.col("stop_id")],
-        _board("stop_id", "position", "x", "y", 1),
-    )
 
+NEAREST_SCHEDULED, BEFORE_DEPARTURE, BLOCK_SCHEDULE = 1, 2, 3
 
-def board_before_departure(rides: DataFrame, stop_times: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
-    """A tap in [departure - lead, departure) boards at the trip's first stop (matched or declared block)."""
-    r = _either_block(
-        _unset(rides).where(
-            F.col("dep_sec").isNotNull()
-            & (F.col("service_sec") >= F.col("dep_sec") - cfg.departure_lead)
-            & (F.col("service_sec") < F.col("dep_sec"))
-        )
-    ).select("tap_id", "service_date", "cand_block", "dep_sec")
-    st = stop_times.where(F.col("position") == 1).select(
-        "service_date", F.col("block").alias("cand_block"), "dep_sec", "stop_id", "position", "x", "y"
-    )
-    c = r.join(st, ["service_date", "cand_block", "dep_sec"], "inner")
-    return _pick(c, [F.col("position"), F.col("stop_id")], _board("stop_id", "position", "x", "y", 1))
 
+def board_scheduled(rides: DataFrame, stop_times: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
+    """Scheduled stops for rides still without one, on the matched or declared block; winners carry ``rule``.
 
-def board_block_schedule(rides: DataFrame, stop_times: DataFrame, cfg: RideConfig = DEFAULT) -> DataFrame:
-    """Scheduled stops of the declared route on the matched or declared block, with t in
-    [stop - lead, stop + running time]; needs no matched trip."""
-    r = _either_block(_unset(rides).where(F.col("declared_route").isNotNull())).select(
-        "tap_id", F.col("service_date").alias("r_date"), F.col("declared_route").alias("r_route"),
-        F.col("cand_block").alias("r_block"), "service_sec",
-    )
+    1. The stop of the matched departure nearest in time to the tap, with t in [stop - lead, stop + running time].
+    2. The trip's first stop, for a tap in [departure - lead, departure).
+    3. The nearest stop of any trip of the declared route on the block, with t in [stop - lead, stop + running time];
+       this needs no matched trip.
+
+    The candidates of all three meet in one aggregate, where the first rule with a candidate wins.
+    """
+    r, t = _either_block(_unset(rides)), F.col("service_sec")
+    fields = ["tap_id", "rule", "off", "position", "stop_id", "x", "y"]
     st = stop_times.select(
-        F.col("service_date").alias("st_date"), F.col("route").alias("st_route"), F.col("block").alias("st_block"),
-        "stop_id", "position", "stop_sec", (F.col("stop_sec") - cfg.block_lead).alias("st_lo"),
-        (F.col("stop_sec") + F.col("run_sec")).alias("st_hi"), "x", "y",
+        "service_date", F.col("block").alias("cand_block"), "dep_sec", "stop_id", "position", "stop_sec", "run_sec", "x", "y"
     )
-    c = interval_join(
-        r, st, [("r_date", "st_date"), ("r_route", "st_route"), ("r_block", "st_block")], "service_sec", "st_lo", "st_hi",
-        cfg.bucket_sec,
+    near = t.between(F.col("stop_sec") - cfg.nearest_lead, F.col("stop_sec") + F.col("run_sec"))
+    early = (F.col("position") == 1) & (t >= F.col("dep_sec") - cfg.departure_lead) & (t < F.col("dep_sec"))
+    off = F.abs(t - F.col("stop_sec"))
+    of_trip = (
+        r.where(F.col("dep_sec").isNotNull()).select("tap_id", "service_date", "cand_block", "dep_sec", "service_sec")
+        .join(st, ["service_date", "cand_block", "dep_sec"], "inner").where(near | early)
+        .withColumn("rule", F.when(near, NEAREST_SCHEDULED).otherwise(BEFORE_DEPARTURE))
+        .withColumn("off", F.when(near, off).otherwise(0))
     )
+    on_block = interval_join(
+        r.where(F.col("declared_route").isNotNull()).select(
+            "tap_id", F.col("service_date").alias("r_date"), F.col("declared_route").alias("r_route"),
+            F.col("cand_block").alias("r_block"), "service_sec",
+        ),
+        stop_times.select(
+            F.col("service_date").alias("st_date"), F.col("route").alias("st_route"), F.col("block").alias("st_block"),
+            "stop_id", "position", "stop_sec", (F.col("stop_sec") - cfg.block_lead).alias("st_lo"),
+            (F.col("stop_sec") + F.col("run_sec")).alias("st_hi"), "x", "y",
+        ),
+        [("r_date", "st_date"), ("r_route", "st_route"), ("r_block", "st_block")], "service_sec", "st_lo", "st_hi", cfg.bucket_sec,
+    ).withColumn("rule", F.lit(BLOCK_SCHEDULE)).withColumn("off", off)
     return _pick(
-        c, [F.abs(F.col("service_sec") - F.col("stop_sec")), F.col("position"), F.col("stop_id")],
-        _board("stop_id", "position", "x", "y", 1),
+        of_trip.select(*fields).unionByName(on_block.select(*fields)), [F.col("off"), F.col("position"), F.col("stop_id")],
+        _board("stop_id", "position", "x", "y", 1), by_rule=True,
     )
 
 
@@ -276,25 +290,22 @@ def infer_boardings(
     boardings never depend on history. ``stage`` (optional) materialises intermediate results.
 
     The rules run on a narrow copy of the rides (``BOARD_INPUT`` and the ``board`` struct), which is
-    materialised after every rule or pair of cheap rules, so no plan repeats more than one earlier
-    rule; the wide rides are joined once at the end. The block-schedule rule is applied once: a second pass over the same stop times
-    finds no candidate for a ride the first pass left unset.
+    materialised after the observed, the scheduled and the chain rules, so no plan repeats more than a few
+    cheap steps; the wide rides are joined once at the end.
     """
     keep = stage or materialize
     t = trace if trace is not None else {}
     r = rides.select(*[c for c in BOARD_INPUT if c in rides.columns]).withColumn("board", empty_board())
     t["shuttle"] = board_shuttle(r, stop_times, cfg)
     r = apply_board(r, t["shuttle"])
-    t["observed_clock"] = board_observed_clock(r, events, cfg)
-    r = keep(apply_board(r, t["observed_clock"], override=True))
-    t["observed_service"] = board_observed_service(r, events, cfg)
-    r = keep(apply_board(r, t["observed_service"]))
-    t["nearest_scheduled"] = board_nearest_scheduled(r, stop_times, cfg)
-    r = apply_board(r, t["nearest_scheduled"])
-    t["before_departure"] = board_before_departure(r, stop_times, cfg)
-    r = keep(apply_board(r, t["before_departure"]))
-    t["block_schedule"] = board_block_schedule(r, stop_times, cfg)
-    r = keep(apply_board(r, t["block_schedule"]))
+    observed = board_observed(r, events, cfg)
+    t["observed_service"] = _won_by(observed, ON_SERVICE_CLOCK[0])
+    r = keep(apply_board(r, observed, override=True))
+    scheduled = board_scheduled(r, stop_times, cfg)
+    t["nearest_scheduled"] = _won_by(scheduled, NEAREST_SCHEDULED)
+    t["before_departure"] = _won_by(scheduled, BEFORE_DEPARTURE)
+    t["block_schedule"] = _won_by(scheduled, BLOCK_SCHEDULE)
+    r = keep(apply_board(r, scheduled))
     own = r.select(
         "card_id", "service_date", "service_sec", "route", "direction",
         F.col("board.stop").alias("board_stop"), F.col("board.method").alias("board_method"),
