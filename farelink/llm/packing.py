@@ -6,7 +6,8 @@ fullest window is emitted. What is left open when a partition ends is merged wit
 partitions next to it.
 
 Memory is bounded by ``open_windows`` x ``window`` ids for a partition, and by ``merge_partitions`` times
-that for a merge, however long the input is. Documents are never shuffled.
+that for a merge, however long the input is. Documents are never shuffled. The pieces go to Parquet files with
+their ids, so a reader that wants only their places does not read the ids.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import bisect
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farelink.llm.batches import id_and_text, slices
 from farelink.llm.word_ids import encoder
-from farelink.plans.workspace import work_dir
+from farelink.plans.physical import store
 
 WINDOW = 4096
 OPEN_WINDOWS = 64
@@ -32,9 +34,9 @@ MERGE_PARTITIONS = 64
 
 PIECE = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
-    + [("ids", pa.binary())]
+    + [("ids", pa.list_(pa.int32())), ("is_open", pa.bool_())]
 )
-SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
+SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>, is_open boolean"
 
 
 class Packer:
@@ -85,16 +87,22 @@ class Packer:
         return done
 
 
-def _rows(windows: list[tuple[int, list[tuple]]], first_id: int, keep_ids: bool) -> pa.RecordBatch:
-    cols: list[list] = [[] for _ in PIECE]
+def _rows(windows: list[tuple[int, list[tuple]]], first_id: int, is_open: bool) -> pa.RecordBatch:
+    cols: list[list] = [[] for _ in PIECE.names[:-2]]
+    held: list[bytes] = []
     for number, pieces in windows:
         offset = 0
         for doc_id, start, length, total, ids in pieces:
-            row = (doc_id, start, length, zlib.crc32(ids), total, first_id + number, offset, ids if keep_ids else None)
+            row = (doc_id, start, length, zlib.crc32(ids), total, first_id + number, offset)
             for col, value in zip(cols, row):
                 col.append(value)
+            held.append(ids)
             offset += length
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(cols, PIECE)], schema=PIECE)
+    ends = np.cumsum([0, *map(len, held)]) // 4
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(held), "<i4")))
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(c, pa.int64()) for c in cols), lists, pa.array([is_open] * len(held), pa.bool_())], schema=PIECE
+    )
 
 
 def pack(
@@ -111,8 +119,8 @@ def pack(
     """Pack every document's ids, with ``end_id`` behind them, into sequences of at most ``window`` ids.
 
     Returns one row for each piece: ``doc_id``, ``start`` (the document's ids before the piece), ``length``,
-    ``ids_crc32`` (of the ids as little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and
-    ``offset`` (position in the sequence). The pieces of a document cover each id once.
+    ``ids_crc32`` (of the ids as little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id``,
+    ``offset`` (position in the sequence) and ``ids`` (the piece's ids). The pieces of a document cover each id once.
 
     A null or empty text is the end id alone. A null document id stays null. Repeated rows are packed as
     often as they occur. An empty table gives no rows. Columns other than the id and the text play no part.
@@ -125,32 +133,32 @@ def pack(
         for ids, texts in slices(batches):
             for doc_id, encoded in zip(ids.to_pylist(), words.encode(texts)):
                 packer.add(doc_id, encoded + end)
-            yield _rows(packer.take(), first_id, keep_ids=False)
-        yield _rows(list(packer.content.items()), first_id, keep_ids=True)
+            yield _rows(packer.take(), first_id, is_open=False)
+        yield _rows(list(packer.content.items()), first_id, is_open=True)
 
     def merge(leftovers: pa.Table) -> pa.Table:
         """Join the leftovers one behind another and cut them at every full window."""
         leftovers = leftovers.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
-        number, room, windows = 1 << 31, 0, []
-        for x in leftovers.to_pylist():
+        ids = memoryview(pa.concat_arrays([c.flatten() for c in leftovers["ids"].chunks]).to_numpy().astype("<i4").tobytes())
+        number, room, windows, before = 1 << 31, 0, [], 0
+        for x in leftovers.drop_columns(["ids"]).to_pylist():
             at = 0
             while at < x["length"]:
                 if not room:
                     number, room = number + 1, window
                     windows.append((number, []))
                 length = min(room, x["length"] - at)
-                windows[-1][1].append(
-                    (x["doc_id"], x["start"] + at, length, x["doc_tokens"], x["ids"][4 * at : 4 * (at + length)])
-                )
+                part = ids[4 * (before + at) : 4 * (before + at + length)]
+                windows[-1][1].append((x["doc_id"], x["start"] + at, length, x["doc_tokens"], part))
                 at, room = at + length, room - length
+            before += at
         first = leftovers["sequence_id"][0].as_py() >> 32 << 32
-        return pa.Table.from_batches([_rows(windows, first, keep_ids=False)])
+        return pa.Table.from_batches([_rows(windows, first, is_open=False)])
 
-    work_dir(docs.sparkSession)
-    placed = id_and_text(docs, id_col, text_col).mapInArrow(place, SCHEMA).checkpoint()
+    placed = store(id_and_text(docs, id_col, text_col).mapInArrow(place, SCHEMA))
     merged = (
-        placed.where(F.col("ids").isNotNull())
+        placed.where("is_open")
         .groupBy(F.floor(F.shiftright("sequence_id", 32) / merge_partitions).alias("neighbours"))
         .applyInArrow(merge, SCHEMA)
     )
-    return placed.where(F.col("ids").isNull()).unionByName(merged).drop("ids")
+    return placed.where("not is_open").unionByName(merged).drop("is_open")

@@ -47,6 +47,7 @@ def test_pieces_cover_every_id_once(spark, window, open_windows):
         for p in out[out.doc_id == doc_id].sort_values("start").itertuples():
             assert (p.start, p.doc_tokens) == (at, len(ids))
             assert p.ids_crc32 == zlib.crc32(ids[at : at + p.length].tobytes())
+            assert list(p.ids) == ids[at : at + p.length].tolist()
             at += p.length
         assert at == len(ids)
     lengths = []
