@@ -110,3 +110,17 @@ def test_equal_trips_go_to_the_least_bus_of_the_trip_not_the_least_position(spar
     trips = [_trip("10", 51, 30000, 31000, bus=9000, pos=1), _trip("10", 51, 30000, 31000, bus=8000, pos=2)]
     got = _match(spark, [("t", DAY, 30500, 51, "10", 1234, None)], trips)
     assert (got["t"].match_code, got["t"].trip_position, got["t"].bus) == ("B40", 2, 1234)
+
+
+def test_rides_stay_in_place_when_a_chain_moves_to_a_later_trip(spark):
+    """Chain 1 holds two departures and its rides take the later one; the others keep theirs. No ride is shuffled."""
+    day = dt.date(2025, 3, 4)
+    rows = [("a", day, 100, 7, 1, "A10", (50,)), ("b", day, 103, 7, 1, "A10", (90,)), ("c", day, 104, 7, 1, None, None),
+            ("d", day, 500, 7, 2, "B10", (60,)), ("e", day, 105, None, 1, "D10", (10,)), ("f", day, 101, 7, None, "D10", (10,))]
+    rides = spark.createDataFrame(
+        rows, "tap_id string, service_date date, service_sec int, device int, chain_no int, match_code string, trip struct<dep_sec: int>"
+    )
+    out = matching.chain_override(rides)
+    got = {r.tap_id: (r.match_code, r.trip and r.trip.dep_sec) for r in out.collect()}
+    assert got == {"a": ("CHA", 90), "b": ("A10", 90), "c": (None, None), "d": ("B10", 60), "e": ("D10", 10), "f": ("D10", 10)}
+    assert "Exchange hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()

@@ -128,3 +128,13 @@ def test_a_very_busy_card_day_is_linked_like_a_quiet_one_and_in_little_time(spar
     start = time.monotonic()
     assert _linked(spark, [_tap("busy", s, r) for s, r in taps]) == _fold(taps)
     assert time.monotonic() - start < 30
+
+
+def test_taps_of_a_card_are_shuffled_once(spark):
+    """Removing repeats, ranks and journeys share one shuffle by card and day, and no part of it is read twice."""
+    taps = spark.createDataFrame([_tap("a", s, 10 + s % 3, network=33 if s % 2 else 1) for s in range(9)], SCHEMA)
+    linked = sequence.link_journeys(sequence.tap_sequence(sequence.dedupe_taps(taps, 4)))
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    rows = linked.collect()
+    assert len(rows) == 9 and all((r.journey_no is None) == (r.network == 1) for r in rows)
