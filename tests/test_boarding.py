@@ -106,3 +106,28 @@ def test_boardings_at_the_last_stop_move_to_the_next_trip_if_asked(spark):
         out = boarding.infer_boardings(rides, stops, events, None, handoffs, DEFAULT.with_(terminal_correction=enabled))
         got = {r.tap_id: (r.dep_sec, r.board.stop, r.board.position, r.board.x) for r in out.collect()}
         assert got == {"end": want, "middle": (30000, 102, 2, 1000)}
+
+
+def test_observed_events_are_looked_up_without_moving_the_rides(spark):
+    """A ride stays one row beside the events of its hour, so its winner needs no exchange by tap."""
+    rides = spark.createDataFrame([_ride("a", 30010), _ride("b", 33000)], RIDES)
+    events = spark.createDataFrame([(DAY, "s", "7", 51, 30000, s, s, 30000, 30020, 0, 0) for s in (1, 2)], EVENTS)
+    found = boarding.board_observed_clock(rides, events)
+    assert [(r.tap_id, r.w.stop) for r in found.collect()] == [("a", 1)]
+    assert "hashpartitioning(tap_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_habits_count_over_every_edge_of_time(spark):
+    """One observed boarding 1 to 22 days earlier, up to 601 s off; only those within 21 days and 600 s vote."""
+    stops = spark.createDataFrame(_stops(), STOP_TIMES)
+    cards = [(f"{days}_{off}", days, off) for days in range(23) for off in (-601, -600, 0, 600, 601)]
+    for sec in (28800, 30000):
+        rides = spark.createDataFrame([_ride(c, sec, card=c) for c, _, _ in cards], RIDES).withColumns(
+            {"board": boarding.empty_board(), "rule": F.lit(None).cast("int")}
+        )
+        past = spark.createDataFrame(
+            [(c, DAY - dt.timedelta(days), sec + off, 51, "N", 103, 2) for c, days, off in cards],
+            "card_id string, service_date date, service_sec int, route int, direction string, board_stop int, board_method int",
+        )
+        got = {r.tap_id for r in boarding.board_from_history(rides, past, stops).where("votes = 1 AND board.stop = 103").collect()}
+        assert got == {c for c, days, off in cards if 1 <= days <= 21 and abs(off) <= 600}
