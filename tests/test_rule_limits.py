@@ -94,3 +94,17 @@ def test_a_run_covers_days_with_cash_only(spark):
     cash = spark.createDataFrame([(dt.datetime(2025, 3, 3, 3, 59),), (dt.datetime(2025, 3, 6, 4),)], "ts timestamp_ntz")
     assert tap_day_range(card) == (dt.date(2025, 3, 4), dt.date(2025, 3, 4))
     assert tap_day_range(card, cash) == (dt.date(2025, 3, 2), dt.date(2025, 3, 6))
+
+
+def test_a_ride_meets_the_stops_near_its_target_without_being_copied(spark):
+    """Stops 300 m apart on one trip; the target lies at 900 m, so those at 600, 900 and 1,200 m are near enough."""
+    rides = spark.createDataFrame(
+        [("a", DAY, "7", 100, 1, 900, 0)], "tap_id string, service_date date, block string, dep_sec int, board_position int, tx long, ty long"
+    )
+    stops = spark.createDataFrame(
+        [(DAY, "7", 100, n, n, "N", 100 + n, 300 * n, 0) for n in range(8)],
+        "service_date date, block string, dep_sec int, stop_id int, loop_position int, direction string, stop_sec int, x long, y long",
+    )
+    near = alighting._downstream_of(rides, stops, 500)
+    assert sorted((r.stop_id, r.d2) for r in near.collect()) == [(2, 90000), (3, 0), (4, 90000)]
+    assert "explode(" not in near._jdf.queryExecution().optimizedPlan().toString()
