@@ -8,6 +8,7 @@ import time
 
 from farelink.config import DEFAULT
 from farelink.operators import sequence
+from farelink.plans.physical import store, store_taps
 from farelink.sources.taps import TAP_COLUMNS
 
 DAY = dt.date(2025, 3, 4)
@@ -138,3 +139,23 @@ def test_taps_of_a_card_are_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
     rows = linked.collect()
     assert len(rows) == 9 and all((r.journey_no is None) == (r.network == 1) for r in rows)
+
+
+def test_tap_keys_are_neither_shuffled_nor_stored(spark):
+    """The key is as long as the rest of a tap, so it is made again from its parts, with the same value."""
+    rows = [_tap(card, s, 10) for card in ("a", "b_1") for s in (30000, 30005, 33599, 33602, 33700)]
+    taps = spark.createDataFrame(rows, SCHEMA)
+    stored = []
+
+    def keep(df):
+        stored.append(df.columns)
+        return store(df)
+
+    chained = sequence.boarding_chains(store_taps(sequence.dedupe_taps(taps)), keep=keep)
+    assert "tap_id" not in stored[0] and "chain_no" not in stored[0]
+    assert chained._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(service_date") <= 2
+    assert sorted((r.tap_id, r.chain_no) for r in chained.collect()) == sorted(
+        (r[0], {30000: 1, 30005: 1, 33599: 2, 33602: 2, 33700: 3}[r[6]]) for r in rows
+    )
+    files = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in store_taps(taps).inputFiles()})
+    assert "tap_id" not in files.columns
