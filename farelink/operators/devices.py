@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelink.config import DEFAULT, RideConfig
-from farelink.plans.physical import interval_join
+from farelink.plans.physical import interval_join, store
 
 #: Largest clock error looked for, in seconds.
 REACH = 300
@@ -23,10 +23,13 @@ def farebox_clock_drift(
     the clock is ahead, and NULL if no number fits a tap. ``fitted`` and ``fitted_now`` count the taps that fit with this
     correction and without one.
 
-    Votes are kept as the ends of ranges, so what is grouped by device grows with ``reach``, not with the taps.
+    Taps of one second vote alike, so they are counted first and stored as one row, without their keys. Votes are kept as the
+    ends of ranges, so what is grouped by device grows with ``reach``, not with the taps.
     """
     device = ["service_date", "device"]
-    taps = taps.where((F.col("network") == cfg.home_network) & F.col("device").isNotNull()).select("tap_id", *device, "service_sec")
+    second = [*device, "service_sec"]
+    taps = taps.where((F.col("network") == cfg.home_network) & F.col("device").isNotNull())
+    taps = store(taps.groupBy(*second).agg(F.count(F.lit(1)).alias("n")))
     buses = observed_trips.select(F.col("service_date").alias("day"), "bus", "block", F.col("dep_sec").alias("dep_key"))
     stays = (
         events.select(F.col("service_date").alias("day"), "block", "dep_key", "arr_sec", (F.col("dep_sec") + cfg.observed_slack).alias("left_sec"))
@@ -38,12 +41,12 @@ def farebox_clock_drift(
     near = interval_join(taps, stays, [("service_date", "day"), ("device", "bus")], "service_sec", "from_sec", "to_sec", cfg.bucket_sec)
     low = F.greatest(F.col("service_sec") - F.col("left_sec"), F.lit(-reach))
     high = F.least(F.col("service_sec") - F.col("arr_sec"), F.lit(reach))
-    votes = near.select("tap_id", *device, low.alias("low"), high.alias("high"))
-    # A tap votes once for a number, however many stays it would fall into.
-    earlier = Window.partitionBy("tap_id").orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
+    votes = near.select(*second, "n", low.alias("low"), high.alias("high"))
+    # A second votes once for a number, however many stays it would fall into.
+    earlier = Window.partitionBy(*second).orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
     votes = votes.withColumn("low", F.greatest("low", F.max("high").over(earlier) + 1)).where("low <= high")
 
-    ends = F.array(F.struct(F.col("low").alias("at"), F.lit(1).alias("n")), F.struct((F.col("high") + 1).alias("at"), F.lit(-1).alias("n")))
+    ends = F.array(F.struct(F.col("low").alias("at"), F.col("n")), F.struct((F.col("high") + 1).alias("at"), (-F.col("n")).alias("n")))
     changes = votes.select(*device, F.explode(ends).alias("e")).groupBy(*device, "e.at").agg(F.sum("e.n").alias("n"))
     along = Window.partitionBy(*device).orderBy("at")
     ranges = changes.select(
@@ -60,7 +63,7 @@ def farebox_clock_drift(
     drift = best.where(holds_middle).select(*device, (F.col("at") + F.col("middle") - F.col("before")).cast("int").alias("drift_sec"), F.col("votes").alias("fitted"))
     now = ranges.where((F.col("at") <= 0) & (F.col("at") + F.col("width") > 0)).select(*device, F.col("votes").alias("fitted_now"))
     return (
-        taps.groupBy(*device).agg(F.count(F.lit(1)).alias("taps"))
+        taps.groupBy(*device).agg(F.sum("n").alias("taps"))
         .join(drift, device, "left")
         .join(now, device, "left")
         .select(*device, "drift_sec", "taps", F.coalesce("fitted", F.lit(0)).alias("fitted"), F.coalesce("fitted_now", F.lit(0)).alias("fitted_now"))

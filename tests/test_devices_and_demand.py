@@ -53,6 +53,16 @@ def test_a_clock_put_ahead_raises_the_drift_by_as_much(spark):
     assert drift[1] == drift[0] + 60
 
 
+def test_clock_drift_keeps_one_row_for_the_taps_of_a_second(spark, monkeypatch):
+    """Every tap counts, but what is stored and compared with the stays grows with the seconds and holds no keys."""
+    stored = []
+    monkeypatch.setattr(devices, "store", lambda df: stored.append(df) or df)
+    taps = [(f"t{s}-{i}", 33, DAY, 7, s) for s in (1_005, 1_201) for i in range(50)] + [("u", 33, DAY, 7, None)]
+    got = devices.farebox_clock_drift(spark.createDataFrame(taps, TAP), *_network(spark, [(1_000, 1_020), (1_200, 1_203)])).first()
+    assert (got.taps, got.fitted, got.fitted_now) == (101, 100, 100)
+    assert stored[0].count() == 3 and "tap_id" not in stored[0].columns
+
+
 def test_cheapest_positions_equal_all_ordered_choices():
     rng = np.random.default_rng(3)
     for _ in range(200):
